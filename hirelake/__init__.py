@@ -8,3 +8,16 @@ AQE pick joins, shuffles and partition sizes.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle the package's functions by value, so Python workers that run
+    ``mapInPandas`` / ``applyInPandas`` code need no installed copy of it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

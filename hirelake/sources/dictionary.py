@@ -55,7 +55,7 @@ class TagDictionary:
         """Order in which the tagger tests entries: keywords, then stacks."""
         return self.keywords + self.stacks
 
-    def _map(self, kind: str, value: str) -> Column:
+    def value_map(self, kind: str, value: str) -> Column:
         entries = self.entries(kind)
         if not entries:
             return F.create_map().cast("map<bigint,string>")
@@ -71,7 +71,7 @@ class TagDictionary:
 
     def lookup(self, codes: Column, kind: str, value: str = "name") -> Column:
         """Map each code of an (already filtered, ordered) array to ``value``."""
-        m = self._map(kind, value)
+        m = self.value_map(kind, value)
         return F.transform(codes, lambda x: F.try_element_at(m, x))
 
     def names(self, codes: Column, kind: str) -> Column:
