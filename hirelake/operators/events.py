@@ -221,13 +221,16 @@ def approx_daily_viewers(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- watermark
 
-def with_arrival_watermark(log: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def with_arrival_watermark(log: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                           prior_max=None) -> DataFrame:
     """Add ``watermark``: the largest ts among events that arrived earlier
     (by received_at, then event_id) minus the delay; null for the first event.
 
     The running maximum is split into the maximum of earlier arrival minutes
     (a prefix over a per-minute table whose size is the log's time span in
     minutes) and the running maximum inside the event's own minute.
+    ``prior_max`` continues the maximum from events processed before (an
+    earlier micro-batch).
     """
     ev = log.dropDuplicates(["event_id"]).withColumn("minute", F.date_trunc("minute", "received_at"))
     per_minute = ev.groupBy("minute").agg(F.max("ts").alias("minute_max"))
@@ -237,6 +240,8 @@ def with_arrival_watermark(log: DataFrame, delay_seconds: int = WATERMARK_DELAY_
               .rowsBetween(Window.unboundedPreceding, -1))
     ev = ev.withColumn("inside_max", F.max("ts").over(inside)).join(prefix, "minute")
     high = F.greatest("prior_max", "inside_max")
+    if prior_max is not None:
+        high = F.greatest(high, F.lit(prior_max).cast("timestamp_ntz"))
     return (ev.withColumn("watermark", high - F.make_dt_interval(secs=F.lit(delay_seconds)))
             .drop("minute", "prior_max", "inside_max"))
 

@@ -16,12 +16,23 @@ from pyspark.sql import functions as F
 class Tables:
     """Lazy handles on the tables stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.overrides = dict(overrides or {})
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        """The stored table ``name``, or the DataFrame given for it in ``overrides``
+        (a micro-batch of new rows, a merged table from an earlier step)."""
+        if name in self.overrides:
+            return self.overrides[name]
+        return self.spark.read.parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
+    def with_tables(self, **frames: DataFrame) -> "Tables":
+        return Tables(self.spark, self.root, {**self.overrides, **frames})
 
     @cached_property
     def postings(self) -> DataFrame:
