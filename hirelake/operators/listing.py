@@ -244,3 +244,94 @@ def list_with_liked_flag(spark: SparkSession, root: str, user_id: int | None = N
     if user_id is None:
         user_id = t.member_likes.agg(F.min("user_id")).first()[0]
     return listing(spark, root, ListingQuery(sort="recent", liked_by=user_id, as_of=as_of))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating each listing over the stored tables (used by the tests).
+
+def _listing_sql(where: str, order: str, offset: int = 0, extra: str = "", joins: str = "") -> str:
+    return f"""
+WITH p AS (
+  SELECT * FROM postings WHERE deleted_dtm IS NULL AND ({where})
+), lk AS (
+  SELECT jobpost_id, count(*) AS likes_count FROM member_likes GROUP BY jobpost_id
+), st AS (
+  SELECT s.jobpost_id, list(t.name ORDER BY t.term_code) AS stacks
+  FROM (SELECT DISTINCT jobpost_id, unnest(stack_ids) AS sid FROM p) s
+  JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = s.sid
+  GROUP BY s.jobpost_id
+), rows AS (
+  SELECT p.jobpost_id, p.title, f.company_name, p.salary, p.deadline_dtm, p.updated_dtm, p.views,
+         coalesce(lk.likes_count, 0) AS likes_count, coalesce(st.stacks, []::VARCHAR[]) AS stacks
+  FROM p LEFT JOIN firms f ON f.company_id = p.company_id
+         LEFT JOIN lk ON lk.jobpost_id = p.jobpost_id
+         LEFT JOIN st ON st.jobpost_id = p.jobpost_id {joins}
+)
+SELECT *, count(*) OVER () AS total_count {extra}
+FROM rows
+ORDER BY {order}, jobpost_id
+LIMIT 16 OFFSET {offset}
+"""
+
+
+_OPEN = "deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00'"
+_FRESH = "updated_dtm > TIMESTAMP '2024-07-01 00:00:00' - INTERVAL 1 DAY"
+
+OPEN_POSTS_NEWEST_SQL = _listing_sql(_OPEN, "updated_dtm DESC")
+OPEN_POSTS_MOST_LIKED_SQL = _listing_sql(_OPEN, "likes_count DESC, views DESC NULLS LAST")
+OPEN_POSTS_CLOSING_FIRST_SQL = _listing_sql(_OPEN, "deadline_dtm ASC")
+FRESH_POSTS_LATEST_DEADLINE_SQL = _listing_sql(_FRESH, "deadline_dtm DESC NULLS LAST")
+FRESH_POSTS_NEWEST_SQL = _listing_sql(_FRESH, "updated_dtm DESC")
+OPEN_POSTS_SECOND_PAGE_SQL = _listing_sql(
+    _OPEN, "updated_dtm DESC", offset=16, extra=", CAST(ceil(count(*) OVER () / 16.0) AS BIGINT) AS last_page")
+OPEN_POSTS_WITH_JAVA_AND_SPRING_SQL = _listing_sql(
+    _OPEN + " AND jobpost_id IN (SELECT s.jobpost_id FROM (SELECT jobpost_id, unnest(stack_ids) AS sid FROM postings) s"
+    " JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = s.sid AND t.name IN ('Java', 'Spring')"
+    " GROUP BY s.jobpost_id HAVING count(DISTINCT t.name) = 2)", "updated_dtm DESC")
+OPEN_POSTS_WITH_CODES_7001_9001_SQL = _listing_sql(
+    _OPEN + " AND list_contains(keyword_codes, 7001) AND list_contains(keyword_codes, 9001)", "updated_dtm DESC")
+OPEN_POSTS_IN_SEOUL_GARAMGU_SQL = _listing_sql(
+    _OPEN + " AND address_upper = '서울' AND address_lower = '가람구'", "updated_dtm DESC")
+OPEN_POSTS_LIKED_BY_FIRST_LIKER_SQL = _listing_sql(
+    _OPEN, "updated_dtm DESC",
+    extra=", EXISTS (SELECT 1 FROM member_likes m WHERE m.jobpost_id = rows.jobpost_id"
+          " AND m.user_id = (SELECT min(user_id) FROM member_likes)) AS liked")
+
+
+def _word_hits(word: str) -> str:
+    w = word.lower().replace("'", "''")
+    fields = ["company_name", "title", "address_upper", "address_lower", "content"]
+    parts = [f"coalesce(contains(lower({f}), '{w}'), false)" for f in fields]
+    parts.append(f"coalesce(len(list_filter(keyword_names, lambda x: contains(lower(x), '{w}'))) > 0, false)")
+    parts.append(f"coalesce(len(list_filter(stacks, lambda x: contains(lower(x), '{w}'))) > 0, false)")
+    return "(" + " OR ".join(parts) + ")"
+
+
+FRESH_POSTS_MATCHING_SPRING_SEOUL_SQL = f"""
+WITH p AS (
+  SELECT * FROM postings WHERE deleted_dtm IS NULL AND {_FRESH}
+), lk AS (
+  SELECT jobpost_id, count(*) AS likes_count FROM member_likes GROUP BY jobpost_id
+), st AS (
+  SELECT s.jobpost_id, list(t.name ORDER BY t.term_code) AS stacks
+  FROM (SELECT DISTINCT jobpost_id, unnest(stack_ids) AS sid FROM p) s
+  JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = s.sid GROUP BY s.jobpost_id
+), kw AS (
+  SELECT s.jobpost_id, list(t.name ORDER BY t.term_code) AS keyword_names
+  FROM (SELECT DISTINCT jobpost_id, unnest(keyword_codes) AS c FROM p) s
+  JOIN tag_terms t ON t.kind = 'keyword' AND t.term_code = s.c GROUP BY s.jobpost_id
+), rows AS (
+  SELECT p.jobpost_id, p.title, f.company_name, p.salary, p.deadline_dtm, p.updated_dtm, p.views,
+         coalesce(lk.likes_count, 0) AS likes_count, coalesce(st.stacks, []::VARCHAR[]) AS stacks,
+         kw.keyword_names, p.address_upper, p.address_lower, p.content
+  FROM p LEFT JOIN firms f ON f.company_id = p.company_id
+         LEFT JOIN lk ON lk.jobpost_id = p.jobpost_id
+         LEFT JOIN st ON st.jobpost_id = p.jobpost_id
+         LEFT JOIN kw ON kw.jobpost_id = p.jobpost_id
+), hits AS (
+  SELECT * FROM rows WHERE {_word_hits("spring")} AND {_word_hits("서울")}
+)
+SELECT jobpost_id, title, company_name, salary, deadline_dtm, updated_dtm, views, likes_count, stacks,
+       count(*) OVER () AS total_count
+FROM hits ORDER BY updated_dtm DESC, jobpost_id LIMIT 16
+"""
