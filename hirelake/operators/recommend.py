@@ -440,3 +440,143 @@ def user_post_distance(spark: SparkSession, root: str, user_id: int | None = Non
     return posts.select("jobpost_id", great_circle_km(
         F.lit(row["latitude"]), F.lit(row["longitude"]), F.col("latitude"), F.col("longitude"))
         .alias("distance_km"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the scores for every member (used by the tests).
+
+SCORED_PAIRS_SQL = """
+WITH c AS (
+  SELECT p.jobpost_id, p.title, p.stack_ids, p.keyword_codes, p.longitude, p.latitude, p.salary,
+         p.updated_dtm, p.deadline_dtm, f.avg_salary, f.company_name
+  FROM postings p JOIN firms f ON f.company_id = p.company_id
+  WHERE p.deleted_dtm IS NULL
+), g AS (
+  SELECT min(salary) AS sal_lo, max(salary) AS sal_hi, min(avg_salary) AS avg_lo, max(avg_salary) AS avg_hi FROM c
+), prof AS (
+  SELECT l.user_id, list(DISTINCT pk.code) AS k
+  FROM member_likes l
+  JOIN (SELECT jobpost_id, unnest(keyword_codes) AS code FROM postings WHERE deleted_dtm IS NULL) pk
+    ON pk.jobpost_id = l.jobpost_id
+  GROUP BY l.user_id
+), u AS (
+  SELECT m.user_id,
+         CASE WHEN m.longitude IS NOT NULL AND m.latitude IS NOT NULL THEN m.longitude END AS ulon,
+         CASE WHEN m.longitude IS NOT NULL AND m.latitude IS NOT NULL THEN m.latitude END AS ulat,
+         list_distinct(list_filter(m.stack_ids, lambda x: x IS NOT NULL)) AS s,
+         coalesce(prof.k, []::BIGINT[]) AS k
+  FROM members m LEFT JOIN prof ON prof.user_id = m.user_id
+), pairs AS (
+  SELECT u.user_id, len(u.s) AS ns, len(u.k) AS nk, c.*, len(c.keyword_codes) AS ncodes,
+         CASE WHEN u.ulat IS NOT NULL AND c.longitude IS NOT NULL AND c.latitude IS NOT NULL THEN
+           6371.0 * acos(greatest(-1.0, least(1.0,
+             cos(radians(u.ulat)) * cos(radians(c.latitude)) * cos(radians(c.longitude) - radians(u.ulon))
+             + sin(radians(u.ulat)) * sin(radians(c.latitude))))) END AS d,
+         len(list_intersect(list_distinct(c.stack_ids), u.s)) AS sm,
+         len(list_intersect(list_distinct(c.keyword_codes), u.k)) AS km
+  FROM u CROSS JOIN c
+), st AS (
+  SELECT user_id, min(d) AS d_lo, max(d) AS d_hi,
+         min(sm) FILTER (WHERE sm >= 1) AS sm_lo, max(sm) FILTER (WHERE sm >= 1) AS sm_hi,
+         min(km) FILTER (WHERE km >= 1) AS km_lo, max(km) FILTER (WHERE km >= 1) AS km_hi
+  FROM pairs GROUP BY user_id
+), terms AS (
+  SELECT pairs.*,
+    coalesce(0.4 * (1.0 - CASE WHEN d IS NOT NULL AND d_hi > d_lo THEN (d - d_lo) / (d_hi - d_lo) END), 0.0) AS dist_term,
+    coalesce(0.5 * CASE WHEN sm >= 1 AND sm_hi > sm_lo THEN (sm - sm_lo)::DOUBLE / (sm_hi - sm_lo) END, 0.0) AS stack_term,
+    coalesce(0.3 * CASE WHEN km >= 1 AND km_hi > km_lo THEN (km - km_lo)::DOUBLE / (km_hi - km_lo) END, 0.0) AS keyword_term,
+    coalesce(0.1 * CASE WHEN salary IS NOT NULL AND sal_hi > sal_lo
+                        THEN (salary - sal_lo)::DOUBLE / (sal_hi - sal_lo) END, 0.0) AS salary_term,
+    coalesce(0.05 * CASE WHEN avg_salary IS NOT NULL AND avg_hi > avg_lo
+                         THEN (avg_salary - avg_lo)::DOUBLE / (avg_hi - avg_lo) END, 0.0) AS company_term
+  FROM pairs JOIN st ON st.user_id = pairs.user_id CROSS JOIN g
+  WHERE (ns = 0 OR sm >= 1) AND (CASE WHEN nk > 0 THEN km >= 1 ELSE ncodes > 0 END)
+)
+SELECT *, dist_term + (((stack_term + keyword_term) + salary_term) + company_term) AS score FROM terms
+"""
+
+DEFAULT_MEMBER_SQL = """
+SELECT min(user_id) FROM members
+WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND len(stack_ids) > 0
+  AND user_id IN (SELECT user_id FROM member_likes)
+"""
+
+DEFAULT_MEMBER_SCORE_TERMS_SQL = f"""
+SELECT jobpost_id, dist_term, stack_term, keyword_term, salary_term, company_term, score
+FROM ({SCORED_PAIRS_SQL}) WHERE user_id = ({DEFAULT_MEMBER_SQL})
+"""
+
+DEFAULT_MEMBER_FRESH_OPEN_TOP_SQL = f"""
+WITH s AS (
+  SELECT * FROM ({SCORED_PAIRS_SQL})
+  WHERE user_id = ({DEFAULT_MEMBER_SQL})
+    AND updated_dtm > TIMESTAMP '2024-07-01 00:00:00' - INTERVAL 1 DAY
+    AND deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00'
+), names AS (
+  SELECT x.jobpost_id, list(t.name ORDER BY t.term_code) AS stacks
+  FROM (SELECT DISTINCT jobpost_id, unnest(stack_ids) AS sid FROM s) x
+  JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = x.sid GROUP BY x.jobpost_id
+)
+SELECT s.jobpost_id, title, company_name, salary, score,
+       list_sort(list_distinct(keyword_codes)) AS keyword_codes,
+       coalesce(names.stacks, []::VARCHAR[]) AS stacks, count(*) OVER () AS total_count
+FROM s LEFT JOIN names ON names.jobpost_id = s.jobpost_id
+ORDER BY score DESC, s.jobpost_id LIMIT 16
+"""
+
+TOP_TEN_PER_MEMBER_SQL = f"""
+SELECT user_id, rank, jobpost_id, score FROM (
+  SELECT user_id, jobpost_id, score,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, jobpost_id) AS INTEGER) AS rank
+  FROM ({SCORED_PAIRS_SQL})
+) WHERE rank <= 10
+"""
+
+SHARED_STACK_COUNTS_SQL = """
+SELECT m.user_id, p.jobpost_id, count(*) AS n
+FROM (SELECT DISTINCT user_id, unnest(stack_ids) AS sid FROM members) m
+JOIN (SELECT DISTINCT jobpost_id, unnest(stack_ids) AS sid FROM postings WHERE deleted_dtm IS NULL) p
+  ON p.sid = m.sid
+GROUP BY m.user_id, p.jobpost_id
+"""
+
+LIKED_KEYWORD_PROFILE_SQL = """
+SELECT DISTINCT l.user_id, pk.code AS keyword_code
+FROM member_likes l
+JOIN (SELECT jobpost_id, unnest(keyword_codes) AS code FROM postings WHERE deleted_dtm IS NULL) pk
+  ON pk.jobpost_id = l.jobpost_id
+"""
+
+LIKED_KEYWORD_OVERLAP_SQL = f"""
+SELECT prof.user_id, p.jobpost_id, count(*) AS n
+FROM ({LIKED_KEYWORD_PROFILE_SQL}) prof
+JOIN (SELECT DISTINCT jobpost_id, unnest(keyword_codes) AS code FROM postings WHERE deleted_dtm IS NULL) p
+  ON p.code = prof.keyword_code
+GROUP BY prof.user_id, p.jobpost_id
+"""
+
+DEFAULT_MEMBER_DISTANCES_SQL = f"""
+SELECT p.jobpost_id,
+       6371.0 * acos(greatest(-1.0, least(1.0,
+         cos(radians(m.latitude)) * cos(radians(p.latitude)) * cos(radians(p.longitude) - radians(m.longitude))
+         + sin(radians(m.latitude)) * sin(radians(p.latitude))))) AS distance_km
+FROM postings p, members m
+WHERE p.deleted_dtm IS NULL AND p.longitude IS NOT NULL AND p.latitude IS NOT NULL
+  AND m.user_id = ({DEFAULT_MEMBER_SQL})
+"""
+
+MISSING_PROFILE_PARTS_SQL = """
+WITH f AS (
+  SELECT m.user_id,
+         m.longitude IS NOT NULL AND m.latitude IS NOT NULL AS has_location,
+         coalesce(len(m.stack_ids), 0) > 0 AS has_stacks,
+         EXISTS (SELECT 1 FROM member_likes l JOIN postings p ON p.jobpost_id = l.jobpost_id
+                 WHERE l.user_id = m.user_id AND p.deleted_dtm IS NULL) AS has_likes
+  FROM members m
+)
+SELECT *, CASE WHEN has_location AND has_stacks AND has_likes THEN 'none'
+          ELSE concat_ws('+', CASE WHEN NOT has_location THEN 'address' END,
+                              CASE WHEN NOT has_stacks THEN 'stacks' END,
+                              CASE WHEN NOT has_likes THEN 'likes' END) END AS hint
+FROM f
+"""
