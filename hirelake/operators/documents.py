@@ -104,3 +104,71 @@ def company_lookup_frames(firms: DataFrame, names: DataFrame) -> DataFrame:
     """Firms whose name equals one of ``names.company_name`` exactly (a key-set semi-join)."""
     return (firms.join(names.select("company_name").distinct(), "company_name", "left_semi")
             .select("company_id", "company_name", "deleted_dtm"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating each document over the stored tables (used by the tests).
+
+POST_DETAIL_DOCUMENTS_SQL = """
+WITH live AS (SELECT * FROM postings WHERE deleted_dtm IS NULL),
+kw AS (
+  SELECT s.jobpost_id, list({'keyword_code': t.term_code, 'keyword': t.name} ORDER BY t.term_code) AS keywords
+  FROM (SELECT DISTINCT jobpost_id, unnest(keyword_codes) AS code FROM live) s
+  JOIN tag_terms t ON t.kind = 'keyword' AND t.term_code = s.code GROUP BY s.jobpost_id
+), st AS (
+  SELECT s.jobpost_id,
+         list({'stack_id': t.term_code, 'stack': t.name, 'category': t.category} ORDER BY t.term_code) AS stacks
+  FROM (SELECT DISTINCT jobpost_id, unnest(stack_ids) AS code FROM live) s
+  JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = s.code GROUP BY s.jobpost_id
+)
+SELECT p.jobpost_id, p.title, p.content, p.salary, p.deadline_dtm, p.views, p.address_upper, p.address_lower,
+       CASE WHEN f.company_id IS NOT NULL THEN
+         {'company_id': f.company_id, 'company_name': f.company_name, 'number_employees': f.number_employees,
+          'avg_salary': f.avg_salary, 'homepage_url': f.homepage_url} END AS company,
+       coalesce(kw.keywords, []) AS keywords, coalesce(st.stacks, []) AS stacks
+FROM live p
+LEFT JOIN (SELECT * FROM firms WHERE deleted_dtm IS NULL) f ON f.company_id = p.company_id
+LEFT JOIN kw ON kw.jobpost_id = p.jobpost_id
+LEFT JOIN st ON st.jobpost_id = p.jobpost_id
+"""
+
+MEMBER_PROFILE_DOCUMENTS_SQL = """
+WITH st AS (
+  SELECT s.user_id, list({'stack_id': t.term_code, 'stack': t.name} ORDER BY t.term_code) AS stacks
+  FROM (SELECT DISTINCT user_id, unnest(stack_ids) AS code FROM members) s
+  JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = s.code GROUP BY s.user_id
+), lk AS (SELECT user_id, count(*) AS n FROM member_likes GROUP BY user_id)
+SELECT m.user_id, m.email, m.nickname, m.address_upper, m.address_lower, m.longitude, m.latitude,
+       coalesce(st.stacks, []) AS stacks, coalesce(lk.n, 0) AS n_likes
+FROM members m LEFT JOIN st ON st.user_id = m.user_id LEFT JOIN lk ON lk.user_id = m.user_id
+"""
+
+LIKED_POST_DOCUMENTS_SQL = """
+WITH kw AS (
+  SELECT s.jobpost_id, list(t.name ORDER BY t.term_code) AS keywords
+  FROM (SELECT DISTINCT jobpost_id, unnest(keyword_codes) AS code FROM postings WHERE deleted_dtm IS NULL) s
+  JOIN tag_terms t ON t.kind = 'keyword' AND t.term_code = s.code GROUP BY s.jobpost_id
+), items AS (
+  SELECT l.user_id, list({'jobpost_id': p.jobpost_id, 'title': p.title, 'company_name': f.company_name,
+                          'deadline_dtm': p.deadline_dtm, 'keywords': coalesce(kw.keywords, [])}
+                         ORDER BY p.jobpost_id) AS liked
+  FROM member_likes l
+  JOIN postings p ON p.jobpost_id = l.jobpost_id AND p.deleted_dtm IS NULL
+  LEFT JOIN firms f ON f.company_id = p.company_id
+  LEFT JOIN kw ON kw.jobpost_id = p.jobpost_id
+  GROUP BY l.user_id
+)
+SELECT m.user_id, coalesce(items.liked, []) AS liked FROM members m LEFT JOIN items ON items.user_id = m.user_id
+"""
+
+LIKES_PER_LIVE_POST_SQL = """
+SELECT p.jobpost_id, count(l.user_id) AS likes_count,
+       coalesce(list(l.user_id ORDER BY l.user_id) FILTER (WHERE l.user_id IS NOT NULL), []) AS likers
+FROM postings p LEFT JOIN member_likes l ON l.jobpost_id = p.jobpost_id
+WHERE p.deleted_dtm IS NULL GROUP BY p.jobpost_id
+"""
+
+FIRMS_NAMED_LIKE_EVERY_SEVENTH_SQL = """
+SELECT company_id, company_name, deleted_dtm FROM firms
+WHERE company_name IN (SELECT company_name FROM firms WHERE company_id % 7 = 0)
+"""

@@ -133,3 +133,75 @@ def post_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Per live post: aligned keyword code and name lists in code order."""
     t = Tables(spark, root)
     return post_keywords_frames(t.postings, TagDictionary.load(t.tag_terms))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating each facet over the stored tables (used by the tests).
+
+_FRESH_LIVE = ("SELECT * FROM postings WHERE deleted_dtm IS NULL "
+               "AND updated_dtm > TIMESTAMP '2024-07-01 00:00:00' - INTERVAL 1 DAY")
+
+FRESH_UPPER_REGIONS_SQL = f"SELECT DISTINCT address_upper FROM ({_FRESH_LIVE}) WHERE address_upper IS NOT NULL"
+
+FRESH_REGION_PAIRS_SQL = f"""
+SELECT DISTINCT address_upper, address_lower FROM ({_FRESH_LIVE})
+WHERE address_upper IS NOT NULL AND address_lower IS NOT NULL
+"""
+
+FRESH_STACK_POST_COUNTS_SQL = f"""
+SELECT t.term_code AS stack_id, t.name AS stack, t.category, count(DISTINCT p.jobpost_id) AS n_posts
+FROM (SELECT jobpost_id, unnest(stack_ids) AS code FROM ({_FRESH_LIVE})) p
+JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = p.code
+GROUP BY t.term_code, t.name, t.category
+"""
+
+FRESH_KEYWORD_POST_COUNTS_SQL = f"""
+SELECT t.term_code AS keyword_code, t.name AS keyword, count(DISTINCT p.jobpost_id) AS n_posts
+FROM (SELECT jobpost_id, unnest(keyword_codes) AS code FROM ({_FRESH_LIVE})) p
+JOIN tag_terms t ON t.kind = 'keyword' AND t.term_code = p.code
+GROUP BY t.term_code, t.name
+"""
+
+STACK_NAMES_BY_CATEGORY_SQL = """
+SELECT category, list_sort(list(name)) AS stacks, count(*) AS n
+FROM tag_terms WHERE kind = 'stack' AND category IS NOT NULL GROUP BY category
+"""
+
+TERMS_CONTAINING_SC_SQL = """
+SELECT kind, term_code, name, category FROM tag_terms
+WHERE contains(lower(name), 'sc') OR len(list_filter(aliases, lambda a: contains(lower(a), 'sc'))) > 0
+"""
+
+STACK_DICTIONARY_SQL = """
+SELECT term_code AS stack_id, name AS stack, category, img_url AS stack_img_url, aliases
+FROM tag_terms WHERE kind = 'stack'
+"""
+
+LIVE_POSTS_PER_TERM_SQL = """
+WITH live AS (SELECT * FROM postings WHERE deleted_dtm IS NULL),
+c AS (
+  SELECT 'stack' AS kind, code, count(DISTINCT jobpost_id) AS n
+  FROM (SELECT jobpost_id, unnest(stack_ids) AS code FROM live) GROUP BY code
+  UNION ALL
+  SELECT 'keyword', code, count(DISTINCT jobpost_id)
+  FROM (SELECT jobpost_id, unnest(keyword_codes) AS code FROM live) GROUP BY code
+)
+SELECT t.kind, t.term_code, t.name, coalesce(c.n, 0) AS n_posts
+FROM tag_terms t LEFT JOIN c ON c.kind = t.kind AND c.code = t.term_code
+"""
+
+POST_STACK_LISTS_SQL = """
+SELECT s.jobpost_id, list(t.term_code ORDER BY t.term_code) AS stack_ids,
+       list(t.name ORDER BY t.term_code) AS stacks, list(t.img_url ORDER BY t.term_code) AS stack_img_urls
+FROM (SELECT DISTINCT jobpost_id, unnest(stack_ids) AS code FROM postings WHERE deleted_dtm IS NULL) s
+JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = s.code
+GROUP BY s.jobpost_id
+"""
+
+POST_KEYWORD_LISTS_SQL = """
+SELECT s.jobpost_id, list(t.term_code ORDER BY t.term_code) AS keyword_codes,
+       list(t.name ORDER BY t.term_code) AS keywords
+FROM (SELECT DISTINCT jobpost_id, unnest(keyword_codes) AS code FROM postings WHERE deleted_dtm IS NULL) s
+JOIN tag_terms t ON t.kind = 'keyword' AND t.term_code = s.code
+GROUP BY s.jobpost_id
+"""
