@@ -161,3 +161,89 @@ def content_flatten_frames(posts: DataFrame) -> DataFrame:
 def content_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Display text of every stored post body (deleted posts included)."""
     return content_flatten_frames(Tables(spark, root).postings)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating each report over the stored tables (used by the tests).
+
+COMPANY_POST_STATS_SQL = """
+WITH live AS (SELECT * FROM postings WHERE deleted_dtm IS NULL),
+lk AS (SELECT jobpost_id, count(*) AS n FROM member_likes GROUP BY jobpost_id),
+per AS (
+  SELECT p.company_id, count(*) AS n_posts,
+         count(*) FILTER (WHERE p.deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00') AS n_open,
+         avg(p.salary) FILTER (WHERE p.salary IS NOT NULL AND p.salary <> 0) AS avg_salary_posted,
+         sum(coalesce(p.views, 0)) AS total_views, sum(coalesce(lk.n, 0)) AS total_likes
+  FROM live p LEFT JOIN lk ON lk.jobpost_id = p.jobpost_id GROUP BY p.company_id
+)
+SELECT f.company_id, f.company_name, coalesce(n_posts, 0) AS n_posts, coalesce(n_open, 0) AS n_open,
+       avg_salary_posted, coalesce(total_views, 0) AS total_views, coalesce(total_likes, 0) AS total_likes
+FROM firms f LEFT JOIN per ON per.company_id = f.company_id WHERE f.deleted_dtm IS NULL
+"""
+
+REGION_SALARY_SUMMARY_SQL = """
+WITH p AS (
+  SELECT address_upper, address_lower, CASE WHEN salary IS NOT NULL AND salary <> 0 THEN salary END AS sal
+  FROM postings WHERE deleted_dtm IS NULL
+)
+SELECT address_upper, address_lower, false AS is_total, count(*) AS n_posts, count(sal) AS n_salaried,
+       min(sal) AS min_salary, max(sal) AS max_salary, avg(sal) AS avg_salary
+FROM p GROUP BY address_upper, address_lower
+UNION ALL
+SELECT address_upper, NULL, true, count(*), count(sal), min(sal), max(sal), avg(sal)
+FROM p GROUP BY address_upper
+"""
+
+STACK_DEMAND_WEEKLY_SQL = """
+WITH live AS (
+  SELECT jobpost_id, stack_ids, CAST(date_trunc('week', created_dtm) AS DATE) AS week
+  FROM postings WHERE deleted_dtm IS NULL
+), wk AS (SELECT week, count(*) AS n_week FROM live GROUP BY week),
+s AS (
+  SELECT t.term_code AS stack_id, t.name AS stack, x.week, count(DISTINCT x.jobpost_id) AS n_posts
+  FROM (SELECT jobpost_id, week, unnest(stack_ids) AS code FROM live) x
+  JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = x.code
+  GROUP BY t.term_code, t.name, x.week
+)
+SELECT s.*, s.n_posts / wk.n_week AS share FROM s JOIN wk ON wk.week = s.week
+"""
+
+STACK_PAIRS_WITH_LIFT_SQL = """
+WITH live AS (SELECT jobpost_id, list_distinct(stack_ids) AS s FROM postings WHERE deleted_dtm IS NULL),
+one AS (SELECT jobpost_id, unnest(s) AS id FROM live),
+n AS (SELECT count(*) AS total FROM live),
+singles AS (SELECT id, count(*) AS cnt FROM one GROUP BY id),
+pairs AS (
+  SELECT a.id AS stack_a, b.id AS stack_b, count(*) AS n_both
+  FROM one a JOIN one b ON a.jobpost_id = b.jobpost_id AND a.id < b.id
+  GROUP BY a.id, b.id HAVING count(*) >= 5
+)
+SELECT stack_a, stack_b, n_both, sa.cnt AS n_a, sb.cnt AS n_b,
+       n_both * (SELECT total FROM n)::DOUBLE / (sa.cnt * sb.cnt) AS lift
+FROM pairs JOIN singles sa ON sa.id = stack_a JOIN singles sb ON sb.id = stack_b
+"""
+
+CROSS_SITE_DUPLICATES_SQL = """
+WITH k AS (
+  SELECT company_id, jobpost_id, original_site_name,
+         lower(CASE WHEN starts_with(trim(title), '[긴급] ') THEN substr(trim(title), 6) ELSE trim(title) END)
+           AS title_key
+  FROM postings WHERE deleted_dtm IS NULL
+)
+SELECT company_id, title_key, list_sort(list_distinct(list(original_site_name))) AS sites,
+       list_sort(list(jobpost_id)) AS jobpost_ids
+FROM k GROUP BY company_id, title_key HAVING count(DISTINCT original_site_name) >= 2
+"""
+
+POSTING_KEY_CONFLICTS_SQL = """
+SELECT company_id, trim(title) AS title_key, count(*) AS n_posts, list_sort(list(jobpost_id)) AS jobpost_ids
+FROM postings WHERE deleted_dtm IS NULL GROUP BY company_id, trim(title) HAVING count(*) >= 2
+"""
+
+DISPLAY_TEXT_SQL = """
+SELECT jobpost_id, t AS display_text, CAST(coalesce(length(t), 0) AS INTEGER) AS n_chars
+FROM (SELECT jobpost_id,
+             replace(replace(replace(replace(content, 'undefined', ''), 'null', ''), chr(13) || chr(10), '<br>'),
+                     chr(10), '<br>') AS t
+      FROM postings)
+"""

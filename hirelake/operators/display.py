@@ -88,3 +88,44 @@ def company_display_frames(firms: DataFrame) -> DataFrame:
 def company_display(spark: SparkSession, root: str) -> DataFrame:
     """Company card labels, undisclosed values shown as such."""
     return company_display_frames(Tables(spark, root).firms)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the display labels (used by the tests).
+
+LISTING_LABELS_SQL = """
+WITH names AS (
+  SELECT s.jobpost_id, list(t.name ORDER BY t.term_code) AS stacks
+  FROM (SELECT DISTINCT jobpost_id, unnest(stack_ids) AS code FROM postings WHERE deleted_dtm IS NULL) s
+  JOIN tag_terms t ON t.kind = 'stack' AND t.term_code = s.code GROUP BY s.jobpost_id
+), p AS (
+  SELECT p.*, coalesce(n.stacks, []::VARCHAR[]) AS names FROM postings p
+  LEFT JOIN names n ON n.jobpost_id = p.jobpost_id WHERE p.deleted_dtm IS NULL
+)
+SELECT p.jobpost_id, f.company_name,
+  CASE WHEN p.salary IS NULL OR p.salary = 0 THEN NULL
+       WHEN p.salary < 100000000 THEN CAST(floor(p.salary / 10000000) AS BIGINT)::VARCHAR || '천만원'
+       ELSE regexp_replace(printf('%.1f', round(p.salary / 100000000.0, 1)), '\\.0$', '') || '억원' END
+    AS salary_label,
+  CASE WHEN p.address_upper IS NOT NULL AND p.address_lower IS NOT NULL THEN p.address_upper || ' ' || p.address_lower
+       WHEN p.address_upper IS NOT NULL THEN p.address_upper ELSE '원격' END AS address_label,
+  CASE WHEN p.deadline_dtm IS NULL THEN '상시 채용' ELSE strftime(p.deadline_dtm, '%Y-%m-%d') END AS deadline_label,
+  CASE WHEN list_contains(p.keyword_codes, 7001) THEN '신입'
+       WHEN list_contains(p.keyword_codes, 7002) THEN '경력' END AS career_badge,
+  p.names[1:11] AS shown_stacks, CAST(greatest(len(p.names) - 11, 0) AS INTEGER) AS more_stacks
+FROM p LEFT JOIN firms f ON f.company_id = p.company_id
+"""
+
+COMPANY_LABELS_SQL = """
+SELECT company_id, company_name,
+  CASE WHEN number_employees IS NULL OR number_employees = 0 THEN '비공개' ELSE number_employees::VARCHAR || '명' END
+    AS employees_label,
+  CASE WHEN founded_year IS NULL OR founded_year = 0 THEN '비공개' ELSE founded_year::VARCHAR || '년' END
+    AS founded_label,
+  CASE WHEN avg_salary IS NULL OR avg_salary = 0 THEN '비공개' ELSE format('{:,}', avg_salary) || '원' END
+    AS avg_salary_label,
+  CASE WHEN annual_sales IS NULL OR annual_sales IN ('', '0') THEN '비공개' ELSE annual_sales END AS sales_label,
+  CASE WHEN homepage_url IS NULL OR homepage_url IN ('', '0') THEN '비공개' ELSE homepage_url END AS homepage_label,
+  CASE WHEN corporate_type IS NULL OR corporate_type IN ('', '0') THEN '비공개' ELSE corporate_type END AS type_label
+FROM firms WHERE deleted_dtm IS NULL
+"""

@@ -283,3 +283,93 @@ def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
     """Events dropped by the daily activity watermark, with how late they were."""
     t = Tables(spark, root)
     return late_event_audit_frames(t.view_log, t.like_log)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the event jobs over the stored logs (used by the tests).
+
+EVENT_COPIES_SQL = """
+SELECT 'view' AS log, event_id, count(*) AS n_copies FROM view_log GROUP BY event_id
+UNION ALL
+SELECT 'like', event_id, count(*) FROM like_log GROUP BY event_id
+"""
+
+LAST_LIKE_EVENT_PER_PAIR_SQL = """
+SELECT user_id, jobpost_id, arg_max(op, (ts, event_id)) = 'add' AS liked, max(ts) AS last_ts
+FROM like_log GROUP BY user_id, jobpost_id
+"""
+
+LIKES_AFTER_EVENTS_SQL = f"""
+WITH s AS ({LAST_LIKE_EVENT_PER_PAIR_SQL})
+SELECT user_id, jobpost_id FROM (
+  SELECT m.user_id, m.jobpost_id FROM member_likes m
+  WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.user_id = m.user_id AND s.jobpost_id = m.jobpost_id)
+  UNION ALL
+  SELECT user_id, jobpost_id FROM s WHERE liked
+) WHERE jobpost_id IN (SELECT jobpost_id FROM postings)
+"""
+
+FIRST_EVENT_MEMBER_LIKED_IDS_SQL = f"""
+WITH s AS ({LAST_LIKE_EVENT_PER_PAIR_SQL}), u AS (SELECT min(user_id) AS id FROM like_log)
+SELECT DISTINCT jobpost_id FROM (
+  SELECT m.jobpost_id FROM member_likes m
+  WHERE m.user_id = (SELECT id FROM u)
+    AND NOT EXISTS (SELECT 1 FROM s WHERE s.user_id = m.user_id AND s.jobpost_id = m.jobpost_id)
+  UNION ALL
+  SELECT jobpost_id FROM s WHERE liked AND user_id = (SELECT id FROM u)
+)
+"""
+
+DISTINCT_VIEWS_PER_POST_SQL = """
+SELECT jobpost_id, count(DISTINCT event_id) AS views FROM view_log GROUP BY jobpost_id
+"""
+
+VIEW_SESSIONS_30_MINUTES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, jobpost_id, coalesce(user_id, 0) AS viewer, ts FROM view_log),
+g AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_s
+  FROM e WINDOW w AS (PARTITION BY jobpost_id, viewer ORDER BY ts, event_id)
+), s AS (
+  SELECT *, sum(new_s) OVER (PARTITION BY jobpost_id, viewer ORDER BY ts, event_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM g
+)
+SELECT jobpost_id, viewer, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS n_events
+FROM s GROUP BY jobpost_id, viewer, sid
+"""
+
+
+def _watermarked_sql(log: str) -> str:
+    return f"""
+SELECT *, max(ts) OVER (ORDER BY received_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+          - INTERVAL 24 HOUR AS watermark
+FROM (SELECT DISTINCT * FROM {log})
+"""
+
+
+DAILY_ACTIVITY_SQL = f"""
+WITH v AS (SELECT * FROM ({_watermarked_sql('view_log')}) WHERE watermark IS NULL OR ts >= watermark),
+l AS (SELECT * FROM ({_watermarked_sql('like_log')}) WHERE watermark IS NULL OR ts >= watermark),
+vd AS (SELECT jobpost_id, CAST(ts AS DATE) AS day, count(*) AS views FROM v GROUP BY ALL),
+ld AS (SELECT jobpost_id, CAST(ts AS DATE) AS day, count(*) FILTER (WHERE op = 'add') AS like_adds
+       FROM l GROUP BY ALL)
+SELECT coalesce(vd.jobpost_id, ld.jobpost_id) AS jobpost_id, coalesce(vd.day, ld.day) AS day,
+       coalesce(views, 0) AS views, coalesce(like_adds, 0) AS like_adds
+FROM vd FULL JOIN ld ON vd.jobpost_id = ld.jobpost_id AND vd.day = ld.day
+"""
+
+LATE_EVENTS_SQL = f"""
+SELECT 'view' AS log, event_id, jobpost_id, ts, received_at,
+       (epoch_us(watermark) - epoch_us(ts)) // 1000000 AS lateness_s
+FROM ({_watermarked_sql('view_log')}) WHERE ts < watermark
+UNION ALL
+SELECT 'like', event_id, jobpost_id, ts, received_at, (epoch_us(watermark) - epoch_us(ts)) // 1000000
+FROM ({_watermarked_sql('like_log')}) WHERE ts < watermark
+"""
+
+EXACT_DAILY_VIEWERS_SQL = """
+SELECT jobpost_id, CAST(ts AS DATE) AS day,
+       count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS viewers
+FROM view_log GROUP BY ALL
+"""
