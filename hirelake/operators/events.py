@@ -7,9 +7,11 @@ rule allows it:
 
 * duplicates are exact copies, so ``max_by`` / ``count_distinct`` aggregate
   through them without a separate de-duplication shuffle;
-* the five-second view rule is sequential per post: views are hash-partitioned
-  by post, sorted inside each partition and folded as a stream of Arrow
-  batches, so a post with millions of views never has to fit in memory;
+* the five-second view rule is sequential per post, but its state always
+  resets after five quiet seconds: a post's views are cut into runs at such
+  gaps, runs are hash-partitioned, sorted inside each partition and folded as
+  a stream of Arrow batches, so a hot post spreads over many tasks and no run
+  has to fit in memory;
 * the arrival-order watermark is a running maximum over the whole log; it is
   computed per minute of arrival (a small table) and inside each minute, never
   as one window over the entire log.
@@ -129,25 +131,27 @@ def micros(ts: pd.Series) -> list[int]:
 
 
 def fold_sorted_partition(batches):
-    """Fold views already sorted by (jobpost_id, ts, event_id), batch by batch.
+    """Fold views already sorted by (jobpost_id, seg, ts, event_id), batch by batch.
 
-    State is one post's viewer set and expiry, so memory stays bounded by the
-    viewers of one five-second window however many views a post has.
-    Repeated copies of an event sit next to each other and are skipped.
+    Each (post, segment) starts from an empty viewer set; state is one
+    segment's viewer set and expiry, so memory stays bounded by the viewers of
+    one five-second window however many views a post has.  Repeated copies of
+    an event sit next to each other and are skipped.
     """
-    post, seen, expiry, counted, last_event = None, set(), None, 0, None
+    key, seen, expiry, counted, last_event = None, set(), None, 0, None
     for pdf in batches:
         out_ids, out_counts = [], []
         ids = pdf["jobpost_id"].tolist()
+        segs = pdf["seg"].tolist()
         evs = pdf["event_id"].tolist()
         vs = pdf["viewer"].tolist()
         tss = micros(pdf["ts"])
-        for p_id, ev, v, ts in zip(ids, evs, vs, tss):
-            if p_id != post:
-                if post is not None:
-                    out_ids.append(post)
+        for p_id, seg, ev, v, ts in zip(ids, segs, evs, vs, tss):
+            if (p_id, seg) != key:
+                if key is not None:
+                    out_ids.append(key[0])
                     out_counts.append(counted)
-                post, seen, expiry, counted, last_event = p_id, set(), None, 0, None
+                key, seen, expiry, counted, last_event = (p_id, seg), set(), None, 0, None
             if ev == last_event:
                 continue
             last_event = ev
@@ -159,14 +163,45 @@ def fold_sorted_partition(batches):
                 expiry = ts + VIEW_EXPIRY_SECONDS * 1_000_000
         if out_ids:
             yield pd.DataFrame({"jobpost_id": out_ids, "counted_views": out_counts})
-    if post is not None:
-        yield pd.DataFrame({"jobpost_id": [post], "counted_views": [counted]})
+    if key is not None:
+        yield pd.DataFrame({"jobpost_id": [key[0]], "counted_views": [counted]})
+
+
+def quiet_gap_segments(ev: DataFrame, gap_seconds: int = VIEW_EXPIRY_SECONDS) -> DataFrame:
+    """Label each view with ``seg``, the run of its post's views it belongs to;
+    runs are separated by gaps of ``gap_seconds`` or more between consecutive views.
+
+    The expiry is never more than five seconds after the previous view, so the
+    viewer set is always emptied after such a gap and each run folds on its own
+    from an empty state: a post with a large share of all views is spread over
+    many independent tasks.  Runs come from per-(post, gap-sized bucket) first
+    and last times, since only a bucket's first view can follow a gap, and only
+    when the previous bucket ends ``gap_seconds`` before it.  The per-post
+    window runs over buckets, whose number is bounded by the time span, never
+    over the views.
+    """
+    gap = gap_seconds * 1_000_000
+    timed = (ev.withColumn("us", F.unix_micros(F.col("ts").cast("timestamp")))
+             .withColumn("b", F.floor(F.col("us") / gap)))
+    buckets = timed.groupBy("jobpost_id", "b").agg(F.min("us").alias("first_us"),
+                                                    F.max("us").alias("last_us"))
+    before = buckets.select("jobpost_id", (F.col("b") + 1).alias("b"), F.col("last_us").alias("prev_last"))
+    starts = (buckets.join(before, ["jobpost_id", "b"], "left")
+              .select("jobpost_id", "b",
+                      F.when(F.col("prev_last").isNull() | (F.col("first_us") - F.col("prev_last") >= gap),
+                             F.col("b")).alias("start")))
+    upto = Window.partitionBy("jobpost_id").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    runs = starts.select("jobpost_id", "b", F.max("start").over(upto).alias("seg"))
+    return timed.join(runs, ["jobpost_id", "b"]).drop("b", "us")
 
 
 def view_dedupe_exact_frames(view_log: DataFrame) -> DataFrame:
     ev = view_log.select("jobpost_id", "event_id", viewer(F.col("user_id")).alias("viewer"), "ts")
-    ordered = ev.repartition("jobpost_id").sortWithinPartitions("jobpost_id", "ts", "event_id")
-    return ordered.mapInPandas(fold_sorted_partition, "jobpost_id long, counted_views long")
+    ordered = (quiet_gap_segments(ev)
+               .repartition("jobpost_id", "seg")
+               .sortWithinPartitions("jobpost_id", "seg", "ts", "event_id"))
+    per_run = ordered.mapInPandas(fold_sorted_partition, "jobpost_id long, counted_views long")
+    return per_run.groupBy("jobpost_id").agg(F.sum("counted_views").alias("counted_views"))
 
 
 def view_dedupe_exact(spark: SparkSession, root: str) -> DataFrame:

@@ -49,3 +49,19 @@ def test_batch_matches_brute_force_and_stream(spark, sf001):
     stream = {r[0]: r[1] for r in view_dedupe_stream(spark, sf001).collect()}
     assert batch == want
     assert stream == want
+
+
+def test_runs_split_only_at_quiet_gaps(spark):
+    # Gaps of exactly five seconds cut runs, shorter ones do not; views sit on
+    # both sides of bucket edges, and a run of repeat viewers spans many buckets.
+    secs = [0, 4.999999, 9.999998, 14.999998, 15.5, 20.5, 22, 26.9, 31.9, 36.8999, 50]
+    users = [1, 1, 2, 2, 1, 1, 2, 1, 1, 3, 1]
+    df = _events(spark, list(zip(secs, users)))
+    ts = [int(round(s * 1_000_000)) for s in secs]
+    want, _, _ = fold_views(ts, list(range(len(secs))), users)
+    assert view_dedupe_exact_frames(df).collect()[0]["counted_views"] == want
+    from hirelake.operators.events import quiet_gap_segments
+    runs = {r["event_id"]: r["seg"] for r in quiet_gap_segments(
+        df.select("jobpost_id", "event_id", "user_id", "ts")).collect()}
+    cuts = sum(1 for a, b in zip(ts, ts[1:]) if b - a >= 5_000_000)
+    assert len(set(runs.values())) == cuts + 1 == 5
