@@ -7,7 +7,7 @@ sorts or collects a whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import display_text
@@ -163,6 +163,29 @@ def content_flatten(spark: SparkSession, root: str) -> DataFrame:
     return content_flatten_frames(Tables(spark, root).postings)
 
 
+def company_hiring_trend_frames(posts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per (company, week of creation): new live posts, how many of them are
+    still open, and the company's running total of live posts created.
+
+    The running total is a window per company over its weeks, whose number is
+    bounded by the time span, not by the number of posts.
+    """
+    weekly = (live(posts)
+              .select("company_id", F.to_date(F.date_trunc("week", F.col("created_dtm"))).alias("week"),
+                      is_open(as_of).alias("open"))
+              .groupBy("company_id", "week")
+              .agg(F.count(F.lit(1)).alias("new_posts"),
+                   F.count(F.when(F.col("open"), 1)).alias("still_open")))
+    upto = Window.partitionBy("company_id").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return weekly.select("company_id", "week", "new_posts", "still_open",
+                         F.sum("new_posts").over(upto).cast("bigint").alias("posts_to_date"))
+
+
+def company_hiring_trend(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Weekly new live posts per company, with open counts and a running total."""
+    return company_hiring_trend_frames(Tables(spark, root).postings, as_of)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL stating each report over the stored tables (used by the tests).
 
@@ -247,3 +270,15 @@ FROM (SELECT jobpost_id,
                      chr(10), '<br>') AS t
       FROM postings)
 """
+
+COMPANY_HIRING_TREND_SQL = """
+WITH w AS (
+  SELECT company_id, CAST(date_trunc('week', created_dtm) AS DATE) AS week,
+         count(*) AS new_posts,
+         count(*) FILTER (WHERE deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00') AS still_open
+  FROM postings WHERE deleted_dtm IS NULL GROUP BY 1, 2
+)
+SELECT company_id, week, new_posts, still_open,
+       sum(new_posts) OVER (PARTITION BY company_id ORDER BY week) AS posts_to_date
+FROM w
+"""

@@ -29,6 +29,8 @@ VIEW_EXPIRY_SECONDS = 5
 ANONYMOUS_VIEWER = 0
 SESSION_GAP = "30 minutes"
 WATERMARK_DELAY_SECONDS = 24 * 3600
+#: Client values of the view log, in report column order.
+CLIENTS = ("web", "ios", "android", "bot")
 
 
 def viewer(user_id: Column) -> Column:
@@ -204,6 +206,29 @@ def view_dedupe_exact_frames(view_log: DataFrame) -> DataFrame:
     return per_run.groupBy("jobpost_id").agg(F.sum("counted_views").alias("counted_views"))
 
 
+def post_views_by_client_frames(view_log: DataFrame) -> DataFrame:
+    """Per (post, UTC day of ts): views by client, bot views apart from human
+    ones, and distinct signed-in human viewers.  Exact copies of an event are
+    removed by one distinct on the event columns (keyed by event id, so the
+    hot post does not concentrate it) before the daily counts."""
+    ev = (view_log.select("event_id", "jobpost_id", "user_id", "client", F.to_date("ts").alias("day"))
+          .distinct())
+    human = F.col("client") != "bot"
+    return (ev.groupBy("jobpost_id", "day")
+            .agg(*[F.count(F.when(F.col("client") == c, 1)).alias(f"{c}_views") for c in CLIENTS],
+                 F.count(F.when(human, 1)).alias("human_views"),
+                 F.count(F.when(human & F.col("user_id").isNull(), 1)).alias("anonymous_views"),
+                 F.count_distinct(F.when(human, F.col("user_id"))).alias("signed_in_viewers"))
+            .select("jobpost_id", "day", *[F.col(f"{c}_views").cast("bigint") for c in CLIENTS],
+                    F.col("human_views").cast("bigint"), F.col("anonymous_views").cast("bigint"),
+                    F.col("signed_in_viewers").cast("bigint")))
+
+
+def post_views_by_client(spark: SparkSession, root: str) -> DataFrame:
+    """Daily views per post split by client, with bot traffic separated."""
+    return post_views_by_client_frames(Tables(spark, root).view_log)
+
+
 def view_dedupe_exact(spark: SparkSession, root: str) -> DataFrame:
     """Views per post counted with the five-second shared-expiry rule (batch form)."""
     return view_dedupe_exact_frames(Tables(spark, root).view_log)
@@ -408,3 +433,18 @@ SELECT jobpost_id, CAST(ts AS DATE) AS day,
        count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS viewers
 FROM view_log GROUP BY ALL
 """
+
+VIEWS_BY_CLIENT_SQL = """
+WITH ev AS (
+  SELECT DISTINCT event_id, jobpost_id, user_id, client, CAST(ts AS DATE) AS day FROM view_log
+)
+SELECT jobpost_id, day,
+       count(*) FILTER (WHERE client = 'web') AS web_views,
+       count(*) FILTER (WHERE client = 'ios') AS ios_views,
+       count(*) FILTER (WHERE client = 'android') AS android_views,
+       count(*) FILTER (WHERE client = 'bot') AS bot_views,
+       count(*) FILTER (WHERE client <> 'bot') AS human_views,
+       count(*) FILTER (WHERE client <> 'bot' AND user_id IS NULL) AS anonymous_views,
+       count(DISTINCT user_id) FILTER (WHERE client <> 'bot') AS signed_in_viewers
+FROM ev GROUP BY jobpost_id, day
+"""

@@ -14,6 +14,8 @@ CASES = [
     (analytics.cross_site_duplicates, analytics.CROSS_SITE_DUPLICATES_SQL),
     (analytics.posting_key_conflicts, analytics.POSTING_KEY_CONFLICTS_SQL),
     (analytics.content_flatten, analytics.DISPLAY_TEXT_SQL),
+    (analytics.company_hiring_trend, analytics.COMPANY_HIRING_TREND_SQL),
+    (events.post_views_by_client, events.VIEWS_BY_CLIENT_SQL),
     (events.event_dedupe, events.EVENT_COPIES_SQL),
     (events.likes_current, events.LAST_LIKE_EVENT_PER_PAIR_SQL),
     (events.likes_flush, events.LIKES_AFTER_EVENTS_SQL),
@@ -49,3 +51,16 @@ def test_salary_labels(spark):
                                "salary int")
     got = [r[0] for r in df.select(display.salary_label(F.col("salary"))).collect()]
     assert got == [None, None, "3천만원", "1억원", "1.3억원", "9천만원"]
+
+
+def test_views_by_client_on_odd_rows(spark):
+    import datetime as dt
+    t0 = dt.datetime(2024, 3, 1, 23, 59, 59)
+    rows = [(1, 7, None, t0, "web"), (1, 7, None, t0, "web"),          # exact copy
+            (2, 7, 5, t0, "ios"), (3, 7, 5, t0 + dt.timedelta(seconds=2), "android"),
+            (4, 7, None, t0, "bot"), (5, 7, 6, t0 + dt.timedelta(seconds=1), "bot")]
+    df = spark.createDataFrame(rows, "event_id bigint, jobpost_id bigint, user_id bigint, "
+                                     "ts timestamp_ntz, client string")
+    got = sorted(tuple(r) for r in events.post_views_by_client_frames(df).collect())
+    assert got == [(7, dt.date(2024, 3, 1), 1, 1, 0, 1, 2, 1, 1),
+                   (7, dt.date(2024, 3, 2), 0, 0, 1, 1, 1, 0, 1)]
