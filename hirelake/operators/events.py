@@ -86,6 +86,20 @@ def likes_flush(spark: SparkSession, root: str) -> DataFrame:
     return likes_flush_frames(t.member_likes, t.like_log, t.postings)
 
 
+def likes_after_unlike_frames(member_likes: DataFrame, like_log: DataFrame) -> DataFrame:
+    """Stored likes minus the pairs whose last event is a 'remove' (an anti join
+    on the pair key); adds of the log are not applied here."""
+    pairs = ["user_id", "jobpost_id"]
+    removed = like_state_frames(like_log).filter(~F.col("liked")).select(*pairs)
+    return member_likes.select(*pairs).join(removed, pairs, "left_anti").distinct()
+
+
+def likes_after_unlike(spark: SparkSession, root: str) -> DataFrame:
+    """The stored likes after applying the un-likes of the like log."""
+    t = Tables(spark, root)
+    return likes_after_unlike_frames(t.member_likes, t.like_log)
+
+
 def user_liked_ids(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
     """One member's liked posts: stored likes with pending events applied."""
     t = Tables(spark, root)
@@ -448,3 +462,12 @@ SELECT jobpost_id, day,
        count(DISTINCT user_id) FILTER (WHERE client <> 'bot') AS signed_in_viewers
 FROM ev GROUP BY jobpost_id, day
 """
+
+LIKES_AFTER_REMOVALS_SQL = """
+WITH last AS (
+  SELECT user_id, jobpost_id, arg_max(op, (ts, event_id)) AS op FROM like_log GROUP BY user_id, jobpost_id
+)
+SELECT DISTINCT m.user_id, m.jobpost_id FROM member_likes m
+WHERE NOT EXISTS (SELECT 1 FROM last WHERE last.user_id = m.user_id AND last.jobpost_id = m.jobpost_id
+                                         AND last.op = 'remove')
+"""

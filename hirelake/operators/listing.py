@@ -249,6 +249,24 @@ def list_with_liked_flag(spark: SparkSession, root: str, user_id: int | None = N
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL stating each listing over the stored tables (used by the tests).
 
+POST_STATE_COLUMNS = ["jobpost_id", "company_id", "title", "updated_dtm", "deadline_dtm"]
+
+
+def fresh_posts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Live posts updated after the start of the day before ``as_of``."""
+    return live(Tables(spark, root).postings).filter(fresh(as_of)).select(*POST_STATE_COLUMNS)
+
+
+def open_posts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+               keep_open_ended: bool = False) -> DataFrame:
+    """Live posts whose deadline is not past; always-open posts (no deadline)
+    only when ``keep_open_ended``."""
+    cond = is_open(as_of)
+    if keep_open_ended:
+        cond = cond | F.col("deadline_dtm").isNull()
+    return live(Tables(spark, root).postings).filter(cond).select(*POST_STATE_COLUMNS)
+
+
 def _listing_sql(where: str, order: str, offset: int = 0, extra: str = "", joins: str = "") -> str:
     return f"""
 WITH p AS (
@@ -335,3 +353,13 @@ SELECT jobpost_id, title, company_name, salary, deadline_dtm, updated_dtm, views
        count(*) OVER () AS total_count
 FROM hits ORDER BY updated_dtm DESC, jobpost_id LIMIT 16
 """
+
+FRESH_LIVE_POSTS_SQL = """
+SELECT jobpost_id, company_id, title, updated_dtm, deadline_dtm FROM postings
+WHERE deleted_dtm IS NULL AND updated_dtm > TIMESTAMP '2024-07-01 00:00:00' - INTERVAL 1 DAY
+"""
+
+OPEN_LIVE_POSTS_SQL = """
+SELECT jobpost_id, company_id, title, updated_dtm, deadline_dtm FROM postings
+WHERE deleted_dtm IS NULL AND deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00'
+"""

@@ -259,6 +259,69 @@ def recommend_user(spark: SparkSession, root: str, user_id: int | None = None,
     )
 
 
+def branch_member(posts: DataFrame, members: DataFrame, member_likes: DataFrame,
+                  located: bool, stacks: bool, likes: bool) -> int | None:
+    """Smallest member whose profile has exactly the given parts: a location,
+    stacks, a liked-keyword profile.  Each combination is one branch of the
+    score (which terms apply and which posts are kept)."""
+    profile = liked_keyword_profile(posts, member_likes).select("user_id").distinct()
+    flags = (members.select(
+        "user_id",
+        (F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).alias("has_l"),
+        (F.size(F.filter(F.coalesce("stack_ids", F.array()), lambda x: x.isNotNull())) > 0).alias("has_s"))
+        .join(profile.withColumn("has_k", F.lit(True)), "user_id", "left")
+        .withColumn("has_k", F.coalesce("has_k", F.lit(False))))
+    row = (flags.filter((F.col("has_l") == located) & (F.col("has_s") == stacks) & (F.col("has_k") == likes))
+           .agg(F.min("user_id").alias("u")).first())
+    return None if row is None else row["u"]
+
+
+def recommend_branch(spark: SparkSession, root: str, located: bool, stacks: bool, likes: bool,
+                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """recommend_user for the smallest member of one profile branch (empty when
+    no member has that profile)."""
+    t = Tables(spark, root)
+    user_id = branch_member(t.postings, t.members, t.member_likes, located, stacks, likes)
+    if user_id is None:
+        return recommend_user(spark, root, user_id=-1, as_of=as_of).limit(0)
+    return recommend_user(spark, root, user_id=user_id, as_of=as_of)
+
+
+def recommend_noloc_stack(spark: SparkSession, root: str) -> DataFrame:
+    """Member with stacks only: stack, salary and company terms."""
+    return recommend_branch(spark, root, located=False, stacks=True, likes=False)
+
+
+def recommend_noloc_stack_like(spark: SparkSession, root: str) -> DataFrame:
+    """Member with stacks and likes, no location."""
+    return recommend_branch(spark, root, located=False, stacks=True, likes=True)
+
+
+def recommend_loc(spark: SparkSession, root: str) -> DataFrame:
+    """Member with a location only: distance, salary and company terms."""
+    return recommend_branch(spark, root, located=True, stacks=False, likes=False)
+
+
+def recommend_loc_like(spark: SparkSession, root: str) -> DataFrame:
+    """Member with a location and likes, no stacks."""
+    return recommend_branch(spark, root, located=True, stacks=False, likes=True)
+
+
+def recommend_loc_stack(spark: SparkSession, root: str) -> DataFrame:
+    """Member with a location and stacks, no likes."""
+    return recommend_branch(spark, root, located=True, stacks=True, likes=False)
+
+
+def recommend_none(spark: SparkSession, root: str) -> DataFrame:
+    """Member with no profile parts: salary and company terms on posts with keywords."""
+    return recommend_branch(spark, root, located=False, stacks=False, likes=False)
+
+
+def recommend_like(spark: SparkSession, root: str) -> DataFrame:
+    """Member with likes only: keyword, salary and company terms."""
+    return recommend_branch(spark, root, located=False, stacks=False, likes=True)
+
+
 # ---------------------------------------------------------------- every member
 
 def _location_pairs(member_locs: DataFrame, post_locs: DataFrame) -> DataFrame:
@@ -506,10 +569,12 @@ SELECT jobpost_id, dist_term, stack_term, keyword_term, salary_term, company_ter
 FROM ({SCORED_PAIRS_SQL}) WHERE user_id = ({DEFAULT_MEMBER_SQL})
 """
 
-DEFAULT_MEMBER_FRESH_OPEN_TOP_SQL = f"""
+def fresh_open_top_sql(member_sql: str) -> str:
+    """DuckDB SQL of the recommend_user page for the member chosen by ``member_sql``."""
+    return f"""
 WITH s AS (
   SELECT * FROM ({SCORED_PAIRS_SQL})
-  WHERE user_id = ({DEFAULT_MEMBER_SQL})
+  WHERE user_id = ({member_sql})
     AND updated_dtm > TIMESTAMP '2024-07-01 00:00:00' - INTERVAL 1 DAY
     AND deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00'
 ), names AS (
@@ -524,6 +589,27 @@ FROM s LEFT JOIN names ON names.jobpost_id = s.jobpost_id
 ORDER BY score DESC, s.jobpost_id LIMIT 16
 """
 
+
+def branch_member_sql(located: bool, stacks: bool, likes: bool) -> str:
+    """DuckDB SQL of the smallest member with exactly the given profile parts."""
+    l_test = "longitude IS NOT NULL AND latitude IS NOT NULL"
+    s_test = "len(list_filter(stack_ids, lambda x: x IS NOT NULL)) > 0"
+    k_test = """user_id IN (
+    SELECT l.user_id FROM member_likes l JOIN postings p ON p.jobpost_id = l.jobpost_id
+    WHERE p.deleted_dtm IS NULL AND len(list_filter(p.keyword_codes, lambda x: x IS NOT NULL)) > 0)"""
+    tests = [t if keep else f"NOT ({t})" for t, keep in ((l_test, located), (s_test, stacks), (k_test, likes))]
+    return "SELECT min(user_id) FROM members WHERE " + "\n  AND ".join(tests)
+
+
+DEFAULT_MEMBER_FRESH_OPEN_TOP_SQL = fresh_open_top_sql(DEFAULT_MEMBER_SQL)
+STACKS_ONLY_MEMBER_TOP_SQL = fresh_open_top_sql(branch_member_sql(False, True, False))
+STACKS_AND_LIKES_MEMBER_TOP_SQL = fresh_open_top_sql(branch_member_sql(False, True, True))
+LOCATION_ONLY_MEMBER_TOP_SQL = fresh_open_top_sql(branch_member_sql(True, False, False))
+LOCATION_AND_LIKES_MEMBER_TOP_SQL = fresh_open_top_sql(branch_member_sql(True, False, True))
+LOCATION_AND_STACKS_MEMBER_TOP_SQL = fresh_open_top_sql(branch_member_sql(True, True, False))
+NO_PROFILE_MEMBER_TOP_SQL = fresh_open_top_sql(branch_member_sql(False, False, False))
+LIKES_ONLY_MEMBER_TOP_SQL = fresh_open_top_sql(branch_member_sql(False, False, True))
+
 TOP_TEN_PER_MEMBER_SQL = f"""
 SELECT user_id, rank, jobpost_id, score FROM (
   SELECT user_id, jobpost_id, score,

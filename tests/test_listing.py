@@ -6,6 +6,8 @@ from hirelake.operators import listing
 from tests.compare import assert_same
 
 CASES = [
+    (listing.fresh_posts, listing.FRESH_LIVE_POSTS_SQL),
+    (listing.open_posts, listing.OPEN_LIVE_POSTS_SQL),
     (listing.list_recent, listing.OPEN_POSTS_NEWEST_SQL),
     (listing.list_popular, listing.OPEN_POSTS_MOST_LIKED_SQL),
     (listing.list_ending, listing.OPEN_POSTS_CLOSING_FIRST_SQL),

@@ -15,6 +15,13 @@ CASES = [
     (recommend.liked_keyword_profile_query, recommend.LIKED_KEYWORD_PROFILE_SQL),
     (recommend.user_post_distance, recommend.DEFAULT_MEMBER_DISTANCES_SQL),
     (recommend.profile_hint, recommend.MISSING_PROFILE_PARTS_SQL),
+    (recommend.recommend_noloc_stack, recommend.STACKS_ONLY_MEMBER_TOP_SQL),
+    (recommend.recommend_noloc_stack_like, recommend.STACKS_AND_LIKES_MEMBER_TOP_SQL),
+    (recommend.recommend_loc, recommend.LOCATION_ONLY_MEMBER_TOP_SQL),
+    (recommend.recommend_loc_like, recommend.LOCATION_AND_LIKES_MEMBER_TOP_SQL),
+    (recommend.recommend_loc_stack, recommend.LOCATION_AND_STACKS_MEMBER_TOP_SQL),
+    (recommend.recommend_none, recommend.NO_PROFILE_MEMBER_TOP_SQL),
+    (recommend.recommend_like, recommend.LIKES_ONLY_MEMBER_TOP_SQL),
 ]
 
 
@@ -57,3 +64,11 @@ def test_liked_keyword_overlap_example(spark):
 def test_norm_is_null_for_an_empty_range(spark):
     df = spark.createDataFrame([(1.0, 1.0, 1.0)], "x double, lo double, hi double")
     assert df.select(recommend.norm(F.col("x"), F.col("lo"), F.col("hi"))).first()[0] is None
+
+
+def test_each_branch_has_its_own_member(spark, sf001):
+    from hirelake.sources.tables import Tables
+    t = Tables(spark, sf001)
+    picked = {recommend.branch_member(t.postings, t.members, t.member_likes, l, s, k)
+              for l in (False, True) for s in (False, True) for k in (False, True)}
+    assert None not in picked and len(picked) == 8

@@ -19,6 +19,7 @@ CASES = [
     (events.event_dedupe, events.EVENT_COPIES_SQL),
     (events.likes_current, events.LAST_LIKE_EVENT_PER_PAIR_SQL),
     (events.likes_flush, events.LIKES_AFTER_EVENTS_SQL),
+    (events.likes_after_unlike, events.LIKES_AFTER_REMOVALS_SQL),
     (events.user_liked_ids, events.FIRST_EVENT_MEMBER_LIKED_IDS_SQL),
     (events.view_counts, events.DISTINCT_VIEWS_PER_POST_SQL),
     (events.view_sessions, events.VIEW_SESSIONS_30_MINUTES_SQL),
