@@ -167,8 +167,3 @@ SELECT p.jobpost_id, count(l.user_id) AS likes_count,
 FROM postings p LEFT JOIN member_likes l ON l.jobpost_id = p.jobpost_id
 WHERE p.deleted_dtm IS NULL GROUP BY p.jobpost_id
 """
-
-FIRMS_NAMED_LIKE_EVERY_SEVENTH_SQL = """
-SELECT company_id, company_name, deleted_dtm FROM firms
-WHERE company_name IN (SELECT company_name FROM firms WHERE company_id % 7 = 0)
-"""

@@ -1,6 +1,7 @@
 """Facets and documents against their reference SQL on the sf0.01 sample."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.operators import documents, facets
 from hirelake.sources.tables import Tables
@@ -30,7 +31,12 @@ def test_matches_sql(spark, sf001, duck, query, sql):
 
 
 def test_company_lookup_is_an_exact_key_set_match(spark, sf001, duck):
+    # Every stored name is looked up, plus variants that must not match:
+    # padded with a blank and with Latin letters upper-cased.
     firms = Tables(spark, sf001).firms
-    names = firms.filter("company_id % 7 = 0").select("company_name")
+    names = (firms.select("company_name")
+             .unionByName(firms.select(F.concat("company_name", F.lit(" ")).alias("company_name")))
+             .unionByName(firms.select(F.upper("company_name").alias("company_name")))
+             .filter(F.col("company_name").isNotNull()))
     assert_same(documents.company_lookup_frames(firms, names), duck,
-                documents.FIRMS_NAMED_LIKE_EVERY_SEVENTH_SQL)
+                "SELECT company_id, company_name, deleted_dtm FROM firms")
