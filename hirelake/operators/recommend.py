@@ -352,11 +352,42 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return out
 
 
+#: Post columns carried along every (member, post) pair of recommend_all.
+PAIR_POST_COLUMNS = ["salary", "avg_salary", "plon", "plat", "n_codes"]
+
+
+def _member_pairs(member_stacks: DataFrame, post_stacks: DataFrame, profile: DataFrame,
+                  post_codes: DataFrame) -> DataFrame:
+    """(member, post) pairs sharing a stack or a liked keyword, with the shared
+    counts ``sm`` / ``km`` (null when zero) and each member's range of both.
+
+    Stack and keyword matches are one union counted in one aggregation, so no
+    join is needed between them.  The matches are hash-partitioned by member
+    once: the counts, the member's ranges (windows), the join with the member
+    table and the final top-k all reuse that partitioning, so the pairs are
+    shuffled a single time.
+    """
+    s_rows = member_stacks.join(post_stacks, "stack_id").select(
+        "user_id", "jobpost_id", *PAIR_POST_COLUMNS, F.lit(1).alias("s"), F.lit(0).alias("k"))
+    k_rows = profile.join(post_codes, "keyword_code").select(
+        "user_id", "jobpost_id", *PAIR_POST_COLUMNS, F.lit(0).alias("s"), F.lit(1).alias("k"))
+    per_member = Window.partitionBy("user_id")
+    counted = (s_rows.unionByName(k_rows)
+               .repartition("user_id")
+               .groupBy("user_id", "jobpost_id", *PAIR_POST_COLUMNS)
+               .agg(F.sum("s").alias("sm"), F.sum("k").alias("km"))
+               .withColumn("sm", F.when(F.col("sm") > 0, F.col("sm")))
+               .withColumn("km", F.when(F.col("km") > 0, F.col("km"))))
+    return counted.select("*", *[F.min(c).over(per_member).alias(f"{c}_lo") for c in ("sm", "km")],
+                          *[F.max(c).over(per_member).alias(f"{c}_hi") for c in ("sm", "km")])
+
+
 def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
                          member_likes: DataFrame, k: int = 10) -> DataFrame:
     cand = candidates(posts, firms).select(
         "jobpost_id", "stack_ids", "keyword_codes", "salary", "avg_salary",
-        F.col("longitude").alias("plon"), F.col("latitude").alias("plat"))
+        F.col("longitude").alias("plon"), F.col("latitude").alias("plat"),
+        F.size("keyword_codes").alias("n_codes"))
     g = cand.agg(F.min("salary").alias("sal_lo"), F.max("salary").alias("sal_hi"),
                  F.min("avg_salary").alias("avg_lo"), F.max("avg_salary").alias("avg_hi")).first()
 
@@ -370,8 +401,8 @@ def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
         F.when(located, F.col("longitude")).alias("ulon"),
         F.when(located, F.col("latitude")).alias("ulat"),
         (F.size(F.filter("stack_ids", lambda x: x.isNotNull())) > 0).alias("has_s"))
-    profile_users = liked_keyword_profile(posts, member_likes).select("user_id").distinct()
-    users = (users.join(profile_users.withColumn("has_k", F.lit(True)), "user_id", "left")
+    profile = liked_keyword_profile(posts, member_likes)
+    users = (users.join(profile.select("user_id").distinct().withColumn("has_k", F.lit(True)), "user_id", "left")
              .withColumn("has_k", F.coalesce("has_k", F.lit(False))))
 
     member_locs = users.select("ulon", "ulat").distinct()
@@ -379,22 +410,21 @@ def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
     loc = _location_pairs(member_locs, post_locs)
     loc_stats = loc.groupBy("ulon", "ulat").agg(F.min("d").alias("d_lo"), F.max("d").alias("d_hi"))
 
-    # Members with stacks and/or a keyword profile: pairs from equi-joins.
-    sp = _stack_pairs(cand, members).withColumnRenamed("n", "sm")
-    kp = _keyword_pairs(liked_keyword_profile(posts, member_likes), cand).withColumnRenamed("n", "km")
-    sp_stats = sp.groupBy("user_id").agg(F.min("sm").alias("sm_lo"), F.max("sm").alias("sm_hi"))
-    kp_stats = kp.groupBy("user_id").agg(F.min("km").alias("km_lo"), F.max("km").alias("km_hi"))
-    u_sk = users.filter("has_s or has_k")
-    pairs = (sp.join(kp, ["user_id", "jobpost_id"], "full")
-             .join(u_sk, "user_id")
+    # Members with stacks and/or a keyword profile: pairs from equi-joins on the
+    # stack id / keyword code, each side carrying the post columns it needs.
+    member_stacks = (members.select("user_id", F.explode(F.array_distinct("stack_ids")).alias("stack_id"))
+                     .filter(F.col("stack_id").isNotNull()))
+    post_stacks = cand.select("jobpost_id", F.explode(F.array_distinct("stack_ids")).alias("stack_id"),
+                              *PAIR_POST_COLUMNS)
+    post_codes = cand.select("jobpost_id", F.explode(F.array_distinct("keyword_codes")).alias("keyword_code"),
+                             *PAIR_POST_COLUMNS)
+    pairs = (_member_pairs(member_stacks, post_stacks, profile, post_codes)
+             .join(users.filter("has_s or has_k"), "user_id")
              .filter(F.when(F.col("has_s"), F.col("sm").isNotNull()).otherwise(F.lit(True))
-                     & F.when(F.col("has_k"), F.col("km").isNotNull()).otherwise(F.lit(True))))
-    scored_sk = (pairs
-                 .join(cand.drop("stack_ids"), "jobpost_id")
-                 .filter(F.col("has_k") | (F.size("keyword_codes") > 0))
-                 .join(sp_stats, "user_id", "left")
-                 .join(kp_stats, "user_id", "left"))
-    scored_sk = _null_safe_join(scored_sk, loc_stats, ["ulon", "ulat"], "left")
+                     & F.when(F.col("has_k"), F.col("km").isNotNull()).otherwise(F.lit(True))
+                     & (F.col("has_k") | (F.col("n_codes") > 0))))
+    pairs = _null_safe_join(pairs, F.broadcast(loc_stats) if _fits(loc_stats) else loc_stats,
+                            ["ulon", "ulat"], "left")
     d_pair = F.when(F.col("ulat").isNotNull() & F.col("plat").isNotNull()
                     & F.col("ulon").isNotNull() & F.col("plon").isNotNull(),
                     great_circle_km(F.col("ulat"), F.col("ulon"), F.col("plat"), F.col("plon")))
@@ -403,12 +433,15 @@ def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
                         F.col("km"), F.col("km_lo"), F.col("km_hi"),
                         F.col("salary"), glit("sal_lo"), glit("sal_hi"),
                         F.col("avg_salary"), glit("avg_lo"), glit("avg_hi"))
-    ranked_sk = total_score(scored_sk.select(
-        "user_id", "jobpost_id", *[c.alias(n) for n, c in terms.items()])).select(
-        "user_id", "jobpost_id", "score")
-
-    # Members with neither: distance term + a per-post constant.
-    plain = cand.filter(F.size("keyword_codes") > 0)
+    by_user = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("jobpost_id").asc())
+    ranked_sk = (total_score(pairs.select("user_id", "jobpost_id", *[c.alias(n) for n, c in terms.items()]))
+                 .withColumn("rank", F.row_number().over(by_user))
+                 .filter(F.col("rank") <= k)
+                 .select("user_id", "rank", "jobpost_id", "score"))
+
+    # Members with neither: distance term + a per-post constant.  Their top k
+    # is the top k of their location, so it is ranked once per location.
+    plain = cand.filter(F.col("n_codes") > 0)
     const_terms = score_terms(F.lit(None).cast("double"), F.lit(None), F.lit(None),
                               F.lit(None), F.lit(None), F.lit(None),
                               F.lit(None), F.lit(None), F.lit(None),
@@ -428,19 +461,22 @@ def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
                      F.col("avg_salary"), glit("avg_lo"), glit("avg_hi"))
     near = total_score(near.select("ulon", "ulat", "jobpost_id", *[c.alias(n) for n, c in t2.items()]))
     by_loc = Window.partitionBy("ulon", "ulat").orderBy(F.col("score").desc(), F.col("jobpost_id").asc())
-    top_by_loc = (near.withColumn("r", F.row_number().over(by_loc)).filter(F.col("r") <= k)
-                  .select("ulon", "ulat", "jobpost_id", "score"))
+    top_by_loc = (near.withColumn("rank", F.row_number().over(by_loc)).filter(F.col("rank") <= k)
+                  .select("ulon", "ulat", "rank", "jobpost_id", "score"))
     u_plain = users.filter("not has_s and not has_k").select("user_id", "ulon", "ulat")
     ranked_plain = _null_safe_join(u_plain, top_by_loc, ["ulon", "ulat"]).select(
-        "user_id", "jobpost_id", "score")
+        "user_id", "rank", "jobpost_id", "score")
 
-    by_user = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("jobpost_id").asc())
     return (ranked_sk.unionByName(ranked_plain)
-            .withColumn("rank", F.row_number().over(by_user))
-            .filter(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int"), "jobpost_id", "score"))
 
 
+def _fits(df: DataFrame, max_rows: int = 1_000_000) -> bool:
+    """Whether a table of distinct locations is small enough to broadcast
+    (counted, so the decision rests on a checked size)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def recommend_all(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` posts for every member in one job (no freshness filter)."""
     t = Tables(spark, root)
