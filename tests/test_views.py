@@ -65,3 +65,30 @@ def test_runs_split_only_at_quiet_gaps(spark):
         df.select("jobpost_id", "event_id", "user_id", "ts")).collect()}
     cuts = sum(1 for a, b in zip(ts, ts[1:]) if b - a >= 5_000_000)
     assert len(set(runs.values())) == cuts + 1 == 5
+
+
+def test_random_bursts_match_the_sequential_rule(spark):
+    # Made-up bursty traffic: per post, views a few microseconds to seconds
+    # apart, some exactly five seconds apart, repeat viewers and exact copies.
+    import random
+    rng = random.Random(7)
+    rows, per_post = [], {}
+    event_id = 0
+    for post in range(40):
+        t = 0
+        for _ in range(rng.randint(1, 60)):
+            t += rng.choice([0, 1, 999_999, 4_999_999, 5_000_000, 5_000_001, 2_000_000, 7_000_000])
+            user = rng.choice([None, 1, 2, 3, 4])
+            event_id += 1
+            copies = 2 if rng.random() < 0.1 else 1
+            for _ in range(copies):
+                rows.append((event_id, post, user, BASE + dt.timedelta(microseconds=t), BASE, "web"))
+            per_post.setdefault(post, []).append((t, event_id, user if user is not None else 0))
+    df = spark.createDataFrame(rows, "event_id bigint, jobpost_id bigint, user_id bigint, ts timestamp_ntz, "
+                                     "received_at timestamp_ntz, client string")
+    want = {}
+    for post, evs in per_post.items():
+        ts, ids, viewers = zip(*evs)
+        want[post], _, _ = fold_views(list(ts), list(ids), list(viewers))
+    got = {r[0]: r[1] for r in view_dedupe_exact_frames(df).collect()}
+    assert got == want
