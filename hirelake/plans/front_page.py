@@ -68,3 +68,26 @@ def front_page_snapshot(spark: SparkSession, root: str, snapshot_dir: str | None
     t = Tables(spark, root)
     return store.write_version(spark, snapshot_dir, (versions[-1] + 1) if versions else 0,
                                lambda prev: front_page_frames(t.postings, t.firms, t.member_likes, as_of))
+
+
+#: DuckDB SQL of the snapshot content at the default as-of date (used by the tests).
+FRONT_PAGE_TOP_TWELVE_SQL = """
+WITH open AS (
+  SELECT p.jobpost_id, p.company_id, p.title, p.updated_dtm, p.deadline_dtm, p.views,
+         (SELECT count(*) FROM member_likes l WHERE l.jobpost_id = p.jobpost_id) AS likes_count
+  FROM postings p WHERE p.deleted_dtm IS NULL AND p.deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00'
+), ranked AS (
+  SELECT 'recent' AS sort, jobpost_id, company_id, title,
+         row_number() OVER (ORDER BY updated_dtm DESC, jobpost_id) AS rank FROM open
+  UNION ALL
+  SELECT 'ending', jobpost_id, company_id, title,
+         row_number() OVER (ORDER BY deadline_dtm ASC, jobpost_id) FROM open
+  UNION ALL
+  SELECT 'popular', jobpost_id, company_id, title,
+         row_number() OVER (ORDER BY likes_count DESC, views DESC NULLS LAST, jobpost_id) FROM open
+)
+SELECT r.sort, CAST(r.rank AS INTEGER) AS rank, r.jobpost_id, r.title, f.company_name,
+       CAST(floor((r.rank - 1) / 4) + 1 AS INTEGER) AS slide, TIMESTAMP '2024-07-01 00:00:00' AS generated_at
+FROM ranked r LEFT JOIN firms f ON f.company_id = r.company_id
+WHERE r.rank <= 12
+"""
