@@ -181,19 +181,26 @@ def salary_c(text: Column) -> Column:
         yearly * 10_000)
 
 
-def deadline_c(text: Column, as_of: str) -> Column:
-    """'~ MM/DD(요일)' → that day of the as-of year at 00:00; '채용'/'마감' texts → null."""
+def deadline_c(text: Column, as_of: str, roll_year: bool = False) -> Column:
+    """'~ MM/DD(요일)' → that day of the as-of year at 00:00; '채용'/'마감' texts → null.
+
+    With ``roll_year`` a day already past on the as-of date is taken in the
+    next year (a January deadline read in December)."""
     mm_dd = F.substring(text, 3, 5)
     month = F.substring(mm_dd, 1, 2).try_cast("int")
     day = F.substring(mm_dd, 4, 2).try_cast("int")
     year = F.year(F.lit(as_of).cast("timestamp_ntz"))
     ts = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
     ok = mm_dd.rlike(r"^\d{2}/\d{2}$")
+    if roll_year:
+        today = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
+        next_year = F.try_make_timestamp_ntz(year + 1, month, day, F.lit(0), F.lit(0), F.lit(0))
+        ts = F.when(F.to_date(ts) < today, next_year).otherwise(ts)
     return (F.when(text.isNull() | text.contains("채용") | text.contains("마감"), F.lit(None).cast("timestamp_ntz"))
             .when(ok, ts))
 
 
-def feed_c_normalize_frames(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def feed_c_normalize_frames(pages: DataFrame, as_of: str = DEFAULT_AS_OF, roll_year: bool = False) -> DataFrame:
     blocks = feed_c_listing_extract_frames(pages).filter(F.col("rec_idx").isNotNull())
     latest = latest_per_key(blocks.drop("href"), "rec_idx", ["fetched_at", "page_id", "block_no"])
     detail = feed_c_detail_extract_frames(pages).select(
@@ -203,7 +210,7 @@ def feed_c_normalize_frames(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> Dat
         "rec_idx", "title",
         without_corp_mark(F.col("company_name"), first_only=True).alias("company_name"),
         salary_c(F.col("salary_text")).alias("salary"),
-        deadline_c(F.col("deadline_text"), as_of).alias("deadline_dtm"),
+        deadline_c(F.col("deadline_text"), as_of, roll_year).alias("deadline_dtm"),
         F.col("place").alias("original_address"),
         F.when(F.col("place").contains(WHOLE_REGION), F.lit(WHOLE_REGION)).alias("address_lower"),
         "posted_date",
@@ -215,9 +222,10 @@ FEED_C_COLUMNS = ["rec_idx", "title", "company_name", "salary", "deadline_dtm",
                   "address_lower", "posted_date", "content"]
 
 
-def feed_c_normalize(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def feed_c_normalize(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                     roll_year: bool = False) -> DataFrame:
     """Source-C listing blocks joined with their detail pages into clean post rows."""
-    return feed_c_normalize_frames(Tables(spark, root).feed_c_raw, as_of).select(*FEED_C_COLUMNS)
+    return feed_c_normalize_frames(Tables(spark, root).feed_c_raw, as_of, roll_year).select(*FEED_C_COLUMNS)
 
 
 def _labelled(pairs: Column, key: str) -> Column:

@@ -66,6 +66,9 @@ class ListingQuery:
     address_upper: str | None = None
     address_lower: str | None = None
     liked_by: int | None = None
+    #: ``exact`` membership of stacks / codes, or ``substring``: the requested
+    #: text occurs in the comma-joined list (so "Java" also finds JavaScript).
+    match: str = "exact"
     limit: int = PAGE_SIZE
     page: int = 1
     as_of: str = DEFAULT_AS_OF
@@ -132,7 +135,10 @@ def listing_frames(posts: DataFrame, firms: DataFrame, member_likes: DataFrame,
     if q.address_lower is not None:
         pred = pred & (F.col("address_lower") == F.lit(q.address_lower))
     for code in q.codes:
-        pred = pred & F.coalesce(F.array_contains("keyword_codes", F.lit(code)), F.lit(False))
+        if q.match == "substring":
+            pred = pred & F.array_join("keyword_codes", ",").contains(str(code))
+        else:
+            pred = pred & F.coalesce(F.array_contains("keyword_codes", F.lit(code)), F.lit(False))
     rows = live(posts).filter(pred)
 
     words = search_words(q.search) if q.search is not None else []
@@ -147,7 +153,10 @@ def listing_frames(posts: DataFrame, firms: DataFrame, member_likes: DataFrame,
         rows = rows.withColumn("keyword_names", dictionary.names(F.col("keyword_codes"), "keyword"))
         rows = rows.filter(search_predicate(words))
     for name in q.stacks:
-        rows = rows.filter(F.array_contains("stacks", F.lit(name)))
+        if q.match == "substring":
+            rows = rows.filter(F.lower(F.array_join("stacks", ",")).contains(name.lower()))
+        else:
+            rows = rows.filter(F.array_contains("stacks", F.lit(name)))
 
     likes = likes_per_post(member_likes)
     if q.sort == "popular" and not words:

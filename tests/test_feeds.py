@@ -112,3 +112,12 @@ def test_feed_c_listing_and_detail(spark):
                                             pages.limit(0).select(F.lit(T0).alias("landed_at"), F.lit(1).alias("page"),
                                                                   F.lit("").alias("body")).limit(0), pages).collect()
     assert [(r["source"], r["source_id"], r["reason"]) for r in rejects] == [("C", 1, "no_title")]
+
+
+def test_feed_c_deadline_rolls_into_next_year_on_request(spark):
+    from hirelake.operators.ingest import deadline_c
+    df = spark.createDataFrame([("~ 01/05(금)",), ("~ 12/30(월)",), ("채용시",)], "t string")
+    plain = [r[0] for r in df.select(deadline_c(F.col("t"), "2024-12-20 00:00:00")).collect()]
+    rolled = [r[0] for r in df.select(deadline_c(F.col("t"), "2024-12-20 00:00:00", roll_year=True)).collect()]
+    assert plain == [dt.datetime(2024, 1, 5), dt.datetime(2024, 12, 30), None]
+    assert rolled == [dt.datetime(2025, 1, 5), dt.datetime(2024, 12, 30), None]

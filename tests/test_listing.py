@@ -29,3 +29,27 @@ def test_listing_matches_sql(spark, sf001, duck, query, sql):
 
 def test_search_words_split_on_runs_of_spaces():
     assert listing.search_words("  spring   서울 ") == ["spring", "서울"]
+
+
+def test_substring_match_finds_longer_names_and_codes(spark):
+    from hirelake.operators.listing import ListingQuery, listing_frames
+    from hirelake.sources.dictionary import TagDictionary, Term
+    import datetime as dt
+    d = TagDictionary([Term(1, "stack", "Java", ("Java",), (), "BE", None, 1),
+                       Term(2, "stack", "JavaScript", ("JavaScript",), (), "FE", None, 2)])
+    open_at = dt.datetime(2024, 9, 1)
+    posts = spark.createDataFrame(
+        [(10, 1, "a", [1], [1000], open_at, open_at), (11, 1, "b", [2], [10001], open_at, open_at),
+         (12, 1, "c", [], [7], open_at, open_at)],
+        "jobpost_id bigint, company_id bigint, title string, stack_ids array<bigint>, keyword_codes array<bigint>, "
+        "deadline_dtm timestamp_ntz, updated_dtm timestamp_ntz").selectExpr(
+        "*", "CAST(NULL AS INT) AS salary", "CAST(NULL AS BIGINT) AS views", "CAST(NULL AS TIMESTAMP_NTZ) AS deleted_dtm")
+    firms = spark.createDataFrame([(1, "co")], "company_id bigint, company_name string")
+    likes = spark.createDataFrame([], "user_id bigint, jobpost_id bigint")
+
+    def ids(**kw):
+        return sorted(r["jobpost_id"] for r in listing_frames(posts, firms, likes, d, ListingQuery(**kw)).collect())
+    assert ids(stacks=["Java"]) == [10]
+    assert ids(stacks=["java"], match="substring") == [10, 11]
+    assert ids(codes=[100]) == []
+    assert ids(codes=[100], match="substring") == [10, 11]
