@@ -178,6 +178,13 @@ def _lit_array(values: list[int]) -> Column:
 
 def score_member(cand: DataFrame, facts: MemberFacts) -> DataFrame:
     """Score every kept candidate for one member; extra candidate columns pass through."""
+    return score_member_counted(cand, facts)[0]
+
+
+def score_member_counted(cand: DataFrame, facts: MemberFacts,
+                         count_when: Column | None = None) -> tuple[DataFrame, int | None]:
+    """score_member, plus the number of kept candidates meeting ``count_when``,
+    taken in the same aggregate as the score ranges (one pass over the posts)."""
     stacks, codes = _lit_array(facts.stacks), _lit_array(facts.codes)
     if facts.located:
         d = F.when(F.col("longitude").isNotNull() & F.col("latitude").isNotNull(),
@@ -189,6 +196,10 @@ def score_member(cand: DataFrame, facts: MemberFacts) -> DataFrame:
             .withColumn("d", d)
             .withColumn("sm", F.size(F.array_intersect(F.array_distinct("stack_ids"), stacks)).cast("long"))
             .withColumn("km", F.size(F.array_intersect(F.array_distinct("keyword_codes"), codes)).cast("long")))
+    keep = F.lit(True)
+    if facts.stacks:
+        keep = keep & (F.col("sm") >= 1)
+    keep = keep & ((F.col("km") >= 1) if facts.codes else (F.size("keyword_codes") > 0))
     s = base.agg(
         F.min("d").alias("d_lo"), F.max("d").alias("d_hi"),
         F.min(F.when(F.col("sm") >= 1, F.col("sm"))).alias("sm_lo"),
@@ -197,25 +208,21 @@ def score_member(cand: DataFrame, facts: MemberFacts) -> DataFrame:
         F.max(F.when(F.col("km") >= 1, F.col("km"))).alias("km_hi"),
         F.min("salary").alias("sal_lo"), F.max("salary").alias("sal_hi"),
         F.min("avg_salary").alias("avg_lo"), F.max("avg_salary").alias("avg_hi"),
+        F.count(F.when(keep & count_when, 1) if count_when is not None else F.lit(None)).alias("n_counted"),
     ).first()
 
     def lit(name: str) -> Column:
         v = s[name]
         return F.lit(None).cast("double") if v is None else F.lit(float(v))
 
-    kept = base
-    if facts.stacks:
-        kept = kept.filter(F.col("sm") >= 1)
-    if facts.codes:
-        kept = kept.filter(F.col("km") >= 1)
-    else:
-        kept = kept.filter(F.size("keyword_codes") > 0)
+    kept = base.filter(keep)
     terms = score_terms(F.col("d"), lit("d_lo"), lit("d_hi"),
                         F.when(F.col("sm") >= 1, F.col("sm")), lit("sm_lo"), lit("sm_hi"),
                         F.when(F.col("km") >= 1, F.col("km")), lit("km_lo"), lit("km_hi"),
                         F.col("salary"), lit("sal_lo"), lit("sal_hi"),
                         F.col("avg_salary"), lit("avg_lo"), lit("avg_hi"))
-    return total_score(kept.select("*", *[c.alias(n) for n, c in terms.items()]))
+    return (total_score(kept.select("*", *[c.alias(n) for n, c in terms.items()])),
+            s["n_counted"] if count_when is not None else None)
 
 
 TERM_COLUMNS = ["dist_term", "stack_term", "keyword_term", "salary_term", "company_term", "score"]
@@ -247,8 +254,9 @@ def recommend_user(spark: SparkSession, root: str, user_id: int | None = None,
             .select("jobpost_id", "company_id", "title", "stack_ids", "keyword_codes",
                     "longitude", "latitude", "salary", "updated_dtm", "deadline_dtm")
             .join(t.firms.select("company_id", "company_name", "avg_salary"), "company_id"))
-    scored = score_member(cand, facts).filter(fresh(as_of) & is_open(as_of))
-    total = scored.count()
+    shown = fresh(as_of) & is_open(as_of)
+    scored, total = score_member_counted(cand, facts, count_when=shown)
+    scored = scored.filter(shown)
     page = (scored.orderBy(F.col("score").desc(), F.col("jobpost_id").asc())
             .offset(offset).limit(limit))
     return page.select(
