@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import run_dir
 from hirelake.sources.tables import Tables
 
 VIEW_EXPIRY_SECONDS = 5
@@ -94,10 +95,13 @@ def likes_after_unlike_frames(member_likes: DataFrame, like_log: DataFrame) -> D
     return member_likes.select(*pairs).join(removed, pairs, "left_anti").distinct()
 
 
-def likes_after_unlike(spark: SparkSession, root: str) -> DataFrame:
-    """The stored likes after applying the un-likes of the like log."""
+def likes_after_unlike(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The stored likes after applying the un-likes of the like log, written as
+    a new likes table (under the shared checkpoint folder unless ``out_dir``)."""
     t = Tables(spark, root)
-    return likes_after_unlike_frames(t.member_likes, t.like_log)
+    path = out_dir or run_dir(spark, "likes_after_unlike")
+    likes_after_unlike_frames(t.member_likes, t.like_log).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def user_liked_ids(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:

@@ -37,9 +37,9 @@ def as_of_ts(as_of: str) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
-def fresh(as_of: str) -> Column:
-    """Updated after the start of the day before ``as_of``."""
-    return F.col("updated_dtm") > as_of_ts(as_of) - F.expr("INTERVAL 1 DAY")
+def fresh(as_of: str, days: int = 1) -> Column:
+    """Updated after ``as_of`` minus ``days`` days (the start of the day before, by default)."""
+    return F.col("updated_dtm") > as_of_ts(as_of) - F.make_dt_interval(F.lit(days))
 
 
 def is_open(as_of: str) -> Column:
@@ -261,9 +261,10 @@ def list_with_liked_flag(spark: SparkSession, root: str, user_id: int | None = N
 POST_STATE_COLUMNS = ["jobpost_id", "company_id", "title", "updated_dtm", "deadline_dtm"]
 
 
-def fresh_posts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Live posts updated after the start of the day before ``as_of``."""
-    return live(Tables(spark, root).postings).filter(fresh(as_of)).select(*POST_STATE_COLUMNS)
+def fresh_posts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                freshness_days: int = 1) -> DataFrame:
+    """Live posts updated within ``freshness_days`` days before ``as_of``."""
+    return live(Tables(spark, root).postings).filter(fresh(as_of, freshness_days)).select(*POST_STATE_COLUMNS)
 
 
 def open_posts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
