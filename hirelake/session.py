@@ -20,14 +20,33 @@ DEFAULT_CONF = {
 }
 
 
+#: Sizing for large clusters (hundreds of executors, tables of many terabytes).
+#: Shuffles start with many partitions and AQE coalesces them to about 256 MB
+#: each, so a shuffle of tens of terabytes neither spills from oversized
+#: partitions nor drowns in tiny ones; scans read 512 MB splits; a shuffle
+#: partition five times the median and over 512 MB (one hot key) is split by
+#: the skew-join rule; joins broadcast a side only when its measured size is
+#: under 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "hirelake",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the library defaults applied."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Return a session with the library defaults applied (and the large-cluster
+    sizing of :data:`CLUSTER_CONF` when ``cluster``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(extra or {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
