@@ -72,3 +72,21 @@ def test_each_branch_has_its_own_member(spark, sf001):
     picked = {recommend.branch_member(t.postings, t.members, t.member_likes, l, s, k)
               for l in (False, True) for s in (False, True) for k in (False, True)}
     assert None not in picked and len(picked) == 8
+
+
+def test_scores_and_terms_stay_within_their_weights(spark, sf001):
+    limits = {"dist_term": 0.4, "stack_term": 0.5, "keyword_term": 0.3, "salary_term": 0.1,
+              "company_term": 0.05, "score": 1.35}
+    terms = recommend.score_breakdown(spark, sf001)
+    bounds = terms.agg(*[F.min(c).alias(f"{c}_lo") for c in limits],
+                       *[F.max(c).alias(f"{c}_hi") for c in limits]).first()
+    for c, hi in limits.items():
+        assert bounds[f"{c}_lo"] >= 0.0 and bounds[f"{c}_hi"] <= hi + 1e-12
+    everyone = recommend.recommend_all(spark, sf001).agg(F.min("score"), F.max("score")).first()
+    assert everyone[0] >= 0.0 and everyone[1] <= 1.35 + 1e-12
+
+
+def test_page_filters_do_not_change_scores(spark, sf001):
+    page = {r["jobpost_id"]: r["score"] for r in recommend.recommend_user(spark, sf001).collect()}
+    unfiltered = {r["jobpost_id"]: r["score"] for r in recommend.score_breakdown(spark, sf001).collect()}
+    assert page and all(abs(unfiltered[p] - s) < 1e-12 for p, s in page.items())
