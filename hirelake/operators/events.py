@@ -100,7 +100,7 @@ def likes_after_unlike(spark: SparkSession, root: str, out_dir: str | None = Non
     a new likes table (under the shared checkpoint folder unless ``out_dir``)."""
     t = Tables(spark, root)
     path = out_dir or run_dir(spark, "likes_after_unlike")
-    likes_after_unlike_frames(t.member_likes, t.like_log).write.mode("overwrite").parquet(path)
+    likes_after_unlike_frames(t.member_likes, t.like_log).write.parquet(path)
     return spark.read.parquet(path)
 
 

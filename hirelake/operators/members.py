@@ -87,5 +87,5 @@ def user_address_update_frames(spark: SparkSession, members: DataFrame, changes:
                                geo_places: DataFrame, out_dir: str) -> DataFrame:
     """Apply address changes; write the updated members and the rejected changes."""
     result, rejects = apply_address_changes(members, changes, geo_places)
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    rejects.write.parquet(f"{out_dir}/rejects")
     return write_table(spark, result, f"{out_dir}/members")
