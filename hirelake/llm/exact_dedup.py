@@ -46,17 +46,17 @@ def _cells(digest: str, filter_bits: int) -> list[Column]:
     return [F.pmod(part(1), F.lit(half)), F.pmod(part(16), F.lit(half)) + half]
 
 
-def repeated_cells(digests: DataFrame, digest: str, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Pass one: the filter's 64-bit words (``word``, ``bits``) with the cells hit more than once."""
+def hit_cells(digests: DataFrame, digest: str, least_hits: int, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """Pass one: the filter's 64-bit words (``word``, ``bits``) with the cells hit ``least_hits`` times or more."""
     return (digests.select(F.explode(F.array(*_cells(digest, filter_bits))).alias("cell"))
-            .groupBy("cell").agg(F.count("*").alias("hits")).filter("hits > 1")
+            .groupBy("cell").agg(F.count("*").alias("hits")).filter(F.col("hits") >= least_hits)
             .groupBy(F.expr("cell div 64").alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(cell % 64 as int)))").alias("bits")))
 
 
-def with_repeat_flag(rows: DataFrame, digest: str, cells: DataFrame, flag: str,
-                     filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Pass two: add ``flag``, true where the digest may occur more than once."""
+def with_hit_flag(rows: DataFrame, digest: str, cells: DataFrame, flag: str,
+                  filter_bits: int = FILTER_BITS) -> DataFrame:
+    """Pass two: add ``flag``, true where both cells of the digest are in the filter."""
     names = rows.columns
     hits = []
     for side, cell in enumerate(_cells(digest, filter_bits)):
@@ -78,15 +78,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = written(
         docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"))
         .withColumn("row", F.monotonically_increasing_id()), "exact-copies")
-    flagged = with_repeat_flag(rows, "digest", repeated_cells(rows, "digest", filter_bits),
-                               "maybe_repeated", filter_bits)
+    flagged = with_hit_flag(rows, "digest", hit_cells(rows, "digest", 2, filter_bits),
+                            "maybe_repeated", filter_bits)
     single = flagged.filter(~F.col("maybe_repeated")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "digest")
     maybe = flagged.filter("maybe_repeated")
-    groups = maybe.groupBy(F.col("digest").alias("group_digest")).agg(
+    # Written first: Spark then shuffles both sides for the join alone, and can split a large group.
+    groups = written(maybe.groupBy(F.col("digest").alias("group_digest")).agg(
         F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("keep"),
-        F.count("*").alias("group_size"))
+        F.count("*").alias("group_size")), "copy-groups")
     compared = maybe.join(groups, F.col("digest") == F.col("group_digest")).select(
         "id", F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "digest")
@@ -100,8 +101,8 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        text_digest(text_col).alias("digest"))
     digests = written(rows.select("digest"), "text-digests")
-    flagged = with_repeat_flag(rows, "digest", repeated_cells(digests, "digest", filter_bits),
-                               "maybe_repeated", filter_bits)
+    flagged = with_hit_flag(rows, "digest", hit_cells(digests, "digest", 2, filter_bits),
+                            "maybe_repeated", filter_bits)
     order = F.struct(F.col(f"doc.{id_col}").isNull().alias("no_id"), F.col(f"doc.{id_col}").alias("id"))
     kept = (flagged.filter("maybe_repeated").groupBy("digest")
             .agg(F.min_by("doc", order).alias("doc")).select("doc"))
