@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType
 
 from hirelake.llm.common import read
 
@@ -180,7 +181,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     Null and empty texts get an empty list; a column already named ``ids_col`` is replaced.
     """
     others = [c for c in docs.columns if c not in (text_col, ids_col)]
-    schema = docs.select(*[f"`{c}`" for c in others]).schema.add(ids_col, "array<int>")
+    schema = docs.select(*[f"`{c}`" for c in others]).schema.add(ids_col, ArrayType(IntegerType()))
 
     def run(batches):
         for batch in batches:

@@ -54,6 +54,38 @@ def block_quotas(goals: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS) -
             .select("source", "nth", F.expr(f"cast(place * {shards} div {blocks} as int)").alias("shard")))
 
 
+def _drawn(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """``docs`` with ``mix``: its source's name, its words and its place in the seeded order."""
+    text, id_ = text_of(text_col), F.col(f"`{id_col}`")
+    size = F.regexp_count(text, F.lit(WORD)).cast("long")
+    draw = F.xxhash64(F.lit(seed), id_, F.crc32(text))
+    return docs.withColumn("mix", F.struct(
+        label(source_col).alias("source"), size.alias("size"), F.pmod(F.shiftright(draw, 32), F.lit(SLICES)).alias("slice"),
+        draw.alias("draw"), id_.alias("id"), F.crc32(text).alias("crc")))
+
+
+_ORDER = ("slice", "draw", "id", "crc", "size")
+
+
+def _taken(rows: DataFrame, weights: list[float], max_repeats: int, blocks: int, shards: int) -> DataFrame:
+    """``rows`` (the fields of ``mix``) with what the mix takes of each."""
+    goals = written(targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "mix-targets")
+    quotas = written(block_quotas(goals, blocks, shards), "mix-blocks")
+    everything = Window.partitionBy()
+    takes = (goals.withColumn("block", F.sum("target").over(everything) / blocks)
+             .join(quotas.groupBy("source").agg(F.count("*").alias("n_blocks")), "source", "left")
+             .withColumn("take", F.least(F.round(F.coalesce("n_blocks", F.lit(0)) * F.col("block")).cast("long"),
+                                         F.col("source_size") * max_repeats)))
+    stream = with_running_total(rows, ["source"], "slice", [F.col(c) for c in _ORDER], F.col("size"), "start")
+    passes = F.when(F.col("source_size") > 0, F.expr("take div source_size")).otherwise(F.lit(0))
+    rest = F.when(F.col("source_size") > 0, F.expr("take % source_size - start")).otherwise(F.lit(0))
+    mixed = (stream.join(takes, "source").withColumn("passes", passes)
+             .withColumn("part", F.greatest(F.lit(0), F.least(rest, F.col("size"))))
+             .withColumn("taken", (F.col("passes") * F.col("size") + F.col("part")).cast("long"))
+             .withColumn("nth", F.when(F.col("taken") > 0, F.floor(F.col("start") / F.col("block")))))
+    return mixed.join(quotas, ["source", "nth"], "left")
+
+
 def mix_sources(docs: DataFrame, weights: list[float], max_repeats: int = 3, seed: int = 0,
                 blocks: int = BLOCKS, shards: int = SHARDS, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -64,29 +96,32 @@ def mix_sources(docs: DataFrame, weights: list[float], max_repeats: int = 3, see
     sources form one source, last in order.  No document is taken more than
     ``max_repeats`` times; a source without words gets a target of 0.
     """
-    text = text_of(text_col)
-    rows = written(docs.select(
-        F.col(id_col).alias("id"), label(source_col).alias("source"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.crc32(text).alias("crc"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "id", "crc", "size"))
-        .withColumn("slice", F.pmod(F.shiftright("draw", 32), F.lit(SLICES))), "mix-rows")
-    goals = written(targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "mix-targets")
-    quotas = written(block_quotas(goals, blocks, shards), "mix-blocks")
-    everything = Window.partitionBy()
-    takes = (goals.withColumn("block", F.sum("target").over(everything) / blocks)
-             .join(quotas.groupBy("source").agg(F.count("*").alias("n_blocks")), "source", "left")
-             .withColumn("take", F.least(F.round(F.coalesce("n_blocks", F.lit(0)) * F.col("block")).cast("long"),
-                                         F.col("source_size") * max_repeats)))
-    stream = with_running_total(rows, ["source"], "slice", [F.col(c) for c in ("draw", "id", "crc", "size")],
-                                F.col("size"), "start")
-    rest = F.expr("take % source_size - start")
-    taken = F.when(F.col("source_size") > 0,
-                   F.expr("take div source_size") * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-                   ).otherwise(0)
-    mixed = stream.join(takes, "source").withColumn("taken", taken).withColumn(
-        "nth", F.when(F.col("taken") > 0, F.floor(F.col("start") / F.col("block"))))
-    return mixed.join(quotas, ["source", "nth"], "left").select(
-        F.col("id").alias(id_col), "size", "source_size", "target", F.col("taken").cast("long").alias("taken"), "shard")
+    rows = written(_drawn(docs.select(id_col, text_col, source_col), seed, id_col, text_col, source_col).select("mix.*"), "mix-rows")
+    return _taken(rows, weights, max_repeats, blocks, shards).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "taken", "shard")
+
+
+def repeat_rows(docs: DataFrame, weights: list[float], max_repeats: int = 3, seed: int = 0,
+                blocks: int = BLOCKS, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source") -> DataFrame:
+    """The mix as whole rows with all their columns, each as often as the mix takes it.
+
+    The document at which a source's last pass ends is taken once more when at
+    least half of its words are.  Rows without words go.  How often a row is taken
+    follows from its source's number of passes and the last row of the part pass,
+    so the texts are not shuffled.
+    """
+    rows = _drawn(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                              F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source")),
+                  seed, "id", "text", "source").select("doc", "mix")
+    mixed = _taken(written(rows.select("mix.*"), "mix-rows"), weights, max_repeats, blocks, SHARDS)
+    ends = written(mixed.groupBy(F.col("source").alias("mix_source")).agg(
+        F.max("passes").alias("passes"),
+        F.max(F.when((F.col("part") > 0) & (2 * F.col("part") >= F.col("size")), F.struct(*_ORDER))).alias("last")), "mix-ends")
+    once_more = F.coalesce(F.struct(*[F.col(f"mix.{c}") for c in _ORDER]) <= F.col("last"), F.lit(False)).cast("int")
+    times = F.when(F.col("mix.size") > 0, F.col("passes") + once_more).otherwise(0).cast("int")
+    return (rows.join(ends, F.col("mix.source") == F.col("mix_source"))
+            .select(F.explode(F.array_repeat("doc", times)).alias("doc")).select("doc.*"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
