@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +24,19 @@ def written(df: DataFrame, job: str) -> DataFrame:
 
     Later steps then neither recompute it nor depend on the executors that
     made it."""
-    path = run_dir(df.sparkSession, job)
+    return written_once(df, job)[0]
+
+
+def written_once(df: DataFrame, job: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As ``written``, with a function that removes the new folder when no later step needs it."""
+    spark, path = df.sparkSession, run_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove() -> None:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
 
 
 def text_of(column: str | Column) -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from hirelake.llm.common import read, text_of, written
+from hirelake.llm.common import read, text_of, written, written_once
 from hirelake.llm.components import connected_components
 from hirelake.llm.exact_dedup import hit_cells, with_hit_flag
 
@@ -91,10 +91,10 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One parity bit per hash value, at least about as many bits as shingles.
+    """One parity bit per hash value, at least half as many bits as shingles.
 
     Lengths are powers of two, and a sketch folds to a shorter one by XOR of its halves."""
-    words = 1 << max(0, math.ceil(math.log2(max(1, len(shingles)) / 64)))
+    words = 1 << max(0, math.ceil(math.log2(max(1, len(shingles)) / 128)))
     bit = _mix(shingles, 1) % _U(64 * words)
     odd = np.bincount(bit.astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
@@ -129,8 +129,11 @@ class Threshold:
             apart = self.most_apart(2 * largest)
             if not apart:
                 continue
-            spare = 2 + math.ceil(apart / 100)
-            parts = apart + 1 + spare
+            parts = apart + 1
+            for _ in range(5):  # spares for as many empty parts as the smallest set of the band can expect
+                void = parts * math.exp(-self.percent / 100 * lowest / parts)
+                spare = 2 + math.ceil(void + 4 * math.sqrt(void))
+                parts = apart + 1 + spare
             part = ((shingles >> _U(32)) * _U(parts)) >> _U(32)  # the set is sorted, so parts are runs
             first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
             value = np.bitwise_xor.reduceat(_mix(shingles, 2), first)
@@ -346,11 +349,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     shingles and link with nothing; repeated rows link with each other.
     """
     limit = Threshold(percent)
-    sketched = written(_sketched(docs, id_col, text_col, words, limit), "sketches")
+    keyed, remove_keys = written_once(_sketched(docs, id_col, text_col, words, limit), "sketches")
+    meetings = written(_meetings(keyed), "meetings")
+    sketched = written(keyed.drop("keys"), "shingle-rows")
+    remove_keys()
     nodes = written(sketched.filter("node is not null").groupBy("node").agg(
         F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies"), F.min("text_md5").alias("text_md5"),
         F.max("sketch").alias("sketch")), "shingle-sets")
-    links = _candidate_links(_meetings(sketched), nodes.select("node", "n_shingles", "sketch"), limit)
+    links = _candidate_links(meetings, nodes.select("node", "n_shingles", "sketch"), limit)
     clustered = connected_components(links)
     clusters = written(clustered.join(clustered.groupBy("component").agg(F.count("*").alias("members")), "component")
                        .join(nodes.select("node", "copies", "text_md5"), "node")
