@@ -70,19 +70,24 @@ class _Powers:
         return cls.up, cls.down
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct runs of ``words`` words, A-Z in lower case.
-
-    A text with fewer words is one run; without words the set is empty."""
+def word_codes(text: str | None) -> np.ndarray:
+    """A 64-bit hash for each word of the text in order, A-Z in lower case; the same in every task."""
     raw = _LETTERS[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
     inside = np.r_[False, (raw != 32) & ((raw < 9) | (raw > 13)), False]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
-    if not len(start):
-        return np.zeros(0, np.uint64)
     up, down = _Powers.of(len(raw) + 1)
     total = np.r_[_U(0), np.cumsum(_CODES[raw] * up[:len(raw)])]
-    word = _mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    return _mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def shingle_set(text: str | None, words: int) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct runs of ``words`` words.
+
+    A text with fewer words is one run; without words the set is empty."""
+    word = word_codes(text)
+    if not len(word):
+        return word
     n = min(words, len(word))
     run = np.zeros(len(word) - n + 1, np.uint64)
     for i in range(n):
