@@ -22,10 +22,8 @@ def data_dir(scale: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="hirelake-test-")
     session = build_session("local[4]", app_name="hirelake-tests", shuffle_partitions=8,
-                            extra={"spark.ui.showConsoleProgress": "false",
-                                   "spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+                            extra={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g",
+                                   "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
