@@ -19,6 +19,8 @@ rule allows it:
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -150,41 +152,36 @@ def micros(ts: pd.Series) -> list[int]:
     return ts.to_numpy().astype("datetime64[us]").astype("int64").tolist()
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def fold_sorted_partition(batches):
     """Fold views already sorted by (jobpost_id, seg, ts, event_id), batch by batch.
 
     Each (post, segment) starts from an empty viewer set; state is one
     segment's viewer set and expiry, so memory stays bounded by the viewers of
     one five-second window however many views a post has.  Repeated copies of
-    an event sit next to each other and are skipped.
+    an event sit next to each other and are skipped.  Yields the counted views
+    of each post and UTC day found in a batch; a key may come several times.
     """
-    key, seen, expiry, counted, last_event = None, set(), None, 0, None
+    key, seen, expiry, last_event = None, set(), None, None
     for pdf in batches:
-        out_ids, out_counts = [], []
-        ids = pdf["jobpost_id"].tolist()
-        segs = pdf["seg"].tolist()
-        evs = pdf["event_id"].tolist()
-        vs = pdf["viewer"].tolist()
-        tss = micros(pdf["ts"])
-        for p_id, seg, ev, v, ts in zip(ids, segs, evs, vs, tss):
+        counted = Counter()
+        ids, segs, evs, vs = (pdf[c].tolist() for c in ("jobpost_id", "seg", "event_id", "viewer"))
+        for p_id, seg, ev, v, ts in zip(ids, segs, evs, vs, micros(pdf["ts"])):
             if (p_id, seg) != key:
-                if key is not None:
-                    out_ids.append(key[0])
-                    out_counts.append(counted)
-                key, seen, expiry, counted, last_event = (p_id, seg), set(), None, 0, None
+                key, seen, expiry, last_event = (p_id, seg), set(), None, None
             if ev == last_event:
                 continue
             last_event = ev
             if expiry is not None and ts >= expiry:
                 seen.clear()
             if v not in seen:
-                counted += 1
+                counted[p_id, ts // DAY_MICROS] += 1
                 seen.add(v)
                 expiry = ts + VIEW_EXPIRY_SECONDS * 1_000_000
-        if out_ids:
-            yield pd.DataFrame({"jobpost_id": out_ids, "counted_views": out_counts})
-    if key is not None:
-        yield pd.DataFrame({"jobpost_id": [key[0]], "counted_views": [counted]})
+        yield pd.DataFrame([(p, d, n) for (p, d), n in counted.items()],
+                           columns=["jobpost_id", "day_no", "counted_views"], dtype="int64")
 
 
 def quiet_gap_segments(ev: DataFrame, gap_seconds: int = VIEW_EXPIRY_SECONDS) -> DataFrame:
@@ -215,13 +212,40 @@ def quiet_gap_segments(ev: DataFrame, gap_seconds: int = VIEW_EXPIRY_SECONDS) ->
     return timed.join(runs, ["jobpost_id", "b"]).drop("b", "us")
 
 
-def view_dedupe_exact_frames(view_log: DataFrame) -> DataFrame:
+def counted_views(view_log: DataFrame) -> DataFrame:
+    """(jobpost_id, day_no, counted_views) under the five-second rule; keys repeat."""
     ev = view_log.select("jobpost_id", "event_id", viewer(F.col("user_id")).alias("viewer"), "ts")
     ordered = (quiet_gap_segments(ev)
                .repartition("jobpost_id", "seg")
                .sortWithinPartitions("jobpost_id", "seg", "ts", "event_id"))
-    per_run = ordered.mapInPandas(fold_sorted_partition, "jobpost_id long, counted_views long")
-    return per_run.groupBy("jobpost_id").agg(F.sum("counted_views").alias("counted_views"))
+    return ordered.mapInPandas(fold_sorted_partition, "jobpost_id long, day_no long, counted_views long")
+
+
+def view_dedupe_exact_frames(view_log: DataFrame) -> DataFrame:
+    return counted_views(view_log).groupBy("jobpost_id").agg(F.sum("counted_views").alias("counted_views"))
+
+
+def post_engagement_daily_frames(view_log: DataFrame, like_log: DataFrame) -> DataFrame:
+    day = F.to_date("ts").alias("day")
+    counted = counted_views(view_log).select(
+        "jobpost_id", F.date_from_unix_date(F.col("day_no").cast("int")).alias("day"), "counted_views")
+    counted = counted.groupBy("jobpost_id", "day").agg(F.sum("counted_views").alias("views"))
+    seen = view_log.groupBy("jobpost_id", day).agg(F.count_distinct("user_id").alias("viewers"))
+    op = lambda name: F.count_distinct(F.when(F.col("op") == name, F.col("event_id")))
+    likes = (like_log.filter(F.col("op").isin("add", "remove")).groupBy("jobpost_id", day)
+             .agg(op("add").alias("like_adds"), op("remove").alias("like_removes")))
+    key = ["jobpost_id", "day"]
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return (seen.join(counted, key, "left").join(likes, key, "full")
+            .select(*key, *map(count, ("views", "viewers", "like_adds", "like_removes")))
+            .withColumn("likes_per_view", F.when(F.col("views") > 0, F.col("like_adds") / F.col("views"))))
+
+
+def post_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Counted views, viewers, like changes and likes per view of each post and day,
+    to find posts that are gaining attention."""
+    t = Tables(spark, root)
+    return post_engagement_daily_frames(t.view_log, t.like_log)
 
 
 def post_views_by_client_frames(view_log: DataFrame) -> DataFrame:
@@ -286,9 +310,10 @@ def view_sessions(spark: SparkSession, root: str, gap: str = SESSION_GAP) -> Dat
     return view_sessions_frames(Tables(spark, root).view_log, gap)
 
 
-def approx_daily_viewers_frames(view_log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_viewers_frames(view_log: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Sketches of 2**``log2_size`` buckets hold small sets exactly."""
     return (view_log.groupBy("jobpost_id", F.to_date("ts").alias("day"))
-            .agg((F.approx_count_distinct("user_id", rsd)
+            .agg((F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_size))
                   + F.max(F.col("user_id").isNull().cast("int"))).cast("bigint").alias("viewers")))
 
 

@@ -17,6 +17,7 @@ from hirelake.functions.text import with_scheme, without_corp_mark
 from hirelake.operators.listing import DEFAULT_AS_OF
 from hirelake.sources.feeds import (FEED_A_SCHEMA, FEED_B_SCHEMA, detail_pages, has_title,
                                     listing_blocks, parse_json_feed)
+from hirelake.session import run_dir
 from hirelake.sources.tables import Tables
 
 ALWAYS_OPEN_B = "상시 채용"
@@ -202,7 +203,7 @@ def deadline_c(text: Column, as_of: str, roll_year: bool = False) -> Column:
 
 def feed_c_normalize_frames(pages: DataFrame, as_of: str = DEFAULT_AS_OF, roll_year: bool = False) -> DataFrame:
     blocks = feed_c_listing_extract_frames(pages).filter(F.col("rec_idx").isNotNull())
-    latest = latest_per_key(blocks.drop("href"), "rec_idx", ["fetched_at", "page_id", "block_no"])
+    latest = latest_per_key(blocks, "rec_idx", ["fetched_at", "page_id", "block_no"])
     detail = feed_c_detail_extract_frames(pages).select(
         F.col("page_id").alias("rec_idx"), "salary_text", "body_html", "posted_date")
     rows = latest.join(detail, "rec_idx", "left")
@@ -215,7 +216,7 @@ def feed_c_normalize_frames(pages: DataFrame, as_of: str = DEFAULT_AS_OF, roll_y
         F.when(F.col("place").contains(WHOLE_REGION), F.lit(WHOLE_REGION)).alias("address_lower"),
         "posted_date",
         F.col("body_html").alias("content"),
-        "fetched_at")
+        "fetched_at", "href")
 
 
 FEED_C_COLUMNS = ["rec_idx", "title", "company_name", "salary", "deadline_dtm", "original_address",
@@ -270,21 +271,26 @@ def region_normalize(spark: SparkSession, root: str) -> DataFrame:
     return region_normalize_frames(Tables(spark, root).geo_places)
 
 
+#: Where a source's posts are read on the web; source C links its own pages.
+POST_LINKS = {"A": "https://jobs-a.example/wd/", "B": "https://jobs-b.example/job_positions/", "C": "https://jobs-c.example"}
+
+
 def feed_posts(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Normalised posts of all three sources in one shape, with their source time."""
-    a = feed_a_normalize_frames(t.feed_a_raw).select(
-        F.lit("A").alias("source"), "source_id", "title", "company_name", "content",
-        F.lit(None).cast("bigint").alias("salary"), "deadline_dtm", "original_img_url",
-        "original_address", F.col("landed_at").alias("source_time"))
-    b = feed_b_normalize_frames(t.feed_b_raw).select(
-        F.lit("B").alias("source"), "source_id", "title", "company_name", "content", "salary",
-        "deadline_dtm", F.lit(None).cast("string").alias("original_img_url"), "original_address",
-        F.col("landed_at").alias("source_time"))
-    c = feed_c_normalize_frames(t.feed_c_raw, as_of).select(
-        F.lit("C").alias("source"), F.col("rec_idx").alias("source_id"), "title", "company_name",
-        "content", "salary", "deadline_dtm", F.lit(None).cast("string").alias("original_img_url"),
-        "original_address", F.col("fetched_at").alias("source_time"))
-    return a.unionByName(b).unionByName(c)
+    """Normalised posts of all three sources in one shape, with link and source time."""
+    def shape(posts: DataFrame, source: str, source_id: str, page: Column, time: str, **other: Column) -> DataFrame:
+        column = lambda name, kind: other.get(name, F.lit(None)).cast(kind).alias(name)
+        return posts.select(
+            F.lit(source).alias("source"), F.col(source_id).alias("source_id"), "title", "company_name", "content",
+            column("salary", "bigint"), "deadline_dtm", column("original_img_url", "string"), "original_address",
+            F.col(time).alias("source_time"), F.concat(F.lit(POST_LINKS[source]), page.cast("string")).alias("original_url"),
+            column("posted_dtm", "timestamp_ntz"))
+
+    return (shape(feed_a_normalize_frames(t.feed_a_raw), "A", "source_id", F.col("source_id"), "landed_at",
+                  original_img_url=F.col("original_img_url"))
+            .unionByName(shape(feed_b_normalize_frames(t.feed_b_raw), "B", "source_id", F.col("source_id"), "landed_at",
+                               salary=F.col("salary")))
+            .unionByName(shape(feed_c_normalize_frames(t.feed_c_raw, as_of), "C", "rec_idx", F.col("href"), "fetched_at",
+                               salary=F.col("salary"), posted_dtm=F.col("posted_date"))))
 
 
 def geocode_join_frames(posts: DataFrame, geo_places: DataFrame) -> DataFrame:
@@ -340,7 +346,9 @@ def feed_quarantine_frames(a_raw: DataFrame, b_raw: DataFrame, c_pages: DataFram
             .unionByName(c))
 
 
-def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw feed row the loaders reject, with the first applicable reason."""
+def feed_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every raw feed row the loaders reject, with the first applicable reason, to a quarantine table."""
     t = Tables(spark, root)
-    return feed_quarantine_frames(t.feed_a_raw, t.feed_b_raw, t.feed_c_raw)
+    path = out_dir or run_dir(spark, "feed_quarantine")
+    feed_quarantine_frames(t.feed_a_raw, t.feed_b_raw, t.feed_c_raw).write.parquet(path)
+    return spark.read.parquet(path)

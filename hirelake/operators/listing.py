@@ -69,6 +69,10 @@ class ListingQuery:
     #: ``exact`` membership of stacks / codes, or ``substring``: the requested
     #: text occurs in the comma-joined list (so "Java" also finds JavaScript).
     match: str = "exact"
+    #: Values that columns of the post table must have.
+    equals: dict[str, object] = field(default_factory=dict)
+    #: ``asc`` or ``desc`` instead of the sort's own direction.
+    direction: str | None = None
     limit: int = PAGE_SIZE
     page: int = 1
     as_of: str = DEFAULT_AS_OF
@@ -86,14 +90,10 @@ class ListingQuery:
         return fresh(self.as_of)
 
     def order(self) -> list[Column]:
-        if self.sort == "popular":
-            keys = [F.col("likes_count").desc(), F.col("views").desc_nulls_last()]
-        elif self.sort == "ending":
-            keys = [F.col("deadline_dtm").asc()]
-        elif self.sort == "ending_desc":
-            keys = [F.col("deadline_dtm").desc_nulls_last()]
-        else:
-            keys = [F.col("updated_dtm").desc()]
+        columns = {"popular": ["likes_count", "views"], "ending": ["deadline_dtm"],
+                   "ending_desc": ["deadline_dtm"]}.get(self.sort, ["updated_dtm"])
+        ascending = self.sort == "ending" if self.direction is None else self.direction == "asc"
+        keys = [F.col(c).asc() if ascending else F.col(c).desc_nulls_last() for c in columns]
         return keys + [F.col("jobpost_id").asc()]
 
 
@@ -134,6 +134,8 @@ def listing_frames(posts: DataFrame, firms: DataFrame, member_likes: DataFrame,
         pred = pred & (F.col("address_upper") == F.lit(q.address_upper))
     if q.address_lower is not None:
         pred = pred & (F.col("address_lower") == F.lit(q.address_lower))
+    for name, value in q.equals.items():
+        pred = pred & (F.col(name) == F.lit(value))
     for code in q.codes:
         if q.match == "substring":
             pred = pred & F.array_join("keyword_codes", ",").contains(str(code))
@@ -158,12 +160,10 @@ def listing_frames(posts: DataFrame, firms: DataFrame, member_likes: DataFrame,
         else:
             rows = rows.filter(F.array_contains("stacks", F.lit(name)))
 
-    likes = likes_per_post(member_likes)
-    if q.sort == "popular" and not words:
-        rows = (rows.join(likes, "jobpost_id", "left")
-                .withColumn("likes_count", F.coalesce("likes_count", F.lit(0)).cast("bigint")))
-
     total = rows.count()
+    if q.sort == "popular":
+        rows = (rows.join(likes_per_post(member_likes), "jobpost_id", "left")
+                .withColumn("likes_count", F.coalesce("likes_count", F.lit(0)).cast("bigint")))
     page = rows.orderBy(*q.order()).offset(q.offset).limit(q.limit)
 
     if "likes_count" not in page.columns:
@@ -189,6 +189,20 @@ def listing(spark: SparkSession, root: str, q: ListingQuery) -> DataFrame:
     return listing_frames(t.postings, t.firms, t.member_likes, TagDictionary.load(t.tag_terms), q)
 
 
+def stale_open_posts(spark: SparkSession, root: str, days: int = 7, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Open posts that no load has updated for more than ``days`` days, for re-checking at their source site.
+
+    Always-open posts count as open; ``site_total`` is the number of listed posts of the site."""
+    now = as_of_ts(as_of)
+    posts = live(Tables(spark, root).postings).filter(
+        (F.col("deadline_dtm").isNull() | (F.col("deadline_dtm") >= now))
+        & (F.col("updated_dtm") < now - F.make_dt_interval(F.lit(days))))
+    totals = posts.groupBy(F.col("original_site_name").alias("site")).agg(F.count("*").alias("site_total"))
+    return posts.join(totals, F.col("original_site_name").eqNullSafe(F.col("site"))).select(
+        "jobpost_id", "original_site_name", "original_url", "updated_dtm", "deadline_dtm",
+        F.timestamp_diff("DAY", F.col("updated_dtm"), now).cast("int").alias("days_since_update"), "site_total")
+
+
 # ---------------------------------------------------------------- named listings
 
 def list_recent(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

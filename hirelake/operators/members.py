@@ -77,15 +77,23 @@ def apply_address_changes(members: DataFrame, changes: DataFrame,
     return result.unionByName(unknown), rejects
 
 
+def _write_members(spark: SparkSession, members: DataFrame, changed: DataFrame, path: str) -> DataFrame:
+    """Write ``members`` with the columns of ``changed`` (one row per member) replaced; return those columns."""
+    replaced = [c for c in changed.columns if c != "user_id"]
+    table = members.drop(*replaced).join(changed, "user_id").select(*members.columns)
+    return write_table(spark, table, path).select("user_id", *replaced)
+
+
 def userstack_apply_frames(spark: SparkSession, members: DataFrame, changes: DataFrame,
                            tag_terms: DataFrame, out_dir: str) -> DataFrame:
-    """Apply stack changes and write the updated member stack lists."""
-    return write_table(spark, apply_stack_changes(members, changes, tag_terms), out_dir)
+    """Apply stack changes, write the whole updated member table, and return the stack lists."""
+    return _write_members(spark, members, apply_stack_changes(members, changes, tag_terms), out_dir)
 
 
 def user_address_update_frames(spark: SparkSession, members: DataFrame, changes: DataFrame,
                                geo_places: DataFrame, out_dir: str) -> DataFrame:
-    """Apply address changes; write the updated members and the rejected changes."""
+    """Apply address changes; write the whole updated member table and the rejected changes."""
     result, rejects = apply_address_changes(members, changes, geo_places)
     rejects.write.parquet(f"{out_dir}/rejects")
-    return write_table(spark, result, f"{out_dir}/members")
+    known = _write_members(spark, members, result.filter(~F.col("rejected")).drop("rejected"), f"{out_dir}/members")
+    return known.withColumn("rejected", F.lit(False)).unionByName(result.filter("rejected"))

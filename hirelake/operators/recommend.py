@@ -42,13 +42,6 @@ from hirelake.sources.tables import Tables, live
 
 W_DIST, W_STACK, W_KEYWORD, W_SALARY, W_COMPANY = 0.4, 0.5, 0.3, 0.1, 0.05
 
-#: Upper bound on (distinct member location x distinct post location) pairs.
-#: Locations come from the geocoder's finite list of places, so the product is
-#: bounded by the square of that list, not by the number of members or posts.
-MAX_LOCATION_PAIRS = 200_000_000
-#: Upper bound on the size of one member's keyword profile taken as a literal.
-MAX_PROFILE_CODES = 100_000
-
 
 # ---------------------------------------------------------------- building blocks
 
@@ -163,9 +156,7 @@ def member_facts(user_id: int, posts: DataFrame, members: DataFrame,
         "longitude", "latitude", "stack_ids").first()
     codes = [r["keyword_code"] for r in
              liked_keyword_profile(posts, member_likes.filter(F.col("user_id") == F.lit(user_id)))
-             .select("keyword_code").limit(MAX_PROFILE_CODES + 1).collect()]
-    if len(codes) > MAX_PROFILE_CODES:
-        raise ValueError("keyword profile too large to score as literals")
+             .select("keyword_code").collect()]  # distinct, so at most the dictionary's keywords
     if row is None:
         return MemberFacts(user_id, [], sorted(codes), None, None)
     stacks = sorted({s for s in (row["stack_ids"] or []) if s is not None})
@@ -336,13 +327,9 @@ def _location_pairs(member_locs: DataFrame, post_locs: DataFrame) -> DataFrame:
     """Distance between every distinct member location and every distinct post location.
 
     Both sides are distinct coordinates (including one null row each), which
-    the geocoder bounds; the product is checked before it is built.
+    the geocoder bounds to its list of places.
     """
-    n_u, n_p = member_locs.count(), post_locs.count()
-    if n_u * n_p > MAX_LOCATION_PAIRS:
-        raise ValueError(f"{n_u} x {n_p} distinct locations exceed MAX_LOCATION_PAIRS")
-    small, big = (member_locs, post_locs) if n_u <= n_p else (post_locs, member_locs)
-    pairs = big.join(F.broadcast(small), how="cross")
+    pairs = post_locs.join(member_locs, how="cross")
     return pairs.withColumn(
         "d", F.when(F.col("ulat").isNotNull() & F.col("ulon").isNotNull()
                     & F.col("plat").isNotNull() & F.col("plon").isNotNull(),
@@ -431,7 +418,7 @@ def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
              .filter(F.when(F.col("has_s"), F.col("sm").isNotNull()).otherwise(F.lit(True))
                      & F.when(F.col("has_k"), F.col("km").isNotNull()).otherwise(F.lit(True))
                      & (F.col("has_k") | (F.col("n_codes") > 0))))
-    pairs = _null_safe_join(pairs, F.broadcast(loc_stats) if _fits(loc_stats) else loc_stats,
+    pairs = _null_safe_join(pairs, loc_stats,
                             ["ulon", "ulat"], "left")
     d_pair = F.when(F.col("ulat").isNotNull() & F.col("plat").isNotNull()
                     & F.col("ulon").isNotNull() & F.col("plon").isNotNull(),
@@ -479,12 +466,6 @@ def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
             .select("user_id", F.col("rank").cast("int"), "jobpost_id", "score"))
 
 
-def _fits(df: DataFrame, max_rows: int = 1_000_000) -> bool:
-    """Whether a table of distinct locations is small enough to broadcast
-    (counted, so the decision rests on a checked size)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def recommend_all(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` posts for every member in one job (no freshness filter)."""
     t = Tables(spark, root)

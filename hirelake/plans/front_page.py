@@ -62,7 +62,7 @@ def front_page_snapshot(spark: SparkSession, root: str, snapshot_dir: str | None
     now = datetime.fromisoformat(as_of)
     if current is not None:
         generated = current.agg(F.max("generated_at")).first()[0]
-        if generated is not None and timedelta(0) <= now - generated < TTL:
+        if generated is not None and timedelta(0) <= now - generated <= TTL:
             return current
     versions = store.committed_versions(spark, snapshot_dir)
     t = Tables(spark, root)

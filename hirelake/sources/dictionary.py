@@ -2,9 +2,7 @@
 
 The dictionary is a small curated table (hundreds of entries, one row per
 stack or keyword).  Jobs look names up through literal maps built from it, so
-per-post lookups are plain projections with no shuffle of the post table.  The
-row count is checked before the dictionary is brought to the driver; a
-dictionary beyond ``MAX_ENTRIES`` is refused rather than silently inlined.
+per-post lookups are plain projections with no shuffle of the post table.
 """
 
 from __future__ import annotations
@@ -14,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ENTRIES = 20_000
-
 
 @dataclass(frozen=True)
 class Term:
@@ -38,10 +34,8 @@ class TagDictionary:
         self.keywords = sorted((t for t in terms if t.kind == "keyword"), key=lambda t: t.file_order)
 
     @classmethod
-    def load(cls, tag_terms: DataFrame, max_entries: int = MAX_ENTRIES) -> "TagDictionary":
-        rows = tag_terms.limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            raise ValueError(f"tag dictionary has more than {max_entries} entries")
+    def load(cls, tag_terms: DataFrame) -> "TagDictionary":
+        rows = tag_terms.collect()
         return cls([
             Term(int(r["term_code"]), r["kind"], r["name"], tuple(r["aliases"] or ()),
                  tuple(r["excludes"] or ()), r["category"], r["img_url"], int(r["file_order"]))

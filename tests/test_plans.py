@@ -34,11 +34,11 @@ def test_front_page_matches_sql(spark, sf001, duck):
 def test_front_page_refreshes_only_after_a_day(spark, sf001):
     out = _scratch("front")
     front_page.front_page_snapshot(spark, sf001, out, as_of="2024-07-01 00:00:00")
-    front_page.front_page_snapshot(spark, sf001, out, as_of="2024-07-01 23:59:00")
+    front_page.front_page_snapshot(spark, sf001, out, as_of="2024-07-02 00:00:00")
     assert store.committed_versions(spark, out) == [0]
-    later = front_page.front_page_snapshot(spark, sf001, out, as_of="2024-07-02 00:00:00")
+    later = front_page.front_page_snapshot(spark, sf001, out, as_of="2024-07-02 00:00:01")
     assert store.committed_versions(spark, out) == [0, 1]
-    assert {r[0] for r in later.select("generated_at").distinct().collect()} == {dt.datetime(2024, 7, 2)}
+    assert {r[0] for r in later.select("generated_at").distinct().collect()} == {dt.datetime(2024, 7, 2, 0, 0, 1)}
 
 
 def test_nightly_load_resumes_after_a_stop(spark, sf001):
