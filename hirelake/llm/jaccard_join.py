@@ -96,10 +96,10 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One parity bit per hash value, at least half as many bits as shingles.
+    """One parity bit per hash value, at least as many bits as shingles.
 
     Lengths are powers of two, and a sketch folds to a shorter one by XOR of its halves."""
-    words = 1 << max(0, math.ceil(math.log2(max(1, len(shingles)) / 128)))
+    words = 1 << max(0, math.ceil(math.log2(max(1, len(shingles)) / 64)))
     bit = _mix(shingles, 1) % _U(64 * words)
     odd = np.bincount(bit.astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
