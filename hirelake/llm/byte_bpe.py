@@ -28,7 +28,7 @@ from hirelake.llm.common import read
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Characters of text handled together.
-BATCH_CHARS = 1 << 25
+BATCH_CHARS = 1 << 23
 NONE = np.iinfo(np.int32).max
 
 
@@ -67,7 +67,7 @@ class Vocabulary:
         ends = np.cumsum(sizes)
         n = int(ends[-1]) if len(pieces) else 0
         token = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         after[ends[sizes > 0] - 1] = -1
         before[(ends - sizes)[sizes > 0]] = -1
 
