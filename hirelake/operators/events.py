@@ -296,13 +296,21 @@ def views_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def view_sessions_frames(view_log: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Views are first counted in slots as long as ``gap``, which no session can
+    break inside; only the slots of a viewer are then put in order and joined.
+    So a hot post's anonymous views are shuffled as counts, not one by one."""
     ev = view_log.select("jobpost_id", "event_id", viewer(F.col("user_id")).alias("viewer"), "ts")
-    return (ev.groupBy("jobpost_id", "viewer", F.session_window("ts", gap).alias("s"))
-            .agg(F.count_distinct("event_id").alias("n_events"))
-            .select("jobpost_id", "viewer",
-                    F.col("s.start").cast("timestamp_ntz").alias("session_start"),
-                    F.col("s.end").cast("timestamp_ntz").alias("session_end"),
-                    "n_events"))
+    slots = ev.groupBy("jobpost_id", "viewer", F.window("ts", gap).alias("slot")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count_distinct("event_id").alias("n"))
+    in_order = Window.partitionBy("jobpost_id", "viewer").orderBy("first_ts")
+    pause = F.expr(f"INTERVAL {gap}")
+    follows = F.col("first_ts") <= F.lag("last_ts").over(in_order) + pause
+    return (slots.withColumn("starts", F.when(follows, 0).otherwise(1))
+            .withColumn("session", F.sum("starts").over(in_order))
+            .groupBy("jobpost_id", "viewer", "session")
+            .agg(F.min("first_ts").alias("session_start"), (F.max("last_ts") + pause).alias("session_end"),
+                 F.sum("n").alias("n_events"))
+            .drop("session"))
 
 
 def view_sessions(spark: SparkSession, root: str, gap: str = SESSION_GAP) -> DataFrame:

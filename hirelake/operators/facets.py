@@ -20,16 +20,16 @@ def fresh_live_posts(posts: DataFrame, as_of: str) -> DataFrame:
 
 
 def facet_address_upper(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Distinct upper regions of fresh live posts."""
+    """Distinct upper regions of fresh live posts, in order."""
     posts = fresh_live_posts(Tables(spark, root).postings, as_of)
-    return posts.filter(F.col("address_upper").isNotNull()).select("address_upper").distinct()
+    return posts.filter(F.col("address_upper").isNotNull()).select("address_upper").distinct().orderBy("address_upper")
 
 
 def facet_address_lower(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Distinct (upper, lower) region pairs of fresh live posts."""
+    """Distinct (upper, lower) region pairs of fresh live posts, in order."""
     posts = fresh_live_posts(Tables(spark, root).postings, as_of)
     return (posts.filter(F.col("address_upper").isNotNull() & F.col("address_lower").isNotNull())
-            .select("address_upper", "address_lower").distinct())
+            .select("address_upper", "address_lower").distinct().orderBy("address_upper", "address_lower"))
 
 
 def _tag_post_counts(posts: DataFrame, array_col: str) -> DataFrame:
@@ -43,11 +43,11 @@ def facet_stacks_frames(posts: DataFrame, tag_terms: DataFrame, as_of: str) -> D
     return (tag_terms.filter(F.col("kind") == "stack")
             .join(counts, "term_code")
             .select(F.col("term_code").alias("stack_id"), F.col("name").alias("stack"),
-                    "category", "n_posts"))
+                    "category", "n_posts").orderBy("category", "stack"))
 
 
 def facet_stacks(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Dictionary stacks carried by fresh live posts, with their post counts."""
+    """Dictionary stacks carried by fresh live posts, with their post counts, by category and name."""
     t = Tables(spark, root)
     return facet_stacks_frames(t.postings, t.tag_terms, as_of)
 
@@ -56,11 +56,12 @@ def facet_keywords_frames(posts: DataFrame, tag_terms: DataFrame, as_of: str) ->
     counts = _tag_post_counts(fresh_live_posts(posts, as_of), "keyword_codes")
     return (tag_terms.filter(F.col("kind") == "keyword")
             .join(counts, "term_code")
-            .select(F.col("term_code").alias("keyword_code"), F.col("name").alias("keyword"), "n_posts"))
+            .select(F.col("term_code").alias("keyword_code"), F.col("name").alias("keyword"), "n_posts")
+            .orderBy("keyword"))
 
 
 def facet_keywords(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Dictionary keywords carried by fresh live posts, with their post counts."""
+    """Dictionary keywords carried by fresh live posts, with their post counts, by name."""
     t = Tables(spark, root)
     return facet_keywords_frames(t.postings, t.tag_terms, as_of)
 

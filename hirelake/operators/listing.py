@@ -120,6 +120,31 @@ def search_predicate(words: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [one(w) for w in words], F.lit(True))
 
 
+def post_predicate(q: ListingQuery) -> Column:
+    """The query's filters on columns of the post table: regions, equal values, keyword codes."""
+    tests = [F.col(name) == F.lit(value) for name, value in
+             {"address_upper": q.address_upper, "address_lower": q.address_lower}.items() if value is not None]
+    tests += [F.col(name) == F.lit(value) for name, value in q.equals.items()]
+    for code in q.codes:
+        if q.match == "substring":
+            tests.append(F.array_join("keyword_codes", ",").contains(str(code)))
+        else:
+            tests.append(F.coalesce(F.array_contains("keyword_codes", F.lit(code)), F.lit(False)))
+    return reduce(lambda a, b: a & b, tests, F.lit(True))
+
+
+def name_predicate(q: ListingQuery) -> Column:
+    """The query's search and stack filters, which need the company's name and the tags' names
+    (``stacks``, ``keyword_names``) beside the post."""
+    found = search_predicate(search_words(q.search or ""))
+    for name in q.stacks:
+        if q.match == "substring":
+            found = found & F.lower(F.array_join("stacks", ",")).contains(name.lower())
+        else:
+            found = found & F.array_contains("stacks", F.lit(name))
+    return found
+
+
 def likes_per_post(member_likes: DataFrame) -> DataFrame:
     """jobpost_id → number of like rows (partial aggregation before the shuffle)."""
     return member_likes.groupBy("jobpost_id").agg(F.count(F.lit(1)).alias("likes_count"))
@@ -129,19 +154,7 @@ def listing_frames(posts: DataFrame, firms: DataFrame, member_likes: DataFrame,
                    dictionary: TagDictionary, q: ListingQuery) -> DataFrame:
     cols = ["jobpost_id", "company_id", "title", "salary", "deadline_dtm", "updated_dtm",
             "views", "stack_ids"]
-    pred = q.base_filter()
-    if q.address_upper is not None:
-        pred = pred & (F.col("address_upper") == F.lit(q.address_upper))
-    if q.address_lower is not None:
-        pred = pred & (F.col("address_lower") == F.lit(q.address_lower))
-    for name, value in q.equals.items():
-        pred = pred & (F.col(name) == F.lit(value))
-    for code in q.codes:
-        if q.match == "substring":
-            pred = pred & F.array_join("keyword_codes", ",").contains(str(code))
-        else:
-            pred = pred & F.coalesce(F.array_contains("keyword_codes", F.lit(code)), F.lit(False))
-    rows = live(posts).filter(pred)
+    rows = live(posts).filter(q.base_filter() & post_predicate(q))
 
     words = search_words(q.search) if q.search is not None else []
     needs_company = bool(words)
@@ -153,12 +166,7 @@ def listing_frames(posts: DataFrame, firms: DataFrame, member_likes: DataFrame,
     rows = rows.withColumn("stacks", dictionary.names(F.col("stack_ids"), "stack"))
     if words:
         rows = rows.withColumn("keyword_names", dictionary.names(F.col("keyword_codes"), "keyword"))
-        rows = rows.filter(search_predicate(words))
-    for name in q.stacks:
-        if q.match == "substring":
-            rows = rows.filter(F.lower(F.array_join("stacks", ",")).contains(name.lower()))
-        else:
-            rows = rows.filter(F.array_contains("stacks", F.lit(name)))
+    rows = rows.filter(name_predicate(q))
 
     total = rows.count()
     if q.sort == "popular":

@@ -36,7 +36,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.geo import great_circle_km
-from hirelake.operators.listing import DEFAULT_AS_OF, fresh, is_open
+from hirelake.operators.listing import (DEFAULT_AS_OF, ListingQuery, fresh, is_open, name_predicate,
+                                         post_predicate)
 from hirelake.sources.dictionary import TagDictionary
 from hirelake.sources.tables import Tables, live
 
@@ -234,18 +235,24 @@ def score_breakdown(spark: SparkSession, root: str, user_id: int | None = None)
 
 
 def recommend_user(spark: SparkSession, root: str, user_id: int | None = None,
-                   as_of: str = DEFAULT_AS_OF, limit: int = 16, offset: int = 0) -> DataFrame:
-    """Top fresh, open posts for one member by score, with the total count."""
+                   as_of: str = DEFAULT_AS_OF, limit: int = 16, offset: int = 0,
+                   only: ListingQuery | None = None) -> DataFrame:
+    """Top fresh, open posts for one member by score, with the total count.
+
+    ``only`` narrows the posts as in a listing, by its search text, stacks,
+    keyword codes, regions and equal values (its sort and page are not used).
+    Scores are those of the whole list."""
     t = Tables(spark, root)
     if user_id is None:
         user_id = default_user(t.members, t.member_likes)
     facts = member_facts(user_id, t.postings, t.members, t.member_likes)
     d = TagDictionary.load(t.tag_terms)
-    cand = (live(t.postings)
-            .select("jobpost_id", "company_id", "title", "stack_ids", "keyword_codes",
-                    "longitude", "latitude", "salary", "updated_dtm", "deadline_dtm")
-            .join(t.firms.select("company_id", "company_name", "avg_salary"), "company_id"))
+    cand = live(t.postings).join(t.firms.select("company_id", "company_name", "avg_salary"), "company_id")
     shown = fresh(as_of) & is_open(as_of)
+    if only is not None:
+        cand = (cand.withColumn("stacks", d.names(F.col("stack_ids"), "stack"))
+                .withColumn("keyword_names", d.names(F.col("keyword_codes"), "keyword")))
+        shown = shown & post_predicate(only) & name_predicate(only)
     scored, total = score_member_counted(cand, facts, count_when=shown)
     scored = scored.filter(shown)
     page = (scored.orderBy(F.col("score").desc(), F.col("jobpost_id").asc())

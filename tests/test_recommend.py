@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators import recommend
+from hirelake.operators.listing import ListingQuery
 from tests.compare import assert_same
 
 CASES = [
@@ -90,3 +91,29 @@ def test_page_filters_do_not_change_scores(spark, sf001):
     page = {r["jobpost_id"]: r["score"] for r in recommend.recommend_user(spark, sf001).collect()}
     unfiltered = {r["jobpost_id"]: r["score"] for r in recommend.score_breakdown(spark, sf001).collect()}
     assert page and all(abs(unfiltered[p] - s) < 1e-12 for p, s in page.items())
+
+
+@pytest.mark.parametrize("only,keeps", [
+    ({"stacks": ["Java"]}, lambda r: "Java" in r["stacks"]),
+    ({"codes": [7001]}, lambda r: 7001 in r["keyword_codes"]),
+    ({"address_upper": "서울"}, lambda r: r["address_upper"] == "서울"),
+    ({"equals": {"original_site_name": "site_a"}}, lambda r: r["original_site_name"] == "site_a"),
+    ({"search": "java"}, lambda r: "java" in r["text"].lower()),
+    ({"search": "java", "address_upper": "서울", "stacks": ["Java"]},
+     lambda r: "java" in r["text"].lower() and r["address_upper"] == "서울" and "Java" in r["stacks"]),
+], ids=["stacks", "codes", "region", "site", "search", "all"])
+def test_recommendations_narrowed_as_a_listing(spark, sf001, only, keeps):
+    everything = recommend.recommend_user(spark, sf001, limit=1 << 20)
+    posts = spark.read.parquet(f"{sf001}/postings.parquet").select(
+        "jobpost_id", "address_upper", "address_lower", "original_site_name", "content", "keyword_codes")
+    names = (spark.read.parquet(f"{sf001}/tag_terms.parquet").filter("kind = 'keyword'")
+             .select(F.col("term_code").alias("code"), "name"))
+    keywords = (posts.select("jobpost_id", F.explode("keyword_codes").alias("code")).join(names, "code")
+                .groupBy("jobpost_id").agg(F.concat_ws(" ", F.collect_list("name")).alias("keywords")))
+    rows = (everything.join(posts.drop("keyword_codes"), "jobpost_id").join(keywords, "jobpost_id", "left")
+            .withColumn("text", F.concat_ws("\n", "company_name", "title", "content", "address_upper", "address_lower",
+                                            "keywords", F.array_join("stacks", " "))))
+    want = {r["jobpost_id"]: r["score"] for r in rows.collect() if keeps(r)}
+    got = recommend.recommend_user(spark, sf001, limit=1 << 20, only=ListingQuery(**only)).collect()
+    assert want and {r["jobpost_id"]: r["score"] for r in got} == want
+    assert {r["total_count"] for r in got} == {len(want)}

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pandas as pd
 
-from hirelake.operators.events import fold_views, view_dedupe_exact_frames
+from hirelake.operators.events import fold_views, view_dedupe_exact_frames, view_sessions_frames
 from hirelake.streaming.events import view_dedupe_stream
 
 BASE = dt.datetime(2024, 1, 1)
@@ -92,3 +92,13 @@ def test_random_bursts_match_the_sequential_rule(spark):
         want[post], _, _ = fold_views(list(ts), list(ids), list(viewers))
     got = {r[0]: r[1] for r in view_dedupe_exact_frames(df).collect()}
     assert got == want
+
+
+def test_sessions_join_across_slots_and_split_after_the_gap(spark):
+    # Minutes: 29 and 31 lie in different half-hours, 61 follows by exactly the gap, 92 comes later than it.
+    df = _events(spark, [(60 * m, None) for m in (0, 29, 31, 61, 92, 92.5)]).unionAll(
+        _events(spark, [(0, None)]))  # the first event is stored twice
+    got = [(r["session_start"], r["session_end"], r["n_events"])
+           for r in view_sessions_frames(df).orderBy("session_start").collect()]
+    at = lambda minutes: BASE + dt.timedelta(minutes=minutes)
+    assert got == [(at(0), at(91), 4), (at(92), at(122.5), 2)]
