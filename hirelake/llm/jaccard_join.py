@@ -390,17 +390,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """The rows with the smallest id of their group, with all their columns.
-
-    Rows go by their id, so rows that repeat an id (or lack one) stay or go
-    together.  Rows that a fixed-size filter of the dropped
-    ones doesn't know pass without a shuffle."""
-    groups = near_duplicates(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), words, percent, "id")
-    dropped = written(groups.filter(~F.col("id").eqNullSafe(F.col("component_id")))
-                      .select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("dropped")).distinct()
-                      .withColumn("digest", F.md5("dropped")), "near-copies")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                       F.md5(F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit(""))).alias("digest"))
+    """One row of each group, with all its columns: the one with the smallest id.
+
+    Rows go by a number of their own, so rows that repeat an id or lack one are
+    told apart; those without an id stay only where no other row of the group has
+    one.  Rows that a fixed-size filter of the dropped ones doesn't know pass
+    without a shuffle."""
+    numbered = written(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                                   F.monotonically_increasing_id().alias("row")), "numbered-rows")
+    id_ = F.col("doc").getField(id_col)
+    named = F.struct(id_.isNull().alias("unknown"), id_.alias("id"), F.col("row"))
+    groups = near_duplicates(numbered.select(named.alias("id"), F.col("doc").getField(text_col).alias("text")), words, percent, "id")
+    dropped = written(groups.filter(F.col("id.row") != F.col("component_id.row"))
+                      .select(F.md5(F.col("id.row").cast("string")).alias("digest")), "near-copies")
+    rows = numbered.select("doc", F.md5(F.col("row").cast("string")).alias("digest"))
     flagged = with_hit_flag(rows, "digest", hit_cells(dropped, "digest", 1), "maybe_dropped")
     kept = flagged.filter("maybe_dropped").join(dropped.select("digest"), "digest", "left_anti")
     return flagged.filter(~F.col("maybe_dropped")).select("doc").unionByName(kept.select("doc")).select("doc.*")

@@ -76,6 +76,15 @@ def test_near_copies_leave_one_row_each(spark):
     assert {r.doc_id for r in left.collect()} == {c for _, _, c, _ in brute_groups(docs.collect(), 5, 80)}
 
 
+def test_near_copies_go_by_row_where_ids_are_missing_or_repeated(spark):
+    copy = lambda seed, end: prose(seed, 200) + f" end {end}"
+    rows = [(1, copy(50, 1)), (None, copy(50, 2)), (None, prose(51, 200)), (2, copy(52, 1)), (3, copy(52, 2)),
+            (3, prose(53, 200)), (None, copy(54, 1)), (None, copy(54, 2))]
+    left = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} - {rows[6], rows[7]} == {rows[0], rows[2], rows[3], rows[5]}
+    assert len(left) == 5
+
+
 def test_any_two_similar_sets_share_a_key():
     limit = jaccard_join.Threshold(80)
     for size in (1, 5, 9, 40, 400, 3000):
