@@ -1,42 +1,48 @@
 """Scoring texts with a log-bilinear neural language model.
 
-The model predicts a word from the two before it.  Each of the most frequent words
-has a vector as context and one as target; two diagonal matrices weigh the context
-vectors by position, and a word's score is the product of their sum with its target
-vector plus a bias.  All other words share one class, in which a word's probability
-follows its count.
-
-Training is noise-contrastive: the model learns to tell the word that follows from
-words drawn by frequency, so no training step sums over the vocabulary.  Every task
-trains on its own documents from the same start, and the results are averaged by
-their number of tokens.  Scoring normalises exactly: the distinct contexts of a
-batch times all target vectors is one matrix product.
-
-Word counts are exact for all words.  The ``FREQUENT`` most frequent are sent to the
-tasks; counts of the others are joined to the documents that have them.
+The model predicts a word from the two before it.  Every word seen ``LEAST_COUNT``
+times has a vector as context and one as target, so the vocabulary grows with the
+texts; two diagonal matrices weigh the context vectors by position, and a word's
+score is the product of their sum with its target vector plus a bias.  Rarer words
+share one entry of the vocabulary, in which a word's probability follows its count.
+
+Words of similar frequency form a class.  A word's probability is that of its class
+times its own within the class, both by such scores, so normalising exactly takes
+the scores of all classes and of one class's words, not of the whole vocabulary.
+
+Training is noise-contrastive: the model learns to tell the class that follows from
+classes drawn by frequency, and the word from others of its class, so no training
+step sums over either.  Every task trains on its own documents from the same start.
+The results are averaged, a word's vectors by how often each task has the word.
+
+Tasks hold about 150 bytes for each word of the vocabulary.  Counts of rarer words
+are joined to the documents that have them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from hirelake.llm.common import read, text_of, written
 from hirelake.llm.jaccard_join import word_codes
 
-#: Words with vectors of their own, counting the end of a text and the class of all others.
-CLASSES = 1024
-#: Most word counts sent to the tasks, 16 bytes each.
-FREQUENT = 1 << 19
+#: Occurrences from which a word has vectors of its own.
+LEAST_COUNT = 5
 DIMENSIONS = 16
-NOISE = 32
+#: Classes drawn for each step, and words of its class drawn for each token.
+NOISE, NOISE_WORDS = 32, 2
 STEP = 4096
 RATE = 0.03
 #: Characters of text handled together.
 SLICE_CHARS = 1 << 23
+#: Rows of a table that travel together when results are averaged.
+RUN = 256
+#: Scores of a class's words held together.
+CELLS = 1 << 17
 #: The token after a text's last word.  Words are not empty, so no word has this code.
 END = np.uint64(1)
 
@@ -74,131 +80,199 @@ def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes (sorted) and counts of the frequent tokens: all above the lowest count that keeps within ``most``."""
-    by_count = counts.groupBy("n").agg(F.count("*").alias("tokens"))
-    reached = F.sum("tokens").over(Window.orderBy(F.desc("n")))
-    least = by_count.withColumn("reached", reached).filter(F.col("reached") <= most).agg(F.min("n")).first()[0]
-    table = counts.filter(F.col("n") >= least).toArrow() if least else counts.limit(0).toArrow()
-    codes, n = table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(codes)
-    return codes[order], n[order]
-
-
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _log_sum(scores: np.ndarray) -> np.ndarray:
+    """log(sum(exp(row))) of each row; overwrites ``scores``."""
+    most = scores.max(1)
+    scores -= most[:, None]
+    return most + np.log(np.exp(scores, out=scores).sum(1))
+
+
 class LogBilinear:
-    """The model's parameters, and the counts its classes come from."""
+    """The model's parameters, and the counts its vocabulary comes from.
+
+    Entries are numbered by falling frequency, so a class is a run of entries.  A
+    word opens a new class when the square roots of the shares before it pass a
+    whole number: no other cut into classes needs fewer scores for a token."""
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray, tokens: int, distinct: int):
-        self.codes, self.counts, self.tokens, self.distinct = codes, counts, tokens, distinct
-        best = np.argsort(-counts, kind="stable")[:CLASSES - 1]
-        self.own = np.sort(codes[best])  # class i is own[i - 1]; class 0 are all other words
-        n = counts[np.searchsorted(codes, self.own)]
+        order = np.argsort(codes)
+        self.codes, self.counts, self.tokens, self.distinct = codes[order], counts[order], tokens, distinct
         # One more than each count, and one for a word never seen.
-        self.rest = float(tokens - n.sum() + distinct - len(self.own) + 1)
-        share = np.r_[self.rest, n + 1.0]
-        self.share = share / share.sum()
-        draw = np.random.default_rng(0)
-        rows = len(share)
-        self.context = draw.normal(0, 0.1, (rows, DIMENSIONS)).astype(np.float32)
-        self.target = draw.normal(0, 0.1, (rows, DIMENSIONS)).astype(np.float32)
-        self.position = np.ones((2, DIMENSIONS), np.float32)
-        self.bias = np.log(self.share).astype(np.float32)
+        self.rest = float(tokens - counts.sum() + distinct - len(codes) + 1)
+        share = np.r_[self.rest, self.counts + 1.0]
+        order = np.argsort(-share, kind="stable")
+        entry = np.empty(len(order), np.int32)
+        entry[order] = np.arange(len(order))
+        self.other, self.entry = entry[0], entry[1:]
+        share = share[order] / share.sum()
+        root = np.sqrt(share)
+        self.group = np.floor(np.cumsum(root) - root + 1e-9).astype(np.int32)
+        self.first = np.r_[np.flatnonzero(np.r_[True, self.group[1:] != self.group[:-1]]), len(share)]
+        self.group = np.repeat(np.arange(len(self.first) - 1, dtype=np.int32), np.diff(self.first))
+        self.share = np.add.reduceat(share, self.first[:-1])
+        self.within = (share / self.share[self.group]).astype(np.float32)
+        self.tables: dict[str, np.ndarray] = {}
         self.moved: dict[str, np.ndarray] = {}
+        self.slots: dict[str, np.ndarray] = {}
+
+    def first_tables(self) -> dict[str, np.ndarray]:
+        """Tables as they are before training; the last column of targets is the bias."""
+        draw = np.random.default_rng(0)
+
+        def table(bias):
+            rows = draw.standard_normal((len(bias), DIMENSIONS + 1), np.float32) * np.float32(0.1)
+            rows[:, -1] = bias
+            return rows
 
-    def classes(self, codes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.own, codes), max(len(self.own) - 1, 0))
-        return np.where(self.own[at] == codes, at + 1, 0) if len(self.own) else np.zeros(len(codes), np.int64)
+        position = np.ones((2, DIMENSIONS + 1), np.float32)
+        position[:, -1] = 0
+        return {"context": table(np.zeros(len(self.within))), "word": table(np.log(self.within)),
+                "class": table(np.log(self.share)), "position": position}
+
+    def start(self) -> None:
+        self.tables = self.first_tables()
+        self.moved = {name: np.full(len(rows), 1e-6, np.float32) for name, rows in self.tables.items()}
+        self.slots = {name: np.zeros(len(rows), np.int64) for name, rows in self.tables.items()}
+
+    def entries(self, codes: np.ndarray) -> np.ndarray:
+        if not len(self.codes):
+            return np.full(len(codes), self.other)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.entry[at], self.other)
 
     def windows(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """(two before, one before, word) as classes for each token; texts start after two ends."""
-        word, end = self.classes(codes), self.classes(np.array([END]))[0]
-        before = np.r_[end, word[:-1]]
+        """(two before, one before, word) as entries for each token; texts start after two ends."""
+        word, end = self.entries(codes), self.entries(np.array([END]))
+        before = np.concatenate([end, word[:-1]])
         first = np.r_[0, np.cumsum(sizes)[:-1]]
         before[first] = end
-        further = np.r_[end, before[:-1]]
+        further = np.concatenate([end, before[:-1]])
         further[first] = end
         return np.stack([further, before, word])
 
+    def _guess(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """What the context asks of a target; the last column meets the bias."""
+        position = self.tables["position"]
+        guess = self.tables["context"].take(far, axis=0) * position[0]
+        guess += self.tables["context"].take(near, axis=0) * position[1]
+        guess[:, -1] = 1
+        return guess
+
     def train(self, windows: np.ndarray, draw: np.random.Generator) -> None:
         """One pass of noise-contrastive steps over the windows in random order."""
         windows = windows[:, draw.permutation(windows.shape[1])]
         chance = np.log(NOISE * self.share).astype(np.float32)
-        cumulated = np.cumsum(self.share)
+        cumulated, members = np.cumsum(self.share), np.diff(self.first)
+        chance_within = np.log(NOISE_WORDS / members).astype(np.float32)
+        context, words, classes, position = (self.tables[name] for name in ("context", "word", "class", "position"))
         for at in range(0, windows.shape[1], STEP):
             far, near, word = windows[:, at:at + STEP]
-            noise = np.minimum(np.searchsorted(cumulated, draw.random(NOISE)), len(self.share) - 1)
-            x, y, q, p = self.context[far], self.context[near], self.target[word], self.target[noise]
-            guess = x * self.position[0] + y * self.position[1]
-            true = _sigmoid(chance[word] - (guess * q).sum(1) - self.bias[word])
-            false = -_sigmoid(guess @ p.T + self.bias[noise] - chance[noise])
-            pull = true[:, None] * q + false @ p
-            self._step("target", self._gathered((word, true[:, None] * guess), (noise, false.T @ guess)))
-            self._step("context", self._gathered((far, pull * self.position[0]), (near, pull * self.position[1])))
-            self._step("bias", self._gathered((word, true[:, None]), (noise, false.sum(0)[:, None]))[:, 0])
-            self._step("position", np.stack([(pull * x).sum(0), (pull * y).sum(0)]))
-
-    def _gathered(self, *changes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """The sum of the changes to each row of a table."""
-        rows, change = np.concatenate([r for r, _ in changes]), np.concatenate([c for _, c in changes])
-        width = change.shape[1]
-        cell = (rows[:, None] * width + np.arange(width)).ravel()
-        return np.bincount(cell, change.ravel(), len(self.share) * width).reshape(-1, width).astype(np.float32)
-
-    def _step(self, name: str, gradient: np.ndarray) -> None:
-        """Move a table along its gradient, each number by less the more it has moved."""
-        self.moved[name] = self.moved.get(name, np.float32(1e-6)) + gradient * gradient
-        setattr(self, name, getattr(self, name) + np.float32(RATE) * gradient / np.sqrt(self.moved[name]))
+            guess, own = self._guess(far, near), self.group[word]
+
+            noise = np.minimum(np.searchsorted(cumulated, draw.random(NOISE)), len(classes) - 1)
+            q, p = classes.take(own, axis=0), classes[noise]
+            true = _sigmoid(chance[own] - np.einsum("ij,ij->i", guess, q))[:, None]
+            false = -_sigmoid(guess @ p.T - chance[noise])
+            pull = true * q + false @ p
+            self._step("class", np.concatenate([own, noise]), np.concatenate([true * guess, false.T @ guess]))
+
+            # The word itself first, then words drawn evenly from its class.
+            drawn = self.first[own] + (draw.random((NOISE_WORDS, len(own)), np.float32) * members[own]).astype(np.int64)
+            tried = np.concatenate([word[None], np.minimum(drawn, self.first[own + 1] - 1)])
+            q = words.take(tried, axis=0)
+            above = np.einsum("kij,ij->ki", q, guess) - chance_within[own]
+            error = -_sigmoid(above)
+            error[0] += 1
+            pull += np.einsum("ki,kij->ij", error, q)
+            self._step("word", tried.ravel(), (error[:, :, None] * guess).reshape(-1, DIMENSIONS + 1))
+
+            pull[:, -1] = 0
+            moves = np.stack([np.einsum("ij,ij->j", pull, context.take(side, axis=0)) for side in (far, near)])
+            self._step("context", np.concatenate([far, near]), np.concatenate([pull * position[0], pull * position[1]]))
+            self._step("position", np.arange(2), moves)
+
+    def _step(self, name: str, rows: np.ndarray, change: np.ndarray) -> None:
+        """Move rows of a table by the sum of their changes, each row by less the more it has moved."""
+        place, slot = np.arange(len(rows)), self.slots[name]
+        slot[rows] = place  # rows named more than once add up where the last of them stands
+        at, width = slot[rows], change.shape[1]
+        total = np.zeros(change.size, np.float32)
+        np.add.at(total, (at[:, None] * width + np.arange(width)).ravel(), change.ravel())
+        once = np.flatnonzero(at == place)
+        rows, change = rows[once], total.reshape(-1, width).take(once, axis=0)
+        moved = self.moved[name][rows] + np.einsum("ij,ij->i", change, change) / np.float32(width)
+        self.moved[name][rows] = moved
+        change *= (np.float32(RATE) / np.sqrt(moved))[:, None]
+        self.tables[name][rows] = self.tables[name].take(rows, axis=0) + change
 
     def log10(self, windows: np.ndarray) -> np.ndarray:
-        """Normalised log10 probability of each window's word class after its context."""
+        """Normalised log10 probability of each window's entry after its context."""
         far, near, word = windows
-        context, which = np.unique(far * len(self.share) + near, return_inverse=True)
-        total = np.empty(len(context), np.float32)
-        guess = (self.context[context // len(self.share)] * self.position[0]
-                 + self.context[context % len(self.share)] * self.position[1])
-        for at in range(0, len(context), STEP):
-            scores = guess[at:at + STEP] @ self.target.T + self.bias
-            most = scores.max(1)
-            total[at:at + STEP] = most + np.log(np.exp(scores - most[:, None]).sum(1))
-        score = np.einsum("ij,ij->i", guess[which], self.target[word]) + self.bias[word] - total[which]
+        words, classes = self.tables["word"], self.tables["class"]
+        own, score = self.group[word], np.empty(len(word), np.float32)
+        order = np.argsort(own, kind="stable")
+        ends = np.searchsorted(own[order], np.arange(len(classes) + 1))
+        for group in np.flatnonzero(np.diff(ends)):
+            a, b = self.first[group], self.first[group + 1]
+            step = max(1, CELLS // max(b - a, len(classes)))
+            for at in range(ends[group], ends[group + 1], step):
+                rows = order[at:min(at + step, ends[group + 1])]
+                guess = self._guess(far[rows], near[rows])
+                total = guess @ classes[group] - _log_sum(guess @ classes.T)
+                if b - a > 1:
+                    total += np.einsum("ij,ij->i", guess, words[word[rows]]) - _log_sum(guess @ words[a:b].T)
+                score[rows] = total
         return score.astype(np.float64) / np.log(10)
 
-    def flat(self) -> np.ndarray:
-        bias = np.pad(self.bias, (0, -len(self.bias) % DIMENSIONS)).reshape(-1, DIMENSIONS)
-        return np.concatenate([self.context, self.target, self.position, bias]).astype(np.float64)
-
-    def load(self, flat: np.ndarray) -> None:
-        n = len(self.share)
-        self.context, self.target, self.position, bias = np.split(flat.astype(np.float32), [n, 2 * n, 2 * n + 2])
-        self.bias = bias.ravel()[:n]
-
 
 def train_model(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> LogBilinear:
     """A model of ``docs``, whose token counts are ``counts``."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = LogBilinear(*_most_frequent(counts, FREQUENT), tokens, distinct)
-    columns = [f"v{i}" for i in range(DIMENSIONS)]
+    own = counts.filter(F.col("n") >= LEAST_COUNT).toArrow()
+    model = LogBilinear(own["code"].to_numpy().view(np.uint64), own["n"].to_numpy(), tokens, distinct)
+    width = DIMENSIONS + 1
 
     def run(batches):
-        draw, seen = np.random.default_rng(1), 0
+        draw, has = np.random.default_rng(1), np.zeros(len(model.within), np.int64)
+        model.start()
         for batch in batches:
             for codes, sizes in _slices(batch.column(0)):
-                model.train(model.windows(codes, sizes), draw)
-                seen += len(codes)
-        if seen:
-            flat = model.flat() * seen
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(np.full(len(flat), seen)),
-                                              *map(pa.array, flat.T)], names=["row", "seen", *columns])
-
-    trained = (docs.select(text_col).mapInArrow(run, "row long, seen long, " + ", ".join(f"{c} double" for c in columns))
-               .groupBy("row").agg(*[(F.sum(c) / F.sum("seen")).alias(c) for c in columns]).toArrow())
-    if trained.num_rows:
-        order = np.argsort(trained["row"].to_numpy())
-        model.load(np.stack([trained[c].to_numpy()[order] for c in columns], axis=1))
+                windows = model.windows(codes, sizes)
+                model.train(windows, draw)
+                has += np.bincount(windows[2], minlength=len(has))
+        model.moved, model.slots = {}, {}
+        for name, before in model.first_tables().items() if has.any() else ():
+            change = (model.tables[name] - before).astype(np.float16)
+            weight = has if name in ("context", "word") else np.full(len(change), has.sum())
+            runs = [(at // RUN, weight[at:at + RUN], change[at:at + RUN]) for at in range(0, len(change), RUN)]
+            runs = [(number, n.tobytes(), moved[n > 0].tobytes()) for number, n, moved in runs if n.any()]
+            for at in range(0, len(runs), 1024):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(runs[at:at + 1024])), *map(pa.array, zip(*runs[at:at + 1024]))],
+                    names=["name", "run", "weight", "change"])
+
+    def average(batches):
+        sums: dict[tuple[str, int], list[np.ndarray]] = {}
+        for batch in batches:
+            for name, number, weight, change in zip(*(column.to_pylist() for column in batch.columns)):
+                n = np.frombuffer(weight, np.int64)
+                weights, total = sums.setdefault((name, number), [np.zeros(len(n)), np.zeros((len(n), width))])
+                weights += n
+                total[n > 0] += np.frombuffer(change, np.float16).reshape(-1, width) * n[n > 0, None].astype(np.float64)
+        for (name, number), (weights, total) in sums.items():
+            mean = (total / np.maximum(weights, 1)[:, None]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([number]), pa.array([mean.tobytes()])],
+                                             names=["name", "run", "change"])
+
+    changes = (docs.select(text_col).mapInArrow(run, "name string, run long, weight binary, change binary")
+               .repartition("name", "run").mapInArrow(average, "name string, run long, change binary").toArrow())
+    model.tables = model.first_tables()
+    for name, number, change in zip(*(column.to_pylist() for column in changes.columns)):
+        model.tables[name][number * RUN:(number + 1) * RUN] += np.frombuffer(change, np.float32).reshape(-1, width)
     return model
 
 
@@ -213,27 +287,26 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     training = rows.filter(~F.col("held_out"))
     counts = written(token_counts(training), "token-counts")
     model = train_model(training, counts)
-    schema = (rows.select("id", "held_out").schema.add("n_tokens", "long").add("n_frequent", "long")
-              .add("counted", "double").add("others", "double").add("n_others", "long").add("classes", "double")
+    schema = (rows.select("id", "held_out").schema.add("n_tokens", "long").add("n_own", "long")
+              .add("counted", "double").add("model", "double")
               .add("rare", ArrayType(LongType())))
 
     def run(batches):
+        counted = np.zeros(len(model.within))
+        counted[model.entry] = np.log10(model.counts + 1.0)
         for batch in batches:
             at = 0
             for codes, sizes in _slices(batch.column(2)):
                 windows = model.windows(codes, sizes)
                 first = np.r_[0, np.cumsum(sizes)[:-1]]
                 add = lambda values: np.add.reduceat(values, first)
-                place = np.minimum(np.searchsorted(model.codes, codes), max(len(model.codes) - 1, 0))
-                known = model.codes[place] == codes if len(model.codes) else np.zeros(len(codes), bool)
-                weight = np.zeros(len(codes))
-                weight[known] = np.log10(model.counts[place[known]] + 1.0)
-                other = windows[2] == 0
+                known = windows[2] != model.other
+                weight = np.where(known, counted[windows[2]], 0.0)
                 offsets = np.r_[0, np.cumsum(add((~known).astype(np.int64)))].astype(np.int32)
                 part = [batch.column(i).slice(at, len(sizes)) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays(
                     [*part, pa.array(sizes, pa.int64()), pa.array(add(known.astype(np.int64))), pa.array(add(weight)),
-                     pa.array(add(weight * other)), pa.array(add(other.astype(np.int64))), pa.array(add(model.log10(windows))),
+                     pa.array(add(model.log10(windows))),
                      pa.ListArray.from_arrays(offsets, pa.array(codes[~known].view(np.int64)))], names=schema.names)
                 at += len(sizes)
 
@@ -244,10 +317,10 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     whole = F.log10(F.lit(float(model.tokens + model.distinct + 1)))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        (F.col("n_own") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
         (F.col("counted") + extra - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("classes") + F.col("others") + extra - F.col("n_others") * F.log10(F.lit(model.rest))).alias("score"))
+        (F.col("model") + extra - (F.col("n_tokens") - F.col("n_own")) * F.log10(F.lit(model.rest))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from hirelake.llm import exact_dedup, jaccard_join, neural_lm, quality, sharding, source_mix
@@ -154,8 +155,7 @@ def test_quality_counts_match_plain_python(spark):
 
 
 def test_scores_by_count_are_exact_and_the_model_beats_them(spark, monkeypatch):
-    monkeypatch.setattr(neural_lm, "FREQUENT", 20)  # most counts take the joined way
-    monkeypatch.setattr(neural_lm, "CLASSES", 12)
+    monkeypatch.setattr(neural_lm, "LEAST_COUNT", 400)  # many counts take the joined way
     line = "one two three four five six seven eight nine ten"
     docs = documents(spark, [(1000 + i, " ".join([line] * 40), "s0", None) for i in range(150)])
     rows = neural_lm.score_texts(docs).collect()
@@ -174,6 +174,19 @@ def test_scores_by_count_are_exact_and_the_model_beats_them(spark, monkeypatch):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_every_repeated_word_depends_on_its_context(spark):
+    pairs = [f"left{i} right{i}" for i in range(1500)]  # 3,000 words, all equally frequent
+    docs = spark.createDataFrame([(i, " ".join(pairs[i % 7:] + pairs[:i % 7])) for i in range(12)], "doc_id long, text string")
+    model = neural_lm.train_model(docs, neural_lm.token_counts(docs))
+    codes = jaccard_join.word_codes(" ".join(pairs))
+    words = model.entries(codes)
+    assert len(set(words.tolist())) == 3000
+    after = lambda context, word: model.log10(np.stack(np.broadcast_arrays(words[context], words[context + 1], word)))
+    everything = np.arange(len(model.within))
+    assert math.isclose((10 ** after(0, everything)).sum(), 1, rel_tol=1e-3)
+    assert (after(0, words) != after(700, words)).all()
+
+
 def test_empty_tables(spark):
     none = empty(spark)
     for result in (exact_dedup.exact_copies(none), jaccard_join.near_duplicates(none), source_mix.mix_sources(none, [5, 2, 1]),
