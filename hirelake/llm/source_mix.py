@@ -1,10 +1,11 @@
 """Mixing sources to target weights in blocks of equal word counts.
 
 Every source gets a target: its weight's share of all words, but at most
-``max_repeats`` times what it has, the excess going to the others by weight.  The
-mix consists of equal blocks of words, dealt to the sources by the highest
-quotient target / (2 * blocks so far + 1).  Consecutive blocks form the shards,
-so each shard gets whole-number quotas close to the targets.  Each source's
+``max_repeats`` times what it has, the excess going to the others by weight.  A
+target is cut into equal blocks of words and a part block for what remains, so
+small sources get their target too.  Blocks are lined up by how far into their
+source's target they lie, and consecutive ones form the shards, so each shard gets
+quotas close to the targets.  Each source's
 documents, shuffled by a seed, form one stream of words; its blocks are taken
 from the start of that stream, and again from the start once it is used up.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.common import WORD, label, read, text_of, with_running_total, written
 
-#: Blocks in a mix; half a block is the largest miss of a source's target.
+#: Words of a mix over the words of a block.
 BLOCKS = 1 << 16
 SHARDS = 64
 SLICES = 4096
@@ -44,14 +45,20 @@ def targets(sizes: DataFrame, weights: list[float], max_repeats: float) -> DataF
 
 
 def block_quotas(goals: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS) -> DataFrame:
-    """The mix's blocks: (source, nth block of the source, shard), by highest quotients."""
+    """The mix's blocks: (source, nth block of the source, shard).
+
+    A source with less than one block lies anywhere in the mix, by its name."""
     everything = Window.partitionBy()
     share = F.col("target") / F.sum("target").over(everything) * blocks
-    asked = goals.withColumn("share", share).filter("share > 0")
-    seats = asked.select("source", "share", F.explode(F.expr("sequence(0L, cast(ceil(2 * share) as bigint))")).alias("nth"))
-    place = F.row_number().over(Window.orderBy((F.col("share") / (2 * F.col("nth") + 1)).desc(), "source", "nth"))
-    return (seats.withColumn("place", place - 1).filter(F.col("place") < blocks)
-            .select("source", "nth", F.expr(f"cast(place * {shards} div {blocks} as int)").alias("shard")))
+    seats = (goals.withColumn("share", share).filter("share > 0")
+             .select("source", "share", F.explode(F.expr("sequence(0L, cast(ceil(share) as bigint) - 1)")).alias("nth"))
+             .withColumn("part", F.least(F.lit(1.0), F.col("share") - F.col("nth"))))
+    place = F.when(F.col("share") < 1, F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+                   ).otherwise((F.col("nth") + F.col("part") / 2) / F.col("share"))
+    ahead = Window.orderBy("place", "source", "nth").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("part").over(ahead), F.lit(0.0))
+    return seats.withColumn("place", place).select(
+        "source", "nth", F.least(F.floor(before * shards / blocks + 1e-6), F.lit(shards - 1)).cast("int").alias("shard"))
 
 
 def _drawn(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
@@ -73,9 +80,7 @@ def _taken(rows: DataFrame, weights: list[float], max_repeats: int, blocks: int,
     quotas = written(block_quotas(goals, blocks, shards), "mix-blocks")
     everything = Window.partitionBy()
     takes = (goals.withColumn("block", F.sum("target").over(everything) / blocks)
-             .join(quotas.groupBy("source").agg(F.count("*").alias("n_blocks")), "source", "left")
-             .withColumn("take", F.least(F.round(F.coalesce("n_blocks", F.lit(0)) * F.col("block")).cast("long"),
-                                         F.col("source_size") * max_repeats)))
+             .withColumn("take", F.least(F.round("target").cast("long"), F.col("source_size") * max_repeats)))
     stream = with_running_total(rows, ["source"], "slice", [F.col(c) for c in _ORDER], F.col("size"), "start")
     passes = F.when(F.col("source_size") > 0, F.expr("take div source_size")).otherwise(F.lit(0))
     rest = F.when(F.col("source_size") > 0, F.expr("take % source_size - start")).otherwise(F.lit(0))

@@ -122,6 +122,18 @@ def test_mix_meets_targets_within_limits(spark):
     assert source_mix.repeat_rows(docs, [5, 2, 1]).columns == docs.columns
 
 
+def test_sources_smaller_than_a_block_get_their_target(spark):
+    docs = documents(spark, [(500, "tiny source", "s9", None)])
+    taken, target = collections.Counter(), {}
+    source = {r.doc_id: r.source for r in docs.collect()}
+    for r in source_mix.mix_sources(docs, [5, 2, 1], blocks=16, shards=4).collect():
+        taken[source[r.doc_id]] += r.taken
+        target[source[r.doc_id]] = r.target
+        assert (r.shard is not None) == (r.taken > 0)
+    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
+    assert source_mix.repeat_rows(docs, [5, 2, 1], blocks=16).filter("doc_id = 500").count() == 3
+
+
 def test_shards_match_the_mixture(spark):
     docs = documents(spark)
     rows = sharding.mixture_shards(docs, 5).collect()
