@@ -106,9 +106,13 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 class Threshold:
-    """Similarity of at least ``percent`` / 100, in whole numbers."""
+    """Similarity of at least ``percent`` / 100, in whole numbers.
+
+    Below 100 / ``BAND`` a partner could lie two size bands up, where no key meets it."""
 
     def __init__(self, percent: int):
+        if not 100 / BAND <= percent <= 100:
+            raise ValueError(f"percent must be from {math.ceil(100 / BAND)} to 100, not {percent}")
         self.percent = percent
 
     def most_apart(self, sizes):

@@ -98,6 +98,11 @@ def test_any_two_similar_sets_share_a_key():
                 assert set(limit.keys(a).tolist()) & set(limit.keys(b).tolist())
 
 
+def test_similarities_too_low_for_the_size_bands_are_refused():
+    with pytest.raises(ValueError, match="from 63 to 100"):
+        jaccard_join.Threshold(62)
+
+
 def test_mix_meets_targets_within_limits(spark):
     docs = documents(spark, [(500, "tiny source", "s9", None)])
     rows = source_mix.mix_sources(docs, [5, 2, 1]).collect()
