@@ -28,7 +28,10 @@ FORMS = [
 LONG_STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 WINDOW = 20
 #: Character class of a candidate (first that fits) and the bits a character from which a window counts as random.
-ENTROPY_LIMITS = [("hex_entropy", r"^[0-9A-Fa-f]+$", 3.0), ("base64_entropy", r"", 3.9)]
+#: About 19 in 20 windows of random characters reach the limits of the letter and digit classes.
+ENTROPY_LIMITS = [("hex_entropy", r"^[0-9A-Fa-f]+$", 3.0), ("lower_entropy", r"^[a-z0-9]+$", 3.45),
+                  ("upper_entropy", r"^[A-Z0-9]+$", 3.45), ("alnum_entropy", r"^[A-Za-z0-9]+$", 3.75),
+                  ("base64_entropy", r"", 3.9)]
 #: Candidates that are never secrets.
 ALLOWED = [r"^[A-Za-z]?[a-z]+$", r"^[A-Z]+$", r"^[0-9/_-]+$", r"(?i)example|sample|dummy"]
 
