@@ -6,7 +6,8 @@ is a candidate.  A window slides over it; on each step only the counts of the
 character that enters and of the one that leaves change, and with them the
 window's Shannon entropy.  Windows above the limit of the string's character class
 make a span.  Candidates on the allow list (plain words, plain numbers, samples)
-are suppressed, and so are those that overlap a known form.
+are suppressed.  Known forms are cut out of a candidate, and what is left on either
+side is measured by itself.
 
 Positions are code points, ends exclusive.
 """
@@ -91,6 +92,23 @@ def _random_part(value: Column, limit: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, step)
 
 
+def _without_known(s: Column) -> Column:
+    """The parts of a candidate outside the ``known`` spans that are long enough for a window."""
+    start = F.struct(s["start"].alias("at"), F.array().cast(_SPANS).alias("parts"))
+
+    def part(begin, end):
+        return F.when(end - begin >= WINDOW, F.array(_span(
+            begin, end, F.lit(""), F.substring(s["value"], begin - s["start"] + 1, end - begin)))
+        ).otherwise(F.array().cast(_SPANS))
+
+    def step(done, k):
+        return F.struct(F.greatest(done["at"], k["end"]).alias("at"),
+                        F.concat(done["parts"], part(done["at"], k["start"])).alias("parts"))
+
+    inside = F.filter("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    return F.aggregate(inside, start, step, lambda d: F.concat(d["parts"], part(d["at"], s["end"])))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id_col``, ``known`` and ``random``, both arrays of
     spans struct(start, kind_no, end, kind, value) in order.  Null counts as empty."""
@@ -104,10 +122,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     allowed = lambda s: F.rlike(s["value"], F.lit("|".join(f"(?:{p})" for p in ALLOWED)))
     rows = rows.select("id", F.array_sort(F.concat(*[known(*form) for form in FORMS])).alias("known"),
-                       F.filter(_placed(F.col("text"), LONG_STRING, F.col("long"), F.lit("")),
-                                lambda s: ~allowed(s)).alias("long"))
-    rows = rows.withColumn("long", F.filter("long", lambda s: ~F.exists(
-        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))
+                       _placed(F.col("text"), LONG_STRING, F.col("long"), F.lit("")).alias("long"))
+    rows = rows.withColumn("long", F.filter(F.flatten(F.transform("long", _without_known)), lambda s: ~allowed(s)))
 
     def measured(s):
         kind, limit = F.lit(None).cast("string"), F.lit(None).cast("double")
