@@ -10,7 +10,7 @@ each page.
 
 Elements that say what they are by tag or class need no statistics: navigation,
 adverts, comments and the like always go, and in a page that marks its article
-only the article stays, whatever its site repeats.  Statistics decide on the rest.
+nothing outside it stays.  Statistics decide on the rest, also within the article.
 """
 
 from __future__ import annotations
@@ -151,13 +151,21 @@ def read_page(html: str) -> tuple[list[tuple[str, bool, str]], dict[str, str]]:
     return blocks, styles
 
 
+def _branches(path: str) -> list[str]:
+    """The path and all above it."""
+    steps = path.split("/")
+    return ["/".join(steps[:n]) for n in range(2, len(steps) + 1)]
+
+
 def main_text(html: str, removed: set[str]) -> str:
-    """The page's text without the removed branches, blocks joined by one blank."""
+    """The page's text without the removed branches, blocks joined by one blank.
+
+    An article stays whole where its site repeats all of it, as copies of a page do."""
     blocks, _ = read_page(html)
+    kept = [(article, text) for path, article, text in blocks if removed.isdisjoint(_branches(path))]
     if any(article for _, article, _ in blocks):
-        return " ".join(text for _, article, text in blocks if article)
-    return " ".join(text for path, _, text in blocks
-                    if not any(path == branch or path.startswith(branch + "/") for branch in removed))
+        return " ".join([text for article, text in kept if article] or [text for _, article, text in blocks if article])
+    return " ".join(text for _, text in kept)
 
 
 def site_style(pages: DataFrame) -> DataFrame:
