@@ -5,7 +5,7 @@ its covering radius, which reaches every vector below it, and the page below.  A
 entry of a leaf is a stored vector.  Every entry also keeps its distance from the
 routing vector of its own page, its parent.
 
-A query opens the most promising page first.  Moving from a vector p by a distance d
+Queries open the most promising page first.  Moving from a vector p by a distance d
 changes the inner product with q by at most |q| * d.  So the parent's product, known
 from the page above, and the stored distances bound what an entry can reach before
 anything is calculated for it, and a product with a routing vector bounds everything
@@ -35,6 +35,8 @@ from hirelake.llm.vectors import finite, in_steps, matrix
 PAGE, FANOUT = 256, 32
 #: Vectors of a tree, about; branches at most; queries that one task takes to a tree, about.
 TREE, BRANCHES, VISITS = 8192, 256, 1 << 16
+#: Queries that go through a tree together.
+TOGETHER = 256
 
 #: The 20 best for every twentieth vector, for vectors of one length.
 LARGEST_INNER_PRODUCTS_SQL = """
@@ -93,37 +95,47 @@ def grow(rows: np.ndarray, ids: np.ndarray) -> list[Page]:
     return pages
 
 
-def search(pages: list[Page], query: np.ndarray, own_id: int, k: int, least: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of the ``k`` best vectors with at least ``least``, other ids than ``own_id``.
+def search(pages: list[Page], queries: np.ndarray, own_ids: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(number of the query, id, inner product) of the ``k`` best vectors for each query.
 
+    Vectors with the query's own id, or with less than its ``least``, are no answers.
+    The queries go through the tree together: the page opened next is the one that
+    promises most to any of them, and it is read for those that it can still help.
     Products are whole numbers, so half a unit of slack makes up for rounded distances."""
-    ids, scores = np.zeros(0, np.int64), np.zeros(0, query.dtype)
-    length = float(np.sqrt((query.astype(np.float64) ** 2).sum()))
-    # Most promising first: (-bound, page, the parent's product); the top's parent is its first vector.
-    waiting = [(-np.inf, 0, None)] if pages else []
+    who, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, queries.dtype)
+    least, length = least.copy(), np.sqrt((queries.astype(np.float64) ** 2).sum(1))
+    # (-best bound, page, each query's bound, each query's product with the page's parent)
+    waiting = [(-np.inf, 0, np.full(len(queries), np.inf), None)] if pages else []
     while waiting:
-        bound, number, parent = heapq.heappop(waiting)
-        if -bound < least:
-            break
-        page = pages[number]
+        _, number, bound, parent = heapq.heappop(waiting)
+        asks = np.flatnonzero(bound >= least)
+        if not len(asks):
+            continue
+        page, far = pages[number], length[asks]
         objects, reach, below = page.objects, page.reach, page.below
-        if parent is not None and least > -np.inf:
-            hopeful = parent + length * (page.apart + reach) + 0.5 >= least
-            if not hopeful.all():
-                objects, reach, below = objects[hopeful], reach[hopeful], below[hopeful]
-        products = objects @ query
-        if page.leaf:
-            better = (products >= least) & (below != own_id)
-            ids, scores = np.r_[ids, below[better]], np.r_[scores, products[better]]
-            if len(ids) >= k:
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-                least = max(least, scores[-1])
-        else:
-            bounds = products + length * reach + 0.5
-            for i in np.flatnonzero(bounds >= least):
-                heapq.heappush(waiting, (-bounds[i], int(below[i]), products[i]))
-    return ids, scores
+        if parent is not None:
+            hopeful = (parent[asks] + np.outer(page.apart + reach, far) + 0.5 >= least[asks]).any(1)
+            objects, reach, below = objects[hopeful], reach[hopeful], below[hopeful]
+        products = objects @ queries[asks].T
+        if not page.leaf:
+            bounds = np.full((len(below), len(queries)), -np.inf)
+            bounds[:, asks] = products + np.outer(reach, far) + 0.5
+            whole = np.zeros(bounds.shape, products.dtype)
+            whole[:, asks] = products
+            for i in np.flatnonzero((bounds >= least).any(1)):
+                heapq.heappush(waiting, (-bounds[i].max(), int(below[i]), bounds[i], whole[i]))
+            continue
+        entry, ask = np.nonzero((products >= least[asks]) & (below[:, None] != own_ids[asks]))
+        if len(entry):
+            who, ids, scores = np.r_[who, asks[ask]], np.r_[ids, below[entry]], np.r_[scores, products[entry, ask]]
+            best = np.lexsort((ids, -scores, who))
+            who, ids, scores = who[best], ids[best], scores[best]
+            first = np.searchsorted(who, np.arange(len(queries) + 1))
+            within = np.arange(len(who)) - first[who] < k
+            full = np.flatnonzero(np.diff(first) >= k)
+            least[full] = np.maximum(least[full], scores[first[full] + k - 1])
+            who, ids, scores = who[within], ids[within], scores[within]
+    return who, ids, scores
 
 
 @dataclass
@@ -174,22 +186,29 @@ def _answers(pages: DataFrame, asked: DataFrame, slices: int, form: _Form, k: in
                          allowMissingColumns=True))
     columns = ["tree", "slice", "page", "leaf", "objects", "reach", "apart", "below", "row", "id", "least"]
 
+    def answer(tree, asked):
+        rows, own, vectors, least = zip(*asked)
+        rows, own = np.array(rows), np.array(own)
+        who, ids, scores = search(tree, np.concatenate(vectors), own, k, np.array([-np.inf if x is None else x for x in least]))
+        return pa.RecordBatch.from_arrays([*map(pa.array, (rows[who], own[who], ids, scores.astype(np.int64)))],
+                                          names=["row", "query_id", "vec_id", "score"])
+
     def run(batches):
-        key, tree = None, []
+        key, tree, waiting = None, [], []
         for batch in batches:
-            found = []
             for number, part, page, leaf, objects, reach, apart, below, row, id_, least in zip(*(c.to_pylist() for c in batch.columns)):
+                if waiting and ((number, part) != key or len(waiting) == TOGETHER):
+                    yield answer(tree, waiting)
+                    waiting = []
                 if (number, part) != key:
                     key, tree = (number, part), []
                 vectors = form.rows(objects)
-                if page is not None:
+                if page is None:
+                    waiting.append((row, id_, vectors, least))
+                else:
                     tree.append(Page(leaf, vectors, *(np.frombuffer(x) for x in (reach, apart)), np.frombuffer(below, np.int64)))
-                    continue
-                ids, scores = search(tree, vectors[0], id_, k, -np.inf if least is None else least)
-                found.append((np.full(len(ids), row), np.full(len(ids), id_), ids, scores.astype(np.int64)))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                                 names=["row", "query_id", "vec_id", "score"])
+        if waiting:
+            yield answer(tree, waiting)
 
     return (both.select(*columns).repartition("tree", "slice").sortWithinPartitions("tree", "slice", F.col("page").asc_nulls_last())
             .mapInArrow(run, "row long, query_id long, vec_id long, score long"))

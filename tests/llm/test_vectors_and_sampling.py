@@ -93,7 +93,7 @@ def test_search_skips_pages_out_of_reach(monkeypatch):
             opened.append(number)
             return super().__getitem__(number)
 
-    ids, scores = metric_tree.search(Watched(pages), rows[3], 3, 10)
+    _, ids, scores = metric_tree.search(Watched(pages), rows[3:4], np.array([3]), 10, np.array([-np.inf]))
     products = rows @ rows[3]
     products[3] = -np.inf
     assert scores.tolist() == np.sort(products)[::-1][:10].tolist()
