@@ -184,6 +184,30 @@ def fold_sorted_partition(batches):
                            columns=["jobpost_id", "day_no", "counted_views"], dtype="int64")
 
 
+def fold_slots(batches):
+    """Count the views of whole slots of time: (jobpost_id, slot, slot_us, views sorted by time and event).
+
+    Runs of views that come within the expiry of a slot's border may go on in the next
+    slot.  They are handed on as ``edges``, whole and uncounted; all others are counted."""
+    expiry = VIEW_EXPIRY_SECONDS * 1_000_000
+    for pdf in batches:
+        out = []
+        for post, slot, size, views in pdf.itertuples(index=False):
+            views = [(v["us"], v["event_id"], v["viewer"]) for v in views]
+            cuts = [0, *(i for i in range(1, len(views)) if views[i][0] - views[i - 1][0] >= expiry), len(views)]
+            counted, edges = 0, []
+            for a, b in zip(cuts, cuts[1:]):
+                run = views[a:b]
+                if run[0][0] - slot * size < expiry or (slot + 1) * size - run[-1][0] <= expiry:
+                    edges += run
+                elif b - a == 1:
+                    counted += 1
+                else:
+                    counted += fold_views(*zip(*run))[0]
+            out.append((post, slot, counted, [{"us": us, "event_id": e, "viewer": v} for us, e, v in edges]))
+        yield pd.DataFrame(out, columns=["jobpost_id", "slot", "counted_views", "edges"])
+
+
 def quiet_gap_segments(ev: DataFrame, gap_seconds: int = VIEW_EXPIRY_SECONDS) -> DataFrame:
     """Label each view with ``seg``, the run of its post's views it belongs to;
     runs are separated by gaps of ``gap_seconds`` or more between consecutive views.

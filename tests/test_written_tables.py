@@ -22,12 +22,16 @@ def test_company_table_keeps_its_columns_and_a_rerun_changes_nothing(spark, sf00
 
 def test_post_table_keeps_its_columns_and_links_new_posts(spark, sf001, tmp_path):
     posts = Tables(spark, sf001).postings
-    merge.jobpost_upsert(spark, sf001, str(tmp_path / "out"))
-    table = spark.read.parquet(str(tmp_path / "out" / "posts"))
+    first = merge.jobpost_upsert(spark, sf001, str(tmp_path))
+    table = store.latest(spark, str(tmp_path / "posts"))
     assert table.columns == posts.columns
     new = table.join(posts.select("jobpost_id"), "jobpost_id", "left_anti")
     assert new.count() > 0 and table.filter("original_url is null").count() == 0
     assert new.filter(~F.col("original_url").rlike("^https://jobs-[abc]\\.example/.+")).count() == 0
+    again = merge.jobpost_upsert(spark, sf001, str(tmp_path))
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+    assert store.latest(spark, str(tmp_path / "posts")).exceptAll(table).count() == 0
+    assert store.latest(spark, str(tmp_path / "new_post_keywords")).count() == 0
 
 
 def test_a_second_night_runs_on_the_first_nights_tables(spark, sf001, tmp_path):
