@@ -1,12 +1,13 @@
 """Main text of web pages by what their sites have in common.
 
 Site style tree: the element trees of all pages of one host are merged, equal
-chains of elements falling together.  A node that looks or reads the same on
+chains of elements falling together.  A branch that looks and reads the same on
 every page carries no information about any of them, so its importance is the
-entropy, over the pages that have it, of its sequence of children (presentation)
-and of its own text (content), relative to the most it could be.  A branch is as
-important as its most important node, and unimportant branches are removed from
-each page.
+entropy, over the pages that have it, of the elements in it (presentation) and of
+their texts (content), whichever is larger, relative to the most it could be.
+Pages with the same text count once, so copies do not make an article look like
+part of the site.  From an unimportant branch a page loses what other pages have
+there too; what only it has stays.
 
 Elements that say what they are by tag or class need no statistics: navigation,
 adverts, comments and the like always go, and in a page that marks its article
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
@@ -29,8 +31,8 @@ from hirelake.llm.common import read, text_of, written
 
 #: Branches below this share of the largest possible entropy are removed.
 LEAST_IMPORTANCE = 0.3
-#: A branch is judged when so many pages, and this share of its host's pages, have it.
-LEAST_PAGES, LEAST_SHARE = 5, 0.01
+#: Pages with different texts that must have a branch, and what is removed from it.
+LEAST_PAGES = 5
 
 ARTICLE = {"article", "main"}
 #: Elements without text of their own to read.
@@ -60,33 +62,61 @@ _BLANK = re.compile(r"[\x20\x09-\x0D]+")
 
 
 @lru_cache(1 << 12)
-def _named(tag: str, values: tuple[str, ...]) -> tuple[str, bool]:
-    """How paths name an element with these classes and ids, and whether it is marked as boilerplate."""
+def _named(tag: str, values: tuple[str, ...]) -> tuple[int, bool]:
+    """A number for elements with this tag, classes and ids (digits left out), and whether they are marked as boilerplate."""
     if not values:
-        return tag, tag in SILENT
+        return xxhash.xxh64_intdigest(tag), tag in SILENT
     names = " ".join(value.strip("\"'") for value in values).lower()
     frame = tag in ARTICLE or tag in ("html", "body")
-    return (re.sub(r"[\d/]+", "", ".".join([tag, *names.split()])),
+    return (xxhash.xxh64_intdigest(re.sub(r"\d+", "", ".".join([tag, *names.split()]))),
             tag in SILENT or not frame and not MARKS.isdisjoint(re.split(r"[^a-z]+", names)))
 
 
+@dataclass(slots=True)
 class _Element:
-    __slots__ = ("tag", "path", "silent", "article", "children")
+    number: int
+    tag: str
+    silent: bool
+    article: bool
+    #: The closest element around a text here that is not inline.
+    block: int
+    last_look: int = 0
 
-    def __init__(self, tag, path, silent, article):
-        self.tag, self.path, self.silent, self.article, self.children = tag, path, silent, article, []
 
+@dataclass(slots=True)
+class Page:
+    """Elements in page order, each after its parent, and text blocks as (element, inside an article, text).
 
-def read_page(html: str) -> tuple[list[tuple[str, bool, str]], dict[str, str]]:
-    """The page's text blocks as (path, inside an article, text), without marked
-    boilerplate, and each path's sequence of children, runs of equal ones as one.
+    Numbers stand for what an element's branch has: ``paths`` for the elements above it,
+    ``looks`` for those in it (runs of equal ones as one) and ``texts`` for its texts, 0 if
+    it has none.  They are hashes of whole numbers, the same in every task."""
+
+    parents: list[int] = field(default_factory=list)
+    paths: list[int] = field(default_factory=list)
+    looks: list[int] = field(default_factory=list)
+    texts: list[int] = field(default_factory=list)
+    blocks: list[tuple[int, bool, str]] = field(default_factory=list)
+
+    def add(self, parent: int, name: int) -> int:
+        self.parents.append(parent)
+        self.paths.append(hash((self.paths[parent], name)) if self.paths else 0)
+        self.looks.append(hash((name,)))
+        self.texts.append(0)
+        return len(self.paths) - 1
+
+    def main_blocks(self) -> list[tuple[int, bool, str]]:
+        """The blocks inside articles, or all where the page marks no article."""
+        return [block for block in self.blocks if block[1]] or self.blocks
+
+
+def read_page(html: str) -> Page:
+    """The page without marked boilerplate.
 
-    A path names the elements from the top with their classes, digits left out.
     Unclosed elements end where their parent or a sibling of their kind does."""
-    top = _Element("", "", False, False)
-    open_, blocks, styles = [top], [], {}
+    page = Page()
+    open_, held = [_Element(page.add(0, 0), "", False, False, 0)], Counter()
     parts: list[str] = []
-    place = top
+    place = open_[0]
 
     def end_block():
         nonlocal parts
@@ -94,13 +124,20 @@ def read_page(html: str) -> tuple[list[tuple[str, bool, str]], dict[str, str]]:
             return
         text = _BLANK.sub(" ", "".join(parts)).strip(" ")
         if text:
-            blocks.append((place.path, place.article, text))
+            page.blocks.append((place.block, place.article, text))
+            page.texts[place.block] = hash((page.texts[place.block], xxhash.xxh64_intdigest(text)))
         parts = []
 
     def close(depth):
-        for element in open_[depth:]:
-            styles.setdefault(element.path, ",".join(element.children))
-        del open_[depth:]
+        while len(open_) > depth:
+            element = open_.pop()
+            held[element.tag] -= 1
+            above, look, text = open_[-1], page.looks[element.number], page.texts[element.number]
+            if look != above.last_look:
+                page.looks[above.number] = hash((page.looks[above.number], look))
+                above.last_look = look
+            if text:
+                page.texts[above.number] = hash((page.texts[above.number], text))
 
     at = 0
     while at < len(html):
@@ -108,7 +145,7 @@ def read_page(html: str) -> tuple[list[tuple[str, bool, str]], dict[str, str]]:
         begin = found.start() if found else len(html)
         if begin > at and not open_[-1].silent:
             if not parts:
-                place = next(e for e in reversed(open_) if e.tag not in INLINE)
+                place = open_[-1]
             parts.append(unescape(html[at:begin]))
         if not found:
             break
@@ -122,103 +159,93 @@ def read_page(html: str) -> tuple[list[tuple[str, bool, str]], dict[str, str]]:
             else:
                 end_block()
         if found[1] or found[4]:
-            for depth in range(len(open_) - 1, 0, -1):
-                if open_[depth].tag == name:
+            if held[name]:
+                close(next(depth for depth in _from_top(open_) if open_[depth].tag == name))
+            continue
+        ended = _ENDS.get(name, ())
+        if any(held[tag] for tag in ended):
+            for depth in _from_top(open_):
+                if open_[depth].tag in ended:
                     close(depth)
                     break
+                if open_[depth].tag not in INLINE and open_[depth].tag != "p":
+                    break
+        if name in VOID:
             continue
-        ended = _ENDS.get(name, ())
-        for depth in range(len(open_) - 1, 0, -1) if ended else ():
-            if open_[depth].tag in ended:
-                close(depth)
-                break
-            if open_[depth].tag not in INLINE and open_[depth].tag != "p":
-                break
         key, marked = _named(name, tuple(m[1] for m in _NAMES.finditer(found[3] or found[6] or "")))
         parent = open_[-1]
-        if parent.children[-1:] != [key]:
-            parent.children.append(key)
-        if name in VOID:
-            continue
         article = parent.article or name in ARTICLE
         silent = parent.silent or marked or name == "header" and not article
-        open_.append(_Element(name, f"{parent.path}/{key}", silent, article))
+        number = page.add(parent.number, key)
+        open_.append(_Element(number, name, silent, article, parent.block if name in INLINE else number))
+        held[name] += 1
         if name in _RAW:
             end = _RAW[name].search(html, at)
             at = end.start() if end else len(html)
     end_block()
     close(1)
-    return blocks, styles
+    return page
 
 
-def _branches(path: str) -> list[str]:
-    """The path and all above it."""
-    steps = path.split("/")
-    return ["/".join(steps[:n]) for n in range(2, len(steps) + 1)]
+def _from_top(open_: list[_Element]) -> range:
+    return range(len(open_) - 1, 0, -1)
 
 
-def main_text(html: str, removed: set[str]) -> str:
+def main_text(html: str, removed: set[int]) -> str:
     """The page's text without the removed branches, blocks joined by one blank.
 
-    An article stays whole where its site repeats all of it, as copies of a page do."""
-    blocks, _ = read_page(html)
-    kept = [(article, text) for path, article, text in blocks if removed.isdisjoint(_branches(path))]
-    if any(article for _, article, _ in blocks):
-        return " ".join([text for article, text in kept if article] or [text for _, article, text in blocks if article])
-    return " ".join(text for _, text in kept)
+    Where nothing would be left, the site repeats the whole page, and it stays."""
+    page = read_page(html)
+    gone = [False] * len(page.paths)
+    for i in range(1, len(gone) if removed else 0):
+        gone[i] = gone[page.parents[i]] or hash((page.paths[i], page.texts[i])) in removed
+    blocks = page.main_blocks()
+    return " ".join([text for element, _, text in blocks if not gone[element]] or [text for _, _, text in blocks])
 
 
 def site_style(pages: DataFrame) -> DataFrame:
-    """The merged trees: (host, path, pages, importance) of every branch, from (host, html)."""
+    """(host, removed): what unimportant branches have in common on each host, from (host, html)."""
 
     def run(batches):
         for batch in batches:
-            found = Counter()
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                blocks, styles = read_page(html.as_py())
-                own: dict[str, list[str]] = {}
-                for path, _, text in blocks:
-                    own.setdefault(path, []).append(text)
-                for path, children in styles.items():
-                    if children:
-                        found[host, path, "presentation", children] += 1
-                    if path in own:
-                        found[host, path, "content", xxhash.xxh64_hexdigest("\n".join(own[path]))] += 1
-                found[host, "", "content", ""] += 1
-            keys = list(found)
-            columns = [pa.array([k[i] for k in keys], pa.string()) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found.values(), pa.int64())],
-                                             names=["host", "path", "feature", "value", "pages"])
-
-    counts = (pages.select("host", "html").mapInArrow(run, "host string, path string, feature string, value string, pages long")
-              .groupBy("host", "path", "feature", F.xxhash64("value").alias("value")).agg(F.sum("pages").alias("pages")))
+            rows = []
+            for html in batch.column(1):
+                page = read_page(html.as_py())
+                judged = [i for i in range(1, len(page.paths)) if page.texts[i]]
+                # The same text elsewhere in the page is something else.
+                rows.append((xxhash.xxh64_intdigest("\n".join(text for _, _, text in page.main_blocks())) - (1 << 63),
+                             [page.paths[i] for i in judged], [page.looks[i] for i in judged],
+                             [hash((page.paths[i], page.texts[i])) for i in judged]))
+            numbers, *lists = zip(*rows) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(numbers, pa.int64()), *(pa.array(values, pa.list_(pa.int64())) for values in lists)],
+                names=["host", "page", "path", "look", "text"])
+
+    different = (pages.select("host", "html").mapInArrow(run, "host string, page long, path array<long>, look array<long>, text array<long>")
+                 .groupBy("host", "page").agg(F.first(F.arrays_zip("path", "look", "text")).alias("branches")))
+    branches = different.select("host", F.inline("branches"))
+    features = branches.select("host", "path", F.explode(F.array(
+        F.struct(F.lit("presentation").alias("feature"), F.col("look").alias("value")),
+        F.struct(F.lit("content").alias("feature"), F.col("text").alias("value")))).alias("f")).select("host", "path", "f.*")
+    counts = written(features.groupBy("host", "path", "feature", "value").agg(F.count("*").alias("pages")), "site-style")
     entropy = F.log("pages") - F.col("weighted") / F.col("pages")
-    nodes = (counts.groupBy("host", "path", "feature")
-             .agg(F.sum("pages").alias("pages"), F.sum(F.col("pages") * F.log("pages")).alias("weighted"))
-             .withColumn("importance", F.when(F.col("pages") > 1, entropy / F.log("pages")).otherwise(1.0))
-             .groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("importance").alias("importance")))
-    steps = F.split("path", "/")
-    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
-    return (nodes.select("host", F.explode(above).alias("branch"), "path", "pages", "importance")
-            .groupBy("host", F.col("branch").alias("path"))
-            .agg(F.max("pages").alias("pages"), F.max("importance").alias("importance")))
+    unimportant = (counts.groupBy("host", "path", "feature")
+                   .agg(F.sum("pages").alias("pages"), F.sum(F.col("pages") * F.log("pages")).alias("weighted"))
+                   .filter(F.col("pages") >= LEAST_PAGES)
+                   .groupBy("host", "path").agg(F.max(entropy / F.log("pages")).alias("importance"))
+                   .filter(F.col("importance") < LEAST_IMPORTANCE))
+    shared = counts.filter((F.col("feature") == "content") & (F.col("pages") >= LEAST_PAGES))
+    return (shared.join(unimportant, ["host", "path"]).groupBy("host").agg(F.collect_list("value").alias("removed")))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per input row: ``id_col``, ``url_col``, text and n_chars (code points).
 
     Null and empty pages give an empty text; pages without a host share no tree.
-    The branches to remove are at most 1 / ``LEAST_SHARE`` times a page's elements
-    for each host.
     """
     host = F.lower(F.regexp_extract(text_of(url_col), r"^[A-Za-z]+://([^/?#:]+)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), text_of(html_col).alias("html"))
-    style = written(site_style(rows.filter("host <> ''")), "site-style")
-    sizes = style.filter("path = ''").select("host", F.col("pages").alias("host_pages"))
-    removed = (style.join(sizes, "host").filter(
-        (F.col("path") != "") & (F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES)
-        & (F.col("pages") >= LEAST_SHARE * F.col("host_pages")))
-        .groupBy("host").agg(F.collect_list("path").alias("removed")))
+    removed = written(site_style(rows.filter("host <> ''")), "site-branches")
     schema = pages.select(id_col, url_col).schema.add("text", "string").add("n_chars", "long")
 
     def run(batches):
@@ -227,7 +254,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], names=schema.names)
 
-    return rows.join(written(removed, "site-branches"), "host", "left").select("id", "url", "html", "removed").mapInArrow(run, schema)
+    return rows.join(removed, "host", "left").select("id", "url", "html", "removed").mapInArrow(run, schema)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
