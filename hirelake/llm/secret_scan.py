@@ -35,6 +35,11 @@ ENTROPY_LIMITS = [("hex_entropy", r"^[0-9A-Fa-f]+$", 3.0), ("lower_entropy", r"^
                   ("base64_entropy", r"", 3.9)]
 #: Candidates that are never secrets.
 ALLOWED = [r"^[A-Za-z]?[a-z]+$", r"^[A-Z]+$", r"^[0-9/_-]+$", r"(?i)example|sample|dummy"]
+#: Paths, names and dates are made of words, and are never secrets either.  Such a string has nothing of one of these:
+#: digits beside letters, capitals that start no word, long numbers; or other than small letters and digits, very short
+#: words, five consonants in a row, long numbers.  One in 60 random strings of 20 small letters and digits has neither.
+BREAKS_OF_WORDS = [r"[0-9][A-Za-z]|[A-Za-z][0-9]|[A-Z](?![a-z])|[0-9]{5}",
+                   r"[^a-z0-9]|(?<![a-z])[a-z]{1,3}(?![a-z])|[b-df-hj-np-tv-xz]{5}|[0-9]{5}"]
 
 _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
 _KINDS = [form[0] for form in FORMS] + [name for name, _, _ in ENTROPY_LIMITS]
@@ -66,30 +71,39 @@ def _weight(n: Column) -> Column:
     return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
 
 
-def _count(char: Column, window: Column) -> Column:
-    return F.length(window) - F.length(F.replace(window, char, F.lit("")))
-
-
 def _random_part(value: Column, limit: Column) -> Column:
     """From the first to the last window of ``value`` above ``limit``: struct(first, last), null if none.
 
-    ``sum`` is the sum of n * log2(n) over the counts n of the window's characters."""
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-
-    def step(done, i):
-        full = F.substring(value, F.greatest(i - WINDOW + 1, F.lit(1)), F.least(i, F.lit(WINDOW)))
-        leaves = _count(F.substring(full, 1, 1), full)
-        left = F.when(i >= WINDOW, done["sum"] + _weight(leaves - 1) - _weight(leaves)).otherwise(done["sum"])
-        rest = F.when(i >= WINDOW, F.substring(full, 2, WINDOW)).otherwise(full)
-        enters = _count(F.substring(value, i + 1, F.lit(1)), rest)
-        total = left + _weight(enters + 1) - _weight(enters)
-        random = (i >= WINDOW - 1) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= limit)
-        return F.struct(
-            total.alias("sum"),
-            F.when(random, F.coalesce(done["first"], i - WINDOW + 1)).otherwise(done["first"]).alias("first"),
-            F.when(random, i + 1).otherwise(done["last"]).alias("last"))
+    ``counts`` has one letter for each ASCII character, A for none in the window, B for
+    one and so on.  ``sum`` is the sum of n * log2(n) over these counts n.  A step
+    changes both by the character that leaves and the one that enters.  ``limit`` is
+    carried along, as Spark would otherwise derive it from the whole string at each step."""
+    none = F.lit(None).cast("int")
+    start = F.struct(limit.alias("limit"), F.lit(0).alias("at"), F.lit(0.0).alias("sum"), F.lit("A" * 128).alias("counts"), none.alias("first"), none.alias("last"))
+
+    def moved(done, char, by):
+        place = F.ascii(char) + 1
+        n = F.ascii(F.substring(done["counts"], place, F.lit(1))) - ord("A")
+        return F.when(char.isNull(), done).otherwise(F.struct(
+            done["limit"].alias("limit"), done["at"].alias("at"), (done["sum"] + _weight(n + by) - _weight(n)).alias("sum"),
+            F.overlay(done["counts"], F.char(n + by + ord("A")), place, F.lit(1)).alias("counts"),
+            done["first"].alias("first"), done["last"].alias("last")))
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, step)
+    def step(done, pair):
+        at = done["at"] + 1
+        random = (at >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - done["sum"] / WINDOW >= done["limit"])
+        return F.struct(done["limit"].alias("limit"), at.alias("at"), done["sum"].alias("sum"), done["counts"].alias("counts"),
+                        F.when(random, F.coalesce(done["first"], at - WINDOW)).otherwise(done["first"]).alias("first"),
+                        F.when(random, at).otherwise(done["last"]).alias("last"))
+
+    # Each change is a step of its own, so that Spark calculates it once: out, in, then the verdict.
+    characters = F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0))
+    leaving = F.concat(F.array_repeat(F.lit(None).cast("string"), WINDOW), characters)
+    changes = F.flatten(F.zip_with(leaving, characters, lambda out, in_: F.when(in_.isNotNull(), F.array(
+        F.struct(out.alias("char"), F.lit(-1).alias("by")), F.struct(in_.alias("char"), F.lit(1).alias("by")),
+        F.struct(F.lit(None).cast("string").alias("char"), F.lit(0).alias("by")))).otherwise(
+        F.array().cast("array<struct<char:string,by:int>>"))))
+    return F.aggregate(changes, start, lambda done, c: F.when(c["by"] == 0, step(done, c)).otherwise(moved(done, c["char"], c["by"])))
 
 
 def _without_known(s: Column) -> Column:
@@ -120,7 +134,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         value = (lambda s: F.regexp_extract(s["value"], pattern, group)) if group else (lambda s: s["value"])
         return F.filter(_placed(F.col("text"), pattern, F.col(kind), F.lit(kind)), lambda s: F.length(value(s)) >= least)
 
-    allowed = lambda s: F.rlike(s["value"], F.lit("|".join(f"(?:{p})" for p in ALLOWED)))
+    def allowed(s):
+        words = [~F.rlike(s["value"], F.lit(breaks)) for breaks in BREAKS_OF_WORDS]
+        return F.rlike(s["value"], F.lit("|".join(f"(?:{p})" for p in ALLOWED))) | words[0] | words[1]
+
     rows = rows.select("id", F.array_sort(F.concat(*[known(*form) for form in FORMS])).alias("known"),
                        _placed(F.col("text"), LONG_STRING, F.col("long"), F.lit("")).alias("long"))
     rows = rows.withColumn("long", F.filter(F.flatten(F.transform("long", _without_known)), lambda s: ~allowed(s)))
