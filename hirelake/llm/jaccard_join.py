@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -393,21 +393,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
+                         text_col: str = "text", row: Column | None = None) -> DataFrame:
     """One row of each group, with all its columns: the one with the smallest id.
 
-    Rows go by a number of their own, so rows that repeat an id or lack one are
-    told apart; those without an id stay only where no other row of the group has
-    one.  Rows that a fixed-size filter of the dropped ones doesn't know pass
-    without a shuffle."""
-    numbered = written(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                                   F.monotonically_increasing_id().alias("row")), "numbered-rows")
+    ``row`` tells every two rows apart and stays the same when ``docs`` is read again,
+    such as the place of a row in a stored table.  Without it the rows are written once
+    more with numbers of their own.  So rows that repeat an id or lack one are told
+    apart; those without an id stay only where no other row of the group has one.
+    Rows that a fixed-size filter of the dropped ones doesn't know pass without a
+    shuffle."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    numbered = (docs.select(whole, row.cast("string").alias("row")) if row is not None else
+                written(docs.select(whole, F.monotonically_increasing_id().cast("string").alias("row")), "numbered-rows"))
     id_ = F.col("doc").getField(id_col)
     named = F.struct(id_.isNull().alias("unknown"), id_.alias("id"), F.col("row"))
     groups = near_duplicates(numbered.select(named.alias("id"), F.col("doc").getField(text_col).alias("text")), words, percent, "id")
     dropped = written(groups.filter(F.col("id.row") != F.col("component_id.row"))
-                      .select(F.md5(F.col("id.row").cast("string")).alias("digest")), "near-copies")
-    rows = numbered.select("doc", F.md5(F.col("row").cast("string")).alias("digest"))
+                      .select(F.md5("id.row").alias("digest")), "near-copies")
+    rows = numbered.select("doc", F.md5("row").alias("digest"))
     flagged = with_hit_flag(rows, "digest", hit_cells(dropped, "digest", 1), "maybe_dropped")
     kept = flagged.filter("maybe_dropped").join(dropped.select("digest"), "digest", "left_anti")
     return flagged.filter(~F.col("maybe_dropped")).select("doc").unionByName(kept.select("doc")).select("doc.*")

@@ -1,13 +1,16 @@
 """Mixing sources to target weights in blocks of equal word counts.
 
 Every source gets a target: its weight's share of all words, but at most
-``max_repeats`` times what it has, the excess going to the others by weight.  A
-target is cut into equal blocks of words and a part block for what remains, so
-small sources get their target too.  Blocks are lined up by how far into their
-source's target they lie, and consecutive ones form the shards, so each shard gets
-quotas close to the targets.  Each source's
-documents, shuffled by a seed, form one stream of words; its blocks are taken
-from the start of that stream, and again from the start once it is used up.
+``max_repeats`` times what it has, the excess going to the others by weight.
+
+The mix is a fixed number of equal blocks of words, dealt out by Sainte-Laguë: a
+source with n blocks asks for the next with its target divided by n + 1/2, and the
+highest quotients win.  The blocks that a source wins are what the mix takes of it.
+Where they miss its target by more than ``SLACK``, as they may for a source of a few
+blocks, a part block makes up for it.  Blocks in the order in which they were won
+form the shards, so each shard gets whole-number quotas close to the targets.  Each
+source's documents, shuffled by a seed, form one stream of words; its blocks are
+taken from the start of that stream, and again from the start once it is used up.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from hirelake.llm.common import WORD, label, read, text_of, with_running_total,
 #: Words of a mix over the words of a block.
 BLOCKS = 1 << 16
 SHARDS = 64
+#: The share of a target by which whole blocks may miss it.
+SLACK = 0.02
 SLICES = 4096
 
 
@@ -45,20 +50,19 @@ def targets(sizes: DataFrame, weights: list[float], max_repeats: float) -> DataF
 
 
 def block_quotas(goals: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS) -> DataFrame:
-    """The mix's blocks: (source, nth block of the source, shard).
-
-    A source with less than one block lies anywhere in the mix, by its name."""
-    everything = Window.partitionBy()
-    share = F.col("target") / F.sum("target").over(everything) * blocks
-    seats = (goals.withColumn("share", share).filter("share > 0")
-             .select("source", "share", F.explode(F.expr("sequence(0L, cast(ceil(share) as bigint) - 1)")).alias("nth"))
-             .withColumn("part", F.least(F.lit(1.0), F.col("share") - F.col("nth"))))
-    place = F.when(F.col("share") < 1, F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
-                   ).otherwise((F.col("nth") + F.col("part") / 2) / F.col("share"))
-    ahead = Window.orderBy("place", "source", "nth").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("part").over(ahead), F.lit(0.0))
-    return seats.withColumn("place", place).select(
-        "source", "nth", F.least(F.floor(before * shards / blocks + 1e-6), F.lit(shards - 1)).cast("int").alias("shard"))
+    """The mix's blocks: (source, nth block of the source, won, shard).
+
+    Those not won are what a target has beyond the blocks that its source won."""
+    share = F.col("target") / F.sum("target").over(Window.partitionBy()) * blocks
+    asked = (goals.withColumn("share", share).filter("share > 0")
+             .select("source", "share", F.explode(F.expr("sequence(0L, cast(ceil(share) as bigint))")).alias("nth"))
+             .withColumn("place", (F.col("nth") + 0.5) / F.col("share")))  # one over the quotient
+    order = Window.orderBy("place", "source", "nth")
+    seats = (asked.withColumn("won", F.row_number().over(order) <= blocks).filter("won or nth < share")
+             .withColumn("part", F.when(F.col("won"), 1.0).otherwise(F.least(F.lit(1.0), F.col("share") - F.col("nth")))))
+    before = F.coalesce(F.sum("part").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    return seats.select("source", "nth", "won",
+                        F.least(F.floor(before * shards / blocks + 1e-6), F.lit(shards - 1)).cast("int").alias("shard"))
 
 
 def _drawn(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
@@ -78,9 +82,11 @@ def _taken(rows: DataFrame, weights: list[float], max_repeats: int, blocks: int,
     """``rows`` (the fields of ``mix``) with what the mix takes of each."""
     goals = written(targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "mix-targets")
     quotas = written(block_quotas(goals, blocks, shards), "mix-blocks")
-    everything = Window.partitionBy()
-    takes = (goals.withColumn("block", F.sum("target").over(everything) / blocks)
-             .withColumn("take", F.least(F.round("target").cast("long"), F.col("source_size") * max_repeats)))
+    won = F.coalesce("won_blocks", F.lit(0)) * F.col("block")
+    words = F.when(F.abs(won - F.col("target")) <= SLACK * F.col("target"), won).otherwise(F.col("target"))
+    takes = (goals.withColumn("block", F.sum("target").over(Window.partitionBy()) / blocks)
+             .join(quotas.groupBy("source").agg(F.count_if("won").alias("won_blocks")), "source", "left")
+             .withColumn("take", F.least(F.round(words).cast("long"), F.col("source_size") * max_repeats)).drop("won_blocks"))
     stream = with_running_total(rows, ["source"], "slice", [F.col(c) for c in _ORDER], F.col("size"), "start")
     passes = F.when(F.col("source_size") > 0, F.expr("take div source_size")).otherwise(F.lit(0))
     rest = F.when(F.col("source_size") > 0, F.expr("take % source_size - start")).otherwise(F.lit(0))
@@ -88,7 +94,7 @@ def _taken(rows: DataFrame, weights: list[float], max_repeats: int, blocks: int,
              .withColumn("part", F.greatest(F.lit(0), F.least(rest, F.col("size"))))
              .withColumn("taken", (F.col("passes") * F.col("size") + F.col("part")).cast("long"))
              .withColumn("nth", F.when(F.col("taken") > 0, F.floor(F.col("start") / F.col("block")))))
-    return mixed.join(quotas, ["source", "nth"], "left")
+    return mixed.join(quotas.drop("won"), ["source", "nth"], "left")
 
 
 def mix_sources(docs: DataFrame, weights: list[float], max_repeats: int = 3, seed: int = 0,

@@ -135,10 +135,34 @@ def test_sources_smaller_than_a_block_get_their_target(spark):
         taken[source[r.doc_id]] += r.taken
         target[source[r.doc_id]] = r.target
         assert (r.shard is not None) == (r.taken > 0)
-    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
+    assert all(abs(taken[s] - target[s]) <= max(1, source_mix.SLACK * target[s]) for s in target)
+    assert abs(taken["s9"] - target["s9"]) <= 1
     assert source_mix.repeat_rows(docs, [5, 2, 1], blocks=16).filter("doc_id = 500").count() == 3
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    target = {"0a": 5310.0, "0b": 2000.0, "0c": 999.0, "0d": 12.0, "1": 40.5}
+    goals = spark.createDataFrame([(s, 10_000, t) for s, t in target.items()], "source string, source_size long, target double")
+    won = collections.Counter()
+    for _ in range(300):
+        won[max(target, key=lambda s: target[s] / (won[s] + 0.5))] += 1
+    rows = source_mix.block_quotas(goals, 300, 10).collect()
+    assert collections.Counter(r.source for r in rows if r.won) == +won
+    assert {r.shard for r in rows} == set(range(10)) and ("0d", 0, False) in {r[:3] for r in rows}
+
+
+def test_mix_takes_the_blocks_that_were_won(spark):
+    docs = spark.createDataFrame([(i, prose(i, 100), f"s{i % 5 // 2}") for i in range(1000)], "doc_id long, text string, source string")
+    rows = source_mix.mix_sources(docs, [5, 2, 1], blocks=1001).collect()
+    taken, target = collections.Counter(), {}
+    for r in rows:
+        taken[f"s{r.doc_id % 5 // 2}"] += r.taken
+        target[f"s{r.doc_id % 5 // 2}"] = r.target
+    block = sum(target.values()) / 1001
+    for s in target:  # whole blocks, not the exact target
+        assert abs(taken[s] / block - round(taken[s] / block)) < 0.01 and 1 < abs(taken[s] - target[s]) <= 0.02 * target[s]
+
+
 def test_shards_match_the_mixture(spark):
     docs = documents(spark)
     rows = sharding.mixture_shards(docs, 5).collect()
