@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.llm import byte_bpe, exact_dedup, jaccard_join, quality, source_mix
 from hirelake.llm.common import read, written
@@ -27,8 +28,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    return jaccard_join.drop_near_duplicates(docs, words=5, percent=80)
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    ``docs`` is a stored table, in which its file and place there tell a row apart."""
+    row = F.md5(F.concat_ws(":", "_metadata.file_path", "_metadata.row_index"))
+    return jaccard_join.drop_near_duplicates(docs, words=5, percent=80, row=row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
