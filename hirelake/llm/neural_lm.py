@@ -84,11 +84,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _log_sum(scores: np.ndarray) -> np.ndarray:
-    """log(sum(exp(row))) of each row; overwrites ``scores``."""
-    most = scores.max(1)
-    scores -= most[:, None]
-    return most + np.log(np.exp(scores, out=scores).sum(1))
+def _log_sum(guess: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """log(sum(exp(scores))) of each guess against all rows of a table.
+
+    Scores are nearly always small enough for exp as they are; sums that overflow or
+    vanish are done again relative to the largest score."""
+    scores = guess @ rows.T
+    with np.errstate(over="ignore", divide="ignore"):
+        total = np.log(np.exp(scores, out=scores) @ np.ones(len(rows), np.float32))
+    odd = np.flatnonzero(~np.isfinite(total))
+    if len(odd):
+        scores = guess[odd] @ rows.T
+        most = scores.max(1)
+        total[odd] = most + np.log(np.exp(scores - most[:, None]).sum(1))
+    return total
 
 
 class LogBilinear:
@@ -222,9 +231,9 @@ class LogBilinear:
             for at in range(ends[group], ends[group + 1], step):
                 rows = order[at:min(at + step, ends[group + 1])]
                 guess = self._guess(far[rows], near[rows])
-                total = guess @ classes[group] - _log_sum(guess @ classes.T)
+                total = guess @ classes[group] - _log_sum(guess, classes)
                 if b - a > 1:
-                    total += np.einsum("ij,ij->i", guess, words[word[rows]]) - _log_sum(guess @ words[a:b].T)
+                    total += np.einsum("ij,ij->i", guess, words[word[rows]]) - _log_sum(guess, words[a:b])
                 score[rows] = total
         return score.astype(np.float64) / np.log(10)
 

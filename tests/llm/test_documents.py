@@ -228,6 +228,14 @@ def test_every_repeated_word_depends_on_its_context(spark):
     assert (after(0, words) != after(700, words)).all()
 
 
+def test_log_sums_of_large_scores():
+    table = np.float32([[300], [-300], [1], [299]])
+    guess = np.float32([[1], [0.1], [-1], [0], [2]])
+    scores = guess.astype(np.float64) @ table.T
+    assert np.allclose(neural_lm._log_sum(guess, table), np.logaddexp.reduce(scores, axis=1), rtol=1e-5)
+    assert np.allclose(neural_lm._log_sum(guess, -np.abs(table) * 9), np.logaddexp.reduce(guess.astype(np.float64) @ (-np.abs(table) * 9).T, axis=1), rtol=1e-5)
+
+
 def test_empty_tables(spark):
     none = empty(spark)
     for result in (exact_dedup.exact_copies(none), jaccard_join.near_duplicates(none), source_mix.mix_sources(none, [5, 2, 1]),
