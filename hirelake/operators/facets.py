@@ -7,7 +7,7 @@ values are plain ``distinct`` aggregates over the pruned ``address_*`` columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.listing import DEFAULT_AS_OF, fresh
@@ -66,6 +66,28 @@ def facet_keywords(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
     return facet_keywords_frames(t.postings, t.tag_terms, as_of)
 
 
+def filter_menu(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every entry of the listing's filter menu that a fresh post has, numbered in display order.
+
+    Entries are sorted without regard to case.  A facet has as many as there are regions
+    or dictionary terms, so numbering them in one place is no burden."""
+    t = Tables(spark, root)
+    posts = fresh_live_posts(t.postings, as_of)
+    nothing = F.lit(None).cast("string")
+    entry = lambda facet, parent, value: [F.lit(facet).alias("facet"), parent.alias("parent"), value.alias("value")]
+    tags = posts.select(F.explode(F.array_distinct(F.concat(
+        F.transform(F.coalesce("stack_ids", F.array()), lambda x: F.struct(F.lit("stack").alias("kind"), x.alias("term_code"))),
+        F.transform(F.coalesce("keyword_codes", F.array()), lambda x: F.struct(F.lit("keyword").alias("kind"), x.alias("term_code"))))))
+        .alias("tag")).distinct().select("tag.*")
+    tags = t.tag_terms.select("kind", "term_code", "name", "category").join(tags, ["kind", "term_code"], "left_semi")
+    entries = (posts.select(*entry("address_upper", nothing, F.col("address_upper")))
+               .union(posts.filter("address_upper is not null").select(*entry("address_lower", F.col("address_upper"), F.col("address_lower"))))
+               .union(tags.select("kind", F.when(F.col("kind") == "stack", F.col("category")).alias("parent"), "name"))
+               .filter("value is not null").distinct())
+    order = Window.partitionBy("facet").orderBy(F.lower("parent"), "parent", F.lower("value"), "value")
+    return entries.select("facet", F.row_number().over(order).alias("position"), "parent", "value")
+
+
 def facet_stacks_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Stack names per category, sorted by code point, for the stack picker."""
     terms = Tables(spark, root).tag_terms
@@ -206,3 +228,16 @@ FROM (SELECT DISTINCT jobpost_id, unnest(keyword_codes) AS code FROM postings WH
 JOIN tag_terms t ON t.kind = 'keyword' AND t.term_code = s.code
 GROUP BY s.jobpost_id
 """
+
+#: The filter menu on 1 July 2024.
+FILTER_MENU_SQL = """
+WITH fresh AS (SELECT * FROM postings WHERE deleted_dtm IS NULL AND updated_dtm > TIMESTAMP '2024-06-30'),
+entries AS (
+  SELECT 'address_upper' AS facet, NULL AS parent, address_upper AS value FROM fresh
+  UNION SELECT 'address_lower', address_upper, address_lower FROM fresh WHERE address_upper IS NOT NULL
+  UNION SELECT 'stack', category, name FROM tag_terms WHERE kind = 'stack' AND term_code IN (SELECT unnest(stack_ids) FROM fresh)
+  UNION SELECT 'keyword', NULL, name FROM tag_terms WHERE kind = 'keyword' AND term_code IN (SELECT unnest(keyword_codes) FROM fresh))
+SELECT facet, row_number() OVER (PARTITION BY facet ORDER BY lower(parent) NULLS FIRST, parent NULLS FIRST, lower(value), value) AS position,
+       parent, value
+FROM entries WHERE value IS NOT NULL
+"""

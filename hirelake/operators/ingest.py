@@ -316,6 +316,21 @@ def geocode_join(spark: SparkSession, root: str) -> DataFrame:
     return geocode_join_frames(feed_posts(t), t.geo_places)
 
 
+def incoming_posts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The posts of all feeds in the form of the post table, with regions and coordinates.
+
+    Posts without an id or title are left out; those of unknown companies are not."""
+    t = Tables(spark, root)
+    posts = feed_posts(t, as_of).filter(F.col("source_id").isNotNull() & F.col("title").rlike(r"(?U)\S"))
+    logos = feed_b_normalize_frames(t.feed_b_raw).select(F.lit("B").alias("source"), "source_id", "image_url")
+    places = geocode_join_frames(posts, t.geo_places).drop("original_address")
+    return posts.join(places, ["source", "source_id"], "left").join(logos, ["source", "source_id"], "left").select(
+        "source", "source_id", "title", "company_name", F.coalesce("content", F.lit("")).alias("content"), "salary",
+        F.concat(F.lit("site_"), F.lower("source")).alias("original_site_name"), "original_url",
+        F.coalesce("original_img_url", "image_url").alias("original_img_url"), "posted_dtm", "deadline_dtm", "original_address",
+        "address_upper", "address_lower", "longitude", "latitude")
+
+
 # ---------------------------------------------------------------- quarantine
 
 def _json_rejects(raw: DataFrame, schema, source: str, title_field: str, active_only: bool) -> DataFrame:

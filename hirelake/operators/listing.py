@@ -73,6 +73,8 @@ class ListingQuery:
     equals: dict[str, object] = field(default_factory=dict)
     #: ``asc`` or ``desc`` instead of the sort's own direction.
     direction: str | None = None
+    #: ``open`` or ``fresh`` posts, whatever the sort and search would list.
+    show: str | None = None
     limit: int = PAGE_SIZE
     page: int = 1
     as_of: str = DEFAULT_AS_OF
@@ -83,6 +85,8 @@ class ListingQuery:
         return (self.page - 1) * self.limit
 
     def base_filter(self) -> Column:
+        if self.show is not None:
+            return is_open(self.as_of) if self.show == "open" else fresh(self.as_of)
         if self.search is not None:
             return fresh(self.as_of)
         if self.sort in ("recent", "popular", "ending"):
@@ -197,6 +201,20 @@ def listing(spark: SparkSession, root: str, q: ListingQuery) -> DataFrame:
     return listing_frames(t.postings, t.firms, t.member_likes, TagDictionary.load(t.tag_terms), q)
 
 
+def browse_posts(spark: SparkSession, root: str, sort: str = "popular", order: str = "asc", search: str = "개발",
+                 stacks: tuple[str, ...] = ("Java",), keyword_codes: tuple[int, ...] = (), equals: dict[str, object] | None = None,
+                 page: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One page of the listing with every filter at once, in either direction.
+
+    Recent, popular and soon ending posts are open ones; posts by latest deadline and
+    any other sort list fresh ones.  Without ``equals`` the posts of site A are listed;
+    pass {} for all sites."""
+    opened = sort in ("recent", "popular") or sort == "ending" and order == "asc"
+    return listing(spark, root, ListingQuery(
+        sort=sort, direction=order, show="open" if opened else "fresh", search=search or None, stacks=list(stacks),
+        codes=list(keyword_codes), equals={"original_site_name": "site_a"} if equals is None else equals, page=page, as_of=as_of))
+
+
 def stale_open_posts(spark: SparkSession, root: str, days: int = 7, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Open posts that no load has updated for more than ``days`` days, for re-checking at their source site.
 
@@ -395,3 +413,20 @@ OPEN_LIVE_POSTS_SQL = """
 SELECT jobpost_id, company_id, title, updated_dtm, deadline_dtm FROM postings
 WHERE deleted_dtm IS NULL AND deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00'
 """
+
+
+#: browse_posts as it is called without arguments.
+OPEN_JAVA_POSTS_OF_SITE_A_LEAST_LIKED_SQL = """
+WITH names AS (
+  SELECT jobpost_id, list(t.name) FILTER (t.kind = 'stack') AS stacks, list(t.name) AS tags
+  FROM (SELECT jobpost_id, unnest(list_concat(stack_ids, keyword_codes)) AS term_code FROM postings) JOIN tag_terms t USING (term_code)
+  GROUP BY jobpost_id),
+found AS (
+  SELECT p.*, f.company_name, (SELECT count(*) FROM member_likes l WHERE l.jobpost_id = p.jobpost_id) AS likes_count
+  FROM postings p LEFT JOIN firms f USING (company_id) JOIN names n ON n.jobpost_id = p.jobpost_id
+  WHERE p.deleted_dtm IS NULL AND p.deadline_dtm >= TIMESTAMP '2024-07-01' AND original_site_name = 'site_a'
+    AND list_contains(n.stacks, 'Java')
+    AND contains(lower(concat_ws(chr(0), f.company_name, p.title, p.address_upper, p.address_lower, p.content, array_to_string(n.tags, chr(0)))), '개발'))
+SELECT jobpost_id, title, company_name, salary, deadline_dtm, updated_dtm, views, likes_count, count(*) OVER () AS total_count
+FROM found ORDER BY likes_count, views NULLS FIRST, jobpost_id LIMIT 16
+"""

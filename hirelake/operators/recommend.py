@@ -265,6 +265,14 @@ def recommend_user(spark: SparkSession, root: str, user_id: int | None = None,
     )
 
 
+def recommend_filtered(spark: SparkSession, root: str, user_id: int | None = None, search: str = "개발",
+                       stacks: tuple[str, ...] = ("Java",), keyword_codes: tuple[int, ...] = (),
+                       equals: dict[str, object] | None = None, page: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One page of a member's recommendations, narrowed as the listing is; scores stay those of the whole list."""
+    only = ListingQuery(search=search, stacks=list(stacks), codes=list(keyword_codes), equals=equals or {})
+    return recommend_user(spark, root, user_id, as_of, only.limit, (page - 1) * only.limit, only)
+
+
 def branch_member(posts: DataFrame, members: DataFrame, member_likes: DataFrame,
                   located: bool, stacks: bool, likes: bool) -> int | None:
     """Smallest member whose profile has exactly the given parts: a location,
@@ -384,12 +392,35 @@ def _member_pairs(member_stacks: DataFrame, post_stacks: DataFrame, profile: Dat
                           *[F.max(c).over(per_member).alias(f"{c}_hi") for c in ("sm", "km")])
 
 
-def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
-                         member_likes: DataFrame, k: int = 10) -> DataFrame:
-    cand = candidates(posts, firms).select(
+def all_candidates(posts: DataFrame, firms: DataFrame) -> DataFrame:
+    return candidates(posts, firms).select(
         "jobpost_id", "stack_ids", "keyword_codes", "salary", "avg_salary",
         F.col("longitude").alias("plon"), F.col("latitude").alias("plat"),
         F.size("keyword_codes").alias("n_codes"))
+
+
+@dataclass
+class EveryMember:
+    """Scores of all members at once: those with stacks or liked keywords by pairs
+    (``scored``), the others by place (``at_places``)."""
+
+    users: DataFrame
+    scored: DataFrame
+    loc: DataFrame
+    loc_stats: DataFrame
+    ranges: dict[str, Column]
+
+    def at_places(self, cand: DataFrame) -> DataFrame:
+        """Scores of these posts for each member location, for members with neither stacks nor liked keywords."""
+        near = _null_safe_join(cand.select("jobpost_id", "plon", "plat", "salary", "avg_salary"),
+                               _null_safe_join(self.loc, self.loc_stats, ["ulon", "ulat"]), ["plon", "plat"])
+        none, r = F.lit(None), self.ranges
+        terms = score_terms(F.col("d"), F.col("d_lo"), F.col("d_hi"), none, none, none, none, none, none,
+                            F.col("salary"), r["sal_lo"], r["sal_hi"], F.col("avg_salary"), r["avg_lo"], r["avg_hi"])
+        return total_score(near.select("ulon", "ulat", "jobpost_id", *[c.alias(n) for n, c in terms.items()]))
+
+
+def score_everyone(cand: DataFrame, members: DataFrame, profile: DataFrame) -> EveryMember:
     g = cand.agg(F.min("salary").alias("sal_lo"), F.max("salary").alias("sal_hi"),
                  F.min("avg_salary").alias("avg_lo"), F.max("avg_salary").alias("avg_hi")).first()
 
@@ -403,7 +434,6 @@ def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
         F.when(located, F.col("longitude")).alias("ulon"),
         F.when(located, F.col("latitude")).alias("ulat"),
         (F.size(F.filter("stack_ids", lambda x: x.isNotNull())) > 0).alias("has_s"))
-    profile = liked_keyword_profile(posts, member_likes)
     users = (users.join(profile.select("user_id").distinct().withColumn("has_k", F.lit(True)), "user_id", "left")
              .withColumn("has_k", F.coalesce("has_k", F.lit(False))))
 
@@ -430,14 +460,22 @@ def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
     d_pair = F.when(F.col("ulat").isNotNull() & F.col("plat").isNotNull()
                     & F.col("ulon").isNotNull() & F.col("plon").isNotNull(),
                     great_circle_km(F.col("ulat"), F.col("ulon"), F.col("plat"), F.col("plon")))
+    ranges = {name: glit(name) for name in ("sal_lo", "sal_hi", "avg_lo", "avg_hi")}
     terms = score_terms(d_pair, F.col("d_lo"), F.col("d_hi"),
                         F.col("sm"), F.col("sm_lo"), F.col("sm_hi"),
                         F.col("km"), F.col("km_lo"), F.col("km_hi"),
                         F.col("salary"), glit("sal_lo"), glit("sal_hi"),
                         F.col("avg_salary"), glit("avg_lo"), glit("avg_hi"))
+    scored = total_score(pairs.select("user_id", "jobpost_id", *[c.alias(n) for n, c in terms.items()]))
+    return EveryMember(users, scored, loc, loc_stats, ranges)
+
+
+def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
+                         member_likes: DataFrame, k: int = 10) -> DataFrame:
+    cand = all_candidates(posts, firms)
+    every = score_everyone(cand, members, liked_keyword_profile(posts, member_likes))
     by_user = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("jobpost_id").asc())
-    ranked_sk = (total_score(pairs.select("user_id", "jobpost_id", *[c.alias(n) for n, c in terms.items()]))
-                 .withColumn("rank", F.row_number().over(by_user))
+    ranked_sk = (every.scored.withColumn("rank", F.row_number().over(by_user))
                  .filter(F.col("rank") <= k)
                  .select("user_id", "rank", "jobpost_id", "score"))
 
@@ -447,25 +485,18 @@ def recommend_all_frames(posts: DataFrame, firms: DataFrame, members: DataFrame,
     const_terms = score_terms(F.lit(None).cast("double"), F.lit(None), F.lit(None),
                               F.lit(None), F.lit(None), F.lit(None),
                               F.lit(None), F.lit(None), F.lit(None),
-                              F.col("salary"), glit("sal_lo"), glit("sal_hi"),
-                              F.col("avg_salary"), glit("avg_lo"), glit("avg_hi"))
+                              F.col("salary"), every.ranges["sal_lo"], every.ranges["sal_hi"],
+                              F.col("avg_salary"), every.ranges["avg_lo"], every.ranges["avg_hi"])
     plain = (plain.select("*", *[c.alias(n) for n, c in const_terms.items()])
              .withColumn("c", rest_of_score()))
     by_place = Window.partitionBy("plon", "plat").orderBy(F.col("c").desc(), F.col("jobpost_id").asc())
     top_by_place = (plain.withColumn("r", F.row_number().over(by_place))
                     .filter(F.col("r") <= k).drop("r"))
-    loc_scored = _null_safe_join(loc, loc_stats, ["ulon", "ulat"])
-    near = _null_safe_join(top_by_place.select("jobpost_id", "plon", "plat", "salary", "avg_salary"),
-                           loc_scored, ["plon", "plat"])
-    t2 = score_terms(F.col("d"), F.col("d_lo"), F.col("d_hi"),
-                     F.lit(None), F.lit(None), F.lit(None), F.lit(None), F.lit(None), F.lit(None),
-                     F.col("salary"), glit("sal_lo"), glit("sal_hi"),
-                     F.col("avg_salary"), glit("avg_lo"), glit("avg_hi"))
-    near = total_score(near.select("ulon", "ulat", "jobpost_id", *[c.alias(n) for n, c in t2.items()]))
+    near = every.at_places(top_by_place)
     by_loc = Window.partitionBy("ulon", "ulat").orderBy(F.col("score").desc(), F.col("jobpost_id").asc())
     top_by_loc = (near.withColumn("rank", F.row_number().over(by_loc)).filter(F.col("rank") <= k)
                   .select("ulon", "ulat", "rank", "jobpost_id", "score"))
-    u_plain = users.filter("not has_s and not has_k").select("user_id", "ulon", "ulat")
+    u_plain = every.users.filter("not has_s and not has_k").select("user_id", "ulon", "ulat")
     ranked_plain = _null_safe_join(u_plain, top_by_loc, ["ulon", "ulat"]).select(
         "user_id", "rank", "jobpost_id", "score")
 
@@ -479,6 +510,33 @@ def recommend_all(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return recommend_all_frames(t.postings, t.firms, t.members, t.member_likes, k)
 
 
+def recommendation_quality_frames(posts: DataFrame, firms: DataFrame, members: DataFrame, member_likes: DataFrame) -> DataFrame:
+    cand = all_candidates(posts, firms)
+    usable = member_likes.join(members.select("user_id"), "user_id", "left_semi").join(cand.select("jobpost_id"), "jobpost_id", "left_semi")
+    held = (usable.groupBy("user_id").agg(F.max(F.struct("created_dtm", "jobpost_id")).alias("last"), F.count("*").alias("n"))
+            .filter("n > 1").select("user_id", F.col("last.jobpost_id").alias("held_out_id")))
+    earlier = member_likes.join(held, "user_id").filter("jobpost_id <> held_out_id")
+    every = score_everyone(cand, members.join(held, "user_id", "left_semi"), liked_keyword_profile(posts, earlier))
+    plain = _null_safe_join(every.users.filter("not has_s and not has_k").select("user_id", "ulon", "ulat"),
+                            every.at_places(cand.filter("n_codes > 0")), ["ulon", "ulat"])
+    scores = every.scored.select("user_id", "jobpost_id", "score").unionByName(plain.select("user_id", "jobpost_id", "score")).join(held, "user_id")
+    own = F.max(F.when(F.col("jobpost_id") == F.col("held_out_id"), F.col("score"))).over(Window.partitionBy("user_id"))
+    ranks = scores.withColumn("own", own).groupBy("user_id").agg(
+        F.count("*").alias("n_kept"),
+        F.when(F.first("own").isNotNull(), F.count_if(F.col("score") > F.col("own") + 1e-9) + 1).alias("rank"))
+    return held.join(ranks, "user_id", "left").select(
+        "user_id", "held_out_id", F.coalesce("n_kept", F.lit(0)).cast("bigint").alias("n_kept"), F.col("rank").cast("bigint"))
+
+
+def recommendation_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Where the score ranks each member's last like when it only knows the earlier ones.
+
+    Members with one like have nothing to learn from and are left out; ``rank`` is null
+    where the score would not have kept the post at all."""
+    t = Tables(spark, root)
+    return recommendation_quality_frames(t.postings, t.firms, t.members, t.member_likes)
+
+
 # ---------------------------------------------------------------- profile queries
 
 def profile_hint_frames(members: DataFrame, member_likes: DataFrame, posts: DataFrame) -> DataFrame:
