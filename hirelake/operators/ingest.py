@@ -81,8 +81,15 @@ FEED_A_COLUMNS = ["source_id", "title", "company_name", "content", "deadline_dtm
                   "number_employees", "avg_salary", "corporate_type", "landed_at"]
 
 
-def feed_a_normalize(spark: SparkSession, root: str) -> DataFrame:
-    """One clean row per active source-A post (latest landing wins)."""
+def set_unreadable_aside(spark: SparkSession, raw: DataFrame, source: str, out_dir: str | None) -> None:
+    """Write the landed rows whose body is no JSON, as they landed."""
+    unreadable = raw.filter(F.try_parse_json("body").isNull()).withColumn("source", F.lit(source))
+    unreadable.write.parquet(out_dir or run_dir(spark, "unreadable_bodies"))
+
+
+def feed_a_normalize(spark: SparkSession, root: str, unreadable_dir: str | None = None) -> DataFrame:
+    """One clean row per active source-A post (latest landing wins); unreadable bodies are written apart."""
+    set_unreadable_aside(spark, Tables(spark, root).feed_a_raw, "A", unreadable_dir)
     return feed_a_normalize_frames(Tables(spark, root).feed_a_raw).select(*FEED_A_COLUMNS)
 
 
@@ -125,8 +132,9 @@ FEED_B_COLUMNS = ["source_id", "title", "company_name", "salary", "deadline_dtm"
                   "original_address", "number_employees", "homepage_url", "image_url", "landed_at"]
 
 
-def feed_b_normalize(spark: SparkSession, root: str) -> DataFrame:
-    """One clean row per source-B post (latest landing wins)."""
+def feed_b_normalize(spark: SparkSession, root: str, unreadable_dir: str | None = None) -> DataFrame:
+    """One clean row per source-B post (latest landing wins); unreadable bodies are written apart."""
+    set_unreadable_aside(spark, Tables(spark, root).feed_b_raw, "B", unreadable_dir)
     return feed_b_normalize_frames(Tables(spark, root).feed_b_raw).select(*FEED_B_COLUMNS)
 
 
