@@ -70,15 +70,20 @@ class _Powers:
         return cls.up, cls.down
 
 
-def word_codes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each word of the text in order, A-Z in lower case; the same in every task."""
-    raw = _LETTERS[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
+def coded_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of an UTF-8 text, A-Z in lower case, and the byte at which each starts."""
+    raw = _LETTERS[np.frombuffer(text, np.uint8)]
     inside = np.r_[False, (raw != 32) & ((raw < 9) | (raw > 13)), False]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
     up, down = _Powers.of(len(raw) + 1)
     total = np.r_[_U(0), np.cumsum(_CODES[raw] * up[:len(raw)])]
-    return _mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    return _mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64)), start
+
+
+def word_codes(text: str | None) -> np.ndarray:
+    """A 64-bit hash for each word of the text in order, A-Z in lower case; the same in every task."""
+    return coded_words((text or "").encode("utf-8", "surrogatepass"))[0]
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from hirelake.llm.common import read, text_of, written
-from hirelake.llm.jaccard_join import word_codes
+from hirelake.llm.jaccard_join import coded_words
 
 #: Occurrences from which a word has vectors of its own.
 LEAST_COUNT = 5
@@ -37,12 +37,12 @@ DIMENSIONS = 16
 NOISE, NOISE_WORDS = 32, 2
 STEP = 4096
 RATE = 0.03
-#: Characters of text handled together.
-SLICE_CHARS = 1 << 23
+#: Characters of text handled together, and hashed together.
+SLICE_CHARS, HASHED_CHARS = 1 << 23, 1 << 15
 #: Rows of a table that travel together when results are averaged.
 RUN = 256
 #: Scores of a class's words held together.
-CELLS = 1 << 17
+CELLS = 1 << 18
 #: The token after a text's last word.  Words are not empty, so no word has this code.
 END = np.uint64(1)
 
@@ -54,18 +54,33 @@ def held_out(id_col: str):
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % FOLDS == HELD_OUT
 
 
+def text_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token codes of all texts in one array, and the number of tokens of each text.
+
+    The texts are hashed as one, apart by line ends, since most are short."""
+    raw = [text.encode("utf-8", "surrogatepass") for text in texts]
+    codes, start = coded_words(b"\n".join(raw))
+    before_end = np.searchsorted(start, np.cumsum([len(text) + 1 for text in raw]))
+    return np.insert(codes, before_end, END), np.diff(before_end, prepend=0) + 1
+
+
 def _slices(column):
-    """Token codes of runs of texts: (all codes in one array, number of tokens of each text)."""
-    codes, held = [], 0
+    """``text_tokens`` of runs of texts."""
+    tokens, held, texts, chars = [], 0, [], 0
+    joined = lambda: tuple(map(np.concatenate, zip(*tokens)))
     for text in column:
-        text = text.as_py() or ""
-        codes.append(np.r_[word_codes(text), END])
-        held += len(text)
+        texts.append(text.as_py() or "")
+        chars += len(texts[-1])
+        if chars >= HASHED_CHARS:
+            tokens.append(text_tokens(texts))
+            held, texts, chars = held + chars, [], 0
         if held >= SLICE_CHARS:
-            yield np.concatenate(codes), np.array([len(c) for c in codes])
-            codes, held = [], 0
-    if codes:
-        yield np.concatenate(codes), np.array([len(c) for c in codes])
+            yield joined()
+            tokens, held = [], 0
+    if texts:
+        tokens.append(text_tokens(texts))
+    if tokens:
+        yield joined()
 
 
 def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -81,7 +96,10 @@ def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    x = np.clip(x, -30, 30)
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _log_sum(guess: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -150,8 +168,9 @@ class LogBilinear:
     def entries(self, codes: np.ndarray) -> np.ndarray:
         if not len(self.codes):
             return np.full(len(codes), self.other)
+        codes, which = np.unique(codes, return_inverse=True)
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return np.where(self.codes[at] == codes, self.entry[at], self.other)
+        return np.where(self.codes[at] == codes, self.entry[at], self.other).take(which)
 
     def windows(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """(two before, one before, word) as entries for each token; texts start after two ends."""
@@ -163,11 +182,10 @@ class LogBilinear:
         further[first] = end
         return np.stack([further, before, word])
 
-    def _guess(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """What the context asks of a target; the last column meets the bias."""
-        position = self.tables["position"]
-        guess = self.tables["context"].take(far, axis=0) * position[0]
-        guess += self.tables["context"].take(near, axis=0) * position[1]
+    def _guess(self, *context: np.ndarray) -> np.ndarray:
+        """What the context vectors, further one first, ask of a target; the last column meets the bias."""
+        guess = np.einsum("ij,j->ij", context[0], self.tables["position"][0])
+        guess += context[1] * self.tables["position"][1]
         guess[:, -1] = 1
         return guess
 
@@ -180,14 +198,15 @@ class LogBilinear:
         context, words, classes, position = (self.tables[name] for name in ("context", "word", "class", "position"))
         for at in range(0, windows.shape[1], STEP):
             far, near, word = windows[:, at:at + STEP]
-            guess, own = self._guess(far, near), self.group[word]
+            sides, own = [context.take(side, axis=0) for side in (far, near)], self.group[word]
+            guess = self._guess(*sides)
 
             noise = np.minimum(np.searchsorted(cumulated, draw.random(NOISE)), len(classes) - 1)
             q, p = classes.take(own, axis=0), classes[noise]
-            true = _sigmoid(chance[own] - np.einsum("ij,ij->i", guess, q))[:, None]
+            true = _sigmoid(chance[own] - np.einsum("ij,ij->i", guess, q))
             false = -_sigmoid(guess @ p.T - chance[noise])
-            pull = true * q + false @ p
-            self._step("class", np.concatenate([own, noise]), np.concatenate([true * guess, false.T @ guess]))
+            pull = np.einsum("i,ij->ij", true, q) + false @ p
+            self._step("class", np.concatenate([own, noise]), np.concatenate([np.einsum("i,ij->ij", true, guess), false.T @ guess]))
 
             # The word itself first, then words drawn evenly from its class.
             drawn = self.first[own] + (draw.random((NOISE_WORDS, len(own)), np.float32) * members[own]).astype(np.int64)
@@ -197,11 +216,11 @@ class LogBilinear:
             error = -_sigmoid(above)
             error[0] += 1
             pull += np.einsum("ki,kij->ij", error, q)
-            self._step("word", tried.ravel(), (error[:, :, None] * guess).reshape(-1, DIMENSIONS + 1))
+            self._step("word", tried.ravel(), np.einsum("ki,ij->kij", error, guess).reshape(-1, DIMENSIONS + 1))
 
             pull[:, -1] = 0
-            moves = np.stack([np.einsum("ij,ij->j", pull, context.take(side, axis=0)) for side in (far, near)])
-            self._step("context", np.concatenate([far, near]), np.concatenate([pull * position[0], pull * position[1]]))
+            moves = np.stack([np.einsum("ij,ij->j", pull, side) for side in sides])
+            self._step("context", np.concatenate([far, near]), np.einsum("kj,ij->kij", position, pull).reshape(-1, DIMENSIONS + 1))
             self._step("position", np.arange(2), moves)
 
     def _step(self, name: str, rows: np.ndarray, change: np.ndarray) -> None:
@@ -209,31 +228,43 @@ class LogBilinear:
         place, slot = np.arange(len(rows)), self.slots[name]
         slot[rows] = place  # rows named more than once add up where the last of them stands
         at, width = slot[rows], change.shape[1]
-        total = np.zeros(change.size, np.float32)
-        np.add.at(total, (at[:, None] * width + np.arange(width)).ravel(), change.ravel())
-        once = np.flatnonzero(at == place)
-        rows, change = rows[once], total.reshape(-1, width).take(once, axis=0)
+        once = at == place
+        again = np.flatnonzero(~once)
+        np.add.at(change.reshape(-1), (at[again, None] * width + np.arange(width)).ravel(), change.take(again, axis=0).ravel())
+        once = np.flatnonzero(once)
+        rows, change = rows[once], change.take(once, axis=0)
         moved = self.moved[name][rows] + np.einsum("ij,ij->i", change, change) / np.float32(width)
         self.moved[name][rows] = moved
         change *= (np.float32(RATE) / np.sqrt(moved))[:, None]
         self.tables[name][rows] = self.tables[name].take(rows, axis=0) + change
 
     def log10(self, windows: np.ndarray) -> np.ndarray:
-        """Normalised log10 probability of each window's entry after its context."""
+        """Normalised log10 probability of each window's entry after its context.
+
+        Sums over all classes are the same for windows of equal context and taken once."""
         far, near, word = windows
         words, classes = self.tables["word"], self.tables["class"]
-        own, score = self.group[word], np.empty(len(word), np.float32)
+        context, which = np.unique(far * np.int64(len(words)) + near, return_inverse=True)
+        guess_of = lambda *sides: self._guess(*(self.tables["context"].take(side, axis=0) for side in sides))
+        sums = np.empty(len(context), np.float32)
+        step = max(1, CELLS // len(classes))
+        for at in range(0, len(context), step):
+            sums[at:at + step] = _log_sum(guess_of(*np.divmod(context[at:at + step], len(words))), classes)
+        sums = sums.take(which)
+        del context, which
+        own = self.group[word]
         order = np.argsort(own, kind="stable")
         ends = np.searchsorted(own[order], np.arange(len(classes) + 1))
+        score = np.empty(len(word), np.float32)
         for group in np.flatnonzero(np.diff(ends)):
             a, b = self.first[group], self.first[group + 1]
-            step = max(1, CELLS // max(b - a, len(classes)))
+            step = max(1, CELLS // max(b - a, 2 * classes.shape[1]))
             for at in range(ends[group], ends[group + 1], step):
                 rows = order[at:min(at + step, ends[group + 1])]
-                guess = self._guess(far[rows], near[rows])
-                total = guess @ classes[group] - _log_sum(guess, classes)
+                guess = guess_of(far[rows], near[rows])
+                total = guess @ classes[group] - sums[rows]
                 if b - a > 1:
-                    total += np.einsum("ij,ij->i", guess, words[word[rows]]) - _log_sum(guess, words[a:b])
+                    total += np.einsum("ij,ij->i", guess, words.take(word[rows], axis=0)) - _log_sum(guess, words[a:b])
                 score[rows] = total
         return score.astype(np.float64) / np.log(10)
 

@@ -228,6 +228,14 @@ def test_every_repeated_word_depends_on_its_context(spark):
     assert (after(0, words) != after(700, words)).all()
 
 
+def test_texts_hashed_together_keep_their_own_tokens():
+    texts = ["a b  A", "", " \n", "x\ny", "", "é"]
+    codes, sizes = neural_lm.text_tokens(texts)
+    assert sizes.tolist() == [4, 1, 1, 3, 1, 2]
+    alone = [np.r_[jaccard_join.word_codes(text), neural_lm.END] for text in texts]
+    assert codes.tolist() == np.concatenate(alone).tolist()
+
+
 def test_log_sums_of_large_scores():
     table = np.float32([[300], [-300], [1], [299]])
     guess = np.float32([[1], [0.1], [-1], [0], [2]])
