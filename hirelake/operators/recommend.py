@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.geo import great_circle_km
-from hirelake.operators.listing import (DEFAULT_AS_OF, ListingQuery, fresh, is_open, name_predicate,
+from hirelake.operators.listing import (DEFAULT_AS_OF, ListingQuery, as_of_ts, fresh, is_open, name_predicate,
                                          post_predicate)
 from hirelake.sources.dictionary import TagDictionary
 from hirelake.sources.tables import Tables, live
@@ -537,6 +537,51 @@ def recommendation_quality(spark: SparkSession, root: str) -> DataFrame:
     return recommendation_quality_frames(t.postings, t.firms, t.members, t.member_likes)
 
 
+def member_digest_frames(posts: DataFrame, firms: DataFrame, members: DataFrame, member_likes: DataFrame,
+                         as_of: str = DEFAULT_AS_OF, days: int = 7, k: int = 5) -> DataFrame:
+    shown = live(posts).filter(is_open(as_of)).select("jobpost_id", "title", "deadline_dtm", "updated_dtm")
+    new = shown.filter(fresh(as_of))
+    likes = member_likes.select("user_id", "jobpost_id").distinct()
+
+    soon = F.col("deadline_dtm") < as_of_ts(as_of) + F.make_dt_interval(F.lit(days))
+    by_deadline = Window.partitionBy("user_id").orderBy("deadline_dtm", "jobpost_id")
+    closing = (likes.join(members.select("user_id"), "user_id", "left_semi").join(shown.filter(soon), "jobpost_id")
+               .select("user_id", F.lit("closing").alias("section"), F.row_number().over(by_deadline).alias("position"),
+                       "jobpost_id", "title", "deadline_dtm", F.lit(None).cast("double").alias("score")))
+
+    cand = all_candidates(posts, firms)
+    every = score_everyone(cand, members, liked_keyword_profile(posts, member_likes))
+    by_pair = every.scored.select("user_id", "jobpost_id", "score").join(new.select("jobpost_id"), "jobpost_id", "left_semi")
+
+    # Members with neither stacks nor liked keywords share the ranking of their place.  It is
+    # followed as far as a member's own likes could take up its first posts.
+    liked_new = likes.join(new.select("jobpost_id"), "jobpost_id", "left_semi").groupBy("user_id").agg(F.count("*").alias("n"))
+    plain = (every.users.filter("not has_s and not has_k").join(liked_new, "user_id", "left")
+             .select("user_id", F.col("ulon").alias("own_lon"), F.col("ulat").alias("own_lat"),
+                     (F.coalesce("n", F.lit(0)) + k).alias("reach")))
+    by_place = Window.partitionBy("ulon", "ulat").orderBy(F.col("score").desc(), "jobpost_id")
+    ranked = (every.at_places(cand.filter("n_codes > 0").join(new.select("jobpost_id"), "jobpost_id", "left_semi"))
+              .select("ulon", "ulat", "jobpost_id", "score", F.row_number().over(by_place).alias("place_rank")))
+    furthest = plain.groupBy(F.col("own_lon").alias("lon"), F.col("own_lat").alias("lat")).agg(F.max("reach").alias("furthest"))
+    ranked = ranked.join(furthest, F.expr("ulon <=> lon and ulat <=> lat and place_rank <= furthest"))
+    at_place = plain.join(ranked, F.expr("own_lon <=> ulon and own_lat <=> ulat and place_rank <= reach"))
+
+    by_score = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "jobpost_id")
+    best = (by_pair.select("user_id", "jobpost_id", "score").unionByName(at_place.select("user_id", "jobpost_id", "score"))
+            .join(likes, ["user_id", "jobpost_id"], "left_anti")
+            .withColumn("position", F.row_number().over(by_score)).filter(F.col("position") <= k)
+            .join(new, "jobpost_id"))
+    return closing.unionByName(best.select("user_id", F.lit("new").alias("section"), "position", "jobpost_id", "title",
+                                           "deadline_dtm", "score"))
+
+
+def member_digest(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """The daily message to every member: liked posts that close within ``days``, soonest
+    first, and the five best fresh open posts that the member hasn't liked yet."""
+    t = Tables(spark, root)
+    return member_digest_frames(t.postings, t.firms, t.members, t.member_likes, as_of, days)
+
+
 # ---------------------------------------------------------------- profile queries
 
 def profile_hint_frames(members: DataFrame, member_likes: DataFrame, posts: DataFrame) -> DataFrame:
@@ -708,6 +753,27 @@ SELECT user_id, rank, jobpost_id, score FROM (
 ) WHERE rank <= 10
 """
 
+CLOSING_LIKES_AND_FIVE_NEW_POSTS_SQL = f"""
+SELECT l.user_id, 'closing' AS section,
+       CAST(row_number() OVER (PARTITION BY l.user_id ORDER BY p.deadline_dtm, p.jobpost_id) AS INTEGER) AS position,
+       p.jobpost_id, p.title, p.deadline_dtm, CAST(NULL AS DOUBLE) AS score
+FROM (SELECT DISTINCT user_id, jobpost_id FROM member_likes) l
+JOIN members m ON m.user_id = l.user_id
+JOIN postings p ON p.jobpost_id = l.jobpost_id
+WHERE p.deleted_dtm IS NULL AND p.deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00'
+  AND p.deadline_dtm < TIMESTAMP '2024-07-01 00:00:00' + INTERVAL 7 DAY
+UNION ALL
+SELECT * FROM (
+  SELECT user_id, 'new' AS section,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, jobpost_id) AS INTEGER) AS position,
+         jobpost_id, title, deadline_dtm, score
+  FROM ({SCORED_PAIRS_SQL}) s
+  WHERE updated_dtm > TIMESTAMP '2024-07-01 00:00:00' - INTERVAL 1 DAY
+    AND deadline_dtm >= TIMESTAMP '2024-07-01 00:00:00'
+    AND NOT EXISTS (SELECT 1 FROM member_likes l WHERE l.user_id = s.user_id AND l.jobpost_id = s.jobpost_id)
+) WHERE position <= 5
+"""
+
 SHARED_STACK_COUNTS_SQL = """
 SELECT m.user_id, p.jobpost_id, count(*) AS n
 FROM (SELECT DISTINCT user_id, unnest(stack_ids) AS sid FROM members) m

@@ -1,5 +1,7 @@
 """Recommendation scores against reference SQL, plus the documented worked examples."""
 
+import collections
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ CASES = [
     (recommend.score_breakdown, recommend.DEFAULT_MEMBER_SCORE_TERMS_SQL),
     (recommend.recommend_user, recommend.DEFAULT_MEMBER_FRESH_OPEN_TOP_SQL),
     (recommend.recommend_all, recommend.TOP_TEN_PER_MEMBER_SQL),
+    (recommend.member_digest, recommend.CLOSING_LIKES_AND_FIVE_NEW_POSTS_SQL),
     (recommend.stack_matches_query, recommend.SHARED_STACK_COUNTS_SQL),
     (recommend.keyword_matches_query, recommend.LIKED_KEYWORD_OVERLAP_SQL),
     (recommend.liked_keyword_profile_query, recommend.LIKED_KEYWORD_PROFILE_SQL),
@@ -117,3 +120,21 @@ def test_recommendations_narrowed_as_a_listing(spark, sf001, only, keeps):
     got = recommend.recommend_user(spark, sf001, limit=1 << 20, only=ListingQuery(**only)).collect()
     assert want and {r["jobpost_id"]: r["score"] for r in got} == want
     assert {r["total_count"] for r in got} == {len(want)}
+
+
+def test_digest_skips_liked_posts_and_goes_further_down_the_list(spark):
+    # The posts' only keyword is unknown, so liking them leaves a member without a profile.
+    posts = spark.createDataFrame(
+        [(i, 1, f"post {i}", [], [None], None, None, 1000 - i, "2024-06-30 12:00:00", f"2024-07-{i + 1:02} 00:00:00", None)
+         for i in range(1, 10)],
+        "jobpost_id bigint, company_id bigint, title string, stack_ids array<bigint>, keyword_codes array<bigint>, longitude double, "
+        "latitude double, salary bigint, updated_dtm string, deadline_dtm string, deleted_dtm timestamp_ntz")
+    posts = posts.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("updated_dtm", "deadline_dtm")})
+    firms = spark.createDataFrame([(1, 50)], "company_id bigint, avg_salary bigint")
+    members = spark.createDataFrame([(1, [], None, None), (2, [], None, None)],
+                                    "user_id bigint, stack_ids array<bigint>, longitude double, latitude double")
+    likes = spark.createDataFrame([(1, 1), (1, 3), (1, 8), (1, 3), (7, 2)], "user_id bigint, jobpost_id bigint")
+    got = collections.defaultdict(list)
+    for r in recommend.member_digest_frames(posts, firms, members, likes).orderBy("user_id", "section", "position").collect():
+        got[r.user_id, r.section].append(r.jobpost_id)
+    assert got == {(1, "closing"): [1, 3], (1, "new"): [2, 4, 5, 6, 7], (2, "new"): [1, 2, 3, 4, 5]}
