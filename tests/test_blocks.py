@@ -37,7 +37,7 @@ def test_best_keeps_the_smaller_id_of_equal_scores(spark):
     assert found.ids[0].tolist() == [3, 4] and found.ids[1, 0] == 9 and not np.isfinite(found.scores[1, 1])
 
 
-@pytest.mark.parametrize("query", [recommend.recommendation_quality, recommend.member_digest])
+@pytest.mark.parametrize("query", [recommend.recommendation_quality, recommend.member_digest, recommend.recommend_all])
 def test_scored_pairs_are_not_joined_by_tag(spark, sf001, capsys, query):
     query(spark, sf001).explain()
     plan = capsys.readouterr().out
