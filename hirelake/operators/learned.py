@@ -8,11 +8,11 @@ liked open posts.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.blocks import Best, compare_in_blocks, groups_of
 from hirelake.operators.listing import DEFAULT_AS_OF, is_open, likes_per_post
 from hirelake.operators.merge import new_ids, write_table
 from hirelake.session import run_dir
@@ -21,8 +21,8 @@ from hirelake.sources.tables import Tables, live
 #: What a like counts for, in views.
 LIKE_WORTH = 8
 RANK, ROUNDS, REGULARIZATION, CONFIDENCE = 16, 10, 0.05, 10.0
-#: Members whose lists one task builds at a time, and posts compared with them at once.
-MEMBERS, POSTS = 8192, 2048
+#: Members whose lists one task builds at most, posts that it takes at a time, and members compared with them at once.
+MEMBERS, POSTS, AT_ONCE = 65536, 2048, 256
 
 
 def signals(members: DataFrame, member_likes: DataFrame, view_log: DataFrame) -> DataFrame:
@@ -37,53 +37,29 @@ def signals(members: DataFrame, member_likes: DataFrame, view_log: DataFrame) ->
 def best_products(users: DataFrame, posts: DataFrame, n_users: int, k: int) -> DataFrame:
     """(user_id, jobpost_id, score): each user's ``k`` posts with the largest products of ``features``.
 
-    A task holds the vectors of some users and takes the posts block by block, so neither
-    side is ever held whole.  Equal scores go to the smaller id."""
-    parts = max(1, -(-n_users // MEMBERS))
-    rows = (users.select(F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int").alias("part"), F.lit(0).alias("side"), F.col("user_id").alias("id"), "features")
-            .unionByName(posts.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(1).alias("side"),
-                                      F.col("jobpost_id").alias("id"), "features")))
-
-    def merged(held, ids, vectors):
-        """The best so far and these posts, cut to the best ``k`` of each user."""
-        members, own, best_ids, best = held
-        for a in range(0, len(ids), POSTS):
-            scores = np.concatenate([best, own @ vectors[a:a + POSTS].T], 1)
-            every = np.concatenate([best_ids, np.broadcast_to(ids[a:a + POSTS], (len(own), len(ids[a:a + POSTS])))], 1)
-            order = np.lexsort((every, -scores), axis=1)[:, :k]
-            best, best_ids = np.take_along_axis(scores, order, 1), np.take_along_axis(every, order, 1)
-        return members, own, best_ids, best
-
-    def lists(held):
-        members, _, ids, best = held
-        real = np.isfinite(best)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.broadcast_to(members[:, None], ids.shape)[real]), pa.array(ids[real]), pa.array(best[real].astype(np.float64))],
-            names=["user_id", "jobpost_id", "score"])
-
-    def run(batches):
-        part, held = None, None
-        for batch in batches:
-            parts_, side, ids = (batch.column(i).to_numpy() for i in range(3))
-            vectors = batch.column(3).flatten().to_numpy().reshape(-1, RANK)
-            cuts = np.r_[0, np.flatnonzero((parts_[1:] != parts_[:-1]) | (side[1:] != side[:-1])) + 1, len(ids)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if a == b:
-                    continue
-                if parts_[a] != part:
-                    if held is not None:
-                        yield lists(held)
-                    part, held = parts_[a], None
-                if side[a] == 0:
-                    new = (ids[a:b], vectors[a:b], np.zeros((b - a, 0), np.int64), np.zeros((b - a, 0), np.float32))
-                    held = new if held is None else tuple(np.concatenate(pair) for pair in zip(held, new))
-                elif held is not None:
-                    held = merged(held, ids[a:b], vectors[a:b])
-        if held is not None:
-            yield lists(held)
-
-    return (rows.repartition("part").sortWithinPartitions("part", "side")
-            .mapInArrow(run, "user_id long, jobpost_id long, score double"))
+    Posts with the longest vectors come first.  No product exceeds that of the two lengths, so
+    a user is done once the posts to come are too short.  Equal scores go to the smaller id."""
+    def vectors(rows):
+        found = rows["features"].flatten().to_numpy().reshape(-1, RANK)
+        return found, np.linalg.norm(found.astype(np.float64), axis=1) * (1 + 1e-5)
+
+    def compare(own, blocks):
+        found, (features, lengths) = Best(own.num_rows, k), vectors(own)
+        for posts in blocks:
+            ids, (others, longest) = posts["jobpost_id"].to_numpy(), vectors(posts)
+            going = np.flatnonzero(lengths * longest.max() >= found.least(0, own.num_rows))
+            if not len(going):
+                break
+            for a in range(0, len(going), AT_ONCE):
+                some = going[a:a + AT_ONCE]
+                scores = features[some] @ others.T
+                row, col = np.nonzero(scores >= np.maximum(found.scores[some, -1:], np.finfo(np.float32).min).astype(np.float32))
+                found.add(some[row], ids[col], scores[row, col].astype(np.float64))
+        yield found.rows(own["user_id"])
+
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    return compare_in_blocks(users, posts.withColumn("length", length), groups_of(users, n_users, MEMBERS), compare,
+                             "user_id long, jobpost_id long, score double", (F.desc("length"), "jobpost_id"), POSTS)
 
 
 def learned_recommend_frames(spark: SparkSession, members: DataFrame, member_likes: DataFrame, view_log: DataFrame,

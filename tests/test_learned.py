@@ -19,6 +19,24 @@ def test_best_products_match_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found} == want and len(found) == 250
 
 
+def test_posts_too_short_to_matter_are_not_compared(spark, monkeypatch):
+    # Made-up vectors: five long ones that suit everyone, then short ones, which no block after the first can improve on.
+    monkeypatch.setattr(learned, "POSTS", 5)
+    added = spark.sparkContext.accumulator(0)
+
+    class Counted(learned.Best):
+        def least(self, first, members):
+            added.add(1)
+            return super().least(first, members)
+
+    monkeypatch.setattr(learned, "Best", Counted)
+    vector = lambda x: [float(x)] + [0.0] * (learned.RANK - 1)
+    users = spark.createDataFrame([(u, vector(1)) for u in range(10)], "user_id long, features array<float>")
+    posts = spark.createDataFrame([(p, vector(9 if p >= 495 else 1)) for p in range(500)], "jobpost_id long, features array<float>")
+    found = learned.best_products(users, posts, 10, 5).collect()
+    assert {r.jobpost_id for r in found} == set(range(495, 500)) and len(found) == 50 and added.value == 2
+
+
 def test_held_out_likes_are_found_more_often_than_by_popularity(spark):
     # Made-up members of six tastes, each with posts of their own; one like of each member is held out.
     draw = random.Random(1)
