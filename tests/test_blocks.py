@@ -42,3 +42,10 @@ def test_scored_pairs_are_not_joined_by_tag(spark, sf001, capsys, query):
     query(spark, sf001).explain()
     plan = capsys.readouterr().out
     assert "MapInArrow" in plan and "stack_id#" not in plan and "keyword_code#" not in plan
+
+
+def test_keyword_matches_are_not_shuffled_as_pairs(spark, sf001, capsys):
+    recommend.keyword_matches_query(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    # The tasks that compare members with posts come last, so nothing moves the pairs they find.
+    assert plan.index("MapInArrow") < plan.index("Exchange") and plan.index("MapInArrow") < plan.index("Aggregate")
