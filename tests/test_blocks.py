@@ -49,3 +49,18 @@ def test_keyword_matches_are_not_shuffled_as_pairs(spark, sf001, capsys):
     plan = capsys.readouterr().out
     # The tasks that compare members with posts come last, so nothing moves the pairs they find.
     assert plan.index("MapInArrow") < plan.index("Exchange") and plan.index("MapInArrow") < plan.index("Aggregate")
+
+
+def test_tags_of_a_block_are_indexed_once(spark, monkeypatch):
+    import pyarrow as pa
+    # Made-up members and posts; the members need several rounds for one block of posts.
+    members = pa.RecordBatch.from_pydict({"user_id": list(range(300)), "tags": [[u % 7, 9] for u in range(300)]})
+    posts = pa.RecordBatch.from_pydict({"jobpost_id": [5, 6, 7], "post_tags": [[1, 9], [2], [8]]})
+    calls, compare = [], []
+    monkeypatch.setattr(recommend, "marked", lambda lists: calls.append(1) or blocks.marked(lists))
+    monkeypatch.setattr(recommend, "compare_in_blocks", lambda m, p, n, how, schema: compare.append(how))
+    _, _, (m, p) = _tables(spark)
+    recommend.stack_matches(p, m)
+    found = {(u, q): n for b in compare[0](members, [posts]) for u, q, n in zip(*b.to_pydict().values())}
+    expected = {(u, q): n for u in range(300) for q, tags in ((5, {1, 9}), (6, {2}), (7, {8})) if (n := len({u % 7, 9} & tags))}
+    assert found == expected and len(calls) == 1
