@@ -51,6 +51,13 @@ def test_keyword_matches_are_not_shuffled_as_pairs(spark, sf001, capsys):
     assert plan.index("MapInArrow") < plan.index("Exchange") and plan.index("MapInArrow") < plan.index("Aggregate")
 
 
+@pytest.mark.parametrize("query", [recommend.recommend_all])
+def test_places_are_not_paired_to_rank_posts(spark, sf001, capsys, query):
+    query(spark, sf001).explain()
+    # Members and posts may have any number of places, so their pairs must not be shuffled or ranked.
+    assert "CartesianProduct" not in (plan := capsys.readouterr().out) and "BroadcastNestedLoopJoin" not in plan
+
+
 def test_tags_of_a_block_are_indexed_once(spark, monkeypatch):
     import pyarrow as pa
     # Made-up members and posts; the members need several rounds for one block of posts.
