@@ -51,7 +51,7 @@ def test_keyword_matches_are_not_shuffled_as_pairs(spark, sf001, capsys):
     assert plan.index("MapInArrow") < plan.index("Exchange") and plan.index("MapInArrow") < plan.index("Aggregate")
 
 
-@pytest.mark.parametrize("query", [recommend.recommend_all])
+@pytest.mark.parametrize("query", [recommend.recommend_all, recommend.member_digest])
 def test_places_are_not_paired_to_rank_posts(spark, sf001, capsys, query):
     query(spark, sf001).explain()
     # Members and posts may have any number of places, so their pairs must not be shuffled or ranked.
