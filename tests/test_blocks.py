@@ -71,3 +71,26 @@ def test_tags_of_a_block_are_indexed_once(spark, monkeypatch):
     found = {(u, q): n for b in compare[0](members, [posts]) for u, q, n in zip(*b.to_pydict().values())}
     expected = {(u, q): n for u in range(300) for q, tags in ((5, {1, 9}), (6, {2}), (7, {8})) if (n := len({u % 7, 9} & tags))}
     assert found == expected and len(calls) == 1
+
+
+def test_posts_are_packed_before_they_are_copied(spark, capsys):
+    _, _, (m, p) = _tables(spark)
+    recommend.stack_matches(p, m).explain()
+    plan = capsys.readouterr().out
+    # What stands further down runs first: the blocks are packed, then every group gets them.
+    assert plan.index("Generate explode") < plan.rindex("MapInArrow")
+
+
+def test_every_group_gets_all_posts_with_the_blocks_in_order(spark):
+    import pyarrow as pa
+    _, posts, (m, p) = _tables(spark)
+
+    def seen(own, blocks):
+        ids = [b["jobpost_id"].to_pylist() for b in blocks]
+        yield pa.RecordBatch.from_pydict({"members": [own.num_rows], "ids": [sum(ids, [])], "first": [[i[0] for i in ids]],
+                                          "ordered": [all(i == sorted(i, reverse=True) for i in ids)]})
+
+    found = blocks.compare_in_blocks(m.select("user_id"), p.select("jobpost_id", "stack_ids").repartition(3), 2, seen,
+                                     "members long, ids array<long>, first array<long>, ordered boolean", (F.desc("jobpost_id"),), 700).collect()
+    assert len(found) == 2 and sum(r.members for r in found) == 300
+    assert all(r.ordered and sorted(r.ids) == sorted(posts) and r["first"] == sorted(r["first"], reverse=True) for r in found)
