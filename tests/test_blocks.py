@@ -94,3 +94,15 @@ def test_every_group_gets_all_posts_with_the_blocks_in_order(spark):
                                      "members long, ids array<long>, first array<long>, ordered boolean", (F.desc("jobpost_id"),), 700).collect()
     assert len(found) == 2 and sum(r.members for r in found) == 300
     assert all(r.ordered and sorted(r.ids) == sorted(posts) and r["first"] == sorted(r["first"], reverse=True) for r in found)
+
+
+def test_ranges_need_each_list_of_tags_once(spark, monkeypatch):
+    # Made-up posts: 20 lists of stacks, each with 20 lists of keywords in either order.
+    cand = spark.createDataFrame([([s, s + 1], [k, k + 1][::(-1) ** s]) for s in range(20) for k in range(20)],
+                                 "post_stacks array<long>, post_codes array<long>")
+    users = spark.createDataFrame([(1, [3, 4, 5], [7], True, True), (2, [], [7, 8], False, True), (3, [99], [], True, False)],
+                                  "user_id long, stacks array<long>, codes array<long>, has_s boolean, has_k boolean")
+    sent = []
+    monkeypatch.setattr(recommend, "compare_in_blocks", lambda m, p, *rest: sent.append(p.count()) or blocks.compare_in_blocks(m, p, *rest))
+    found = {r[0]: tuple(r[1:]) for r in recommend.shared_ranges(users, cand).collect()}
+    assert found == {1: (1, 2, 1, 1), 2: (None, None, 1, 2), 3: (None,) * 4} and sent == [40]
