@@ -57,9 +57,10 @@ def best_products(users: DataFrame, posts: DataFrame, n_users: int, k: int) -> D
                 found.add(some[row], ids[col], scores[row, col].astype(np.float64))
         yield found.rows(own["user_id"])
 
+    # Vectors hardly compress, and users are done sooner when all posts come in order, so they aren't packed.
     length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
     return compare_in_blocks(users, posts.withColumn("length", length), groups_of(users, n_users, MEMBERS), compare,
-                             "user_id long, jobpost_id long, score double", (F.desc("length"), "jobpost_id"), POSTS)
+                             "user_id long, jobpost_id long, score double", (F.desc("length"), "jobpost_id"), POSTS, pack=False)
 
 
 def learned_recommend_frames(spark: SparkSession, members: DataFrame, member_likes: DataFrame, view_log: DataFrame,
